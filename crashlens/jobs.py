@@ -294,6 +294,38 @@ def default_report_config(folder: str, output_dir: str) -> dict:
     return {"data_sources": sources, "data_targets": targets}
 
 
+def _report_counts_sql(analysis_sql: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS output_name, 'csv' AS format, "
+        f"CAST((SELECT count(*) FROM ({sql.strip()})) AS BIGINT) AS row_count"
+        for name, sql in analysis_sql.items()
+    )
+
+
+_AS_CODED_SQL = {
+    "output_1": A.MALE_FATALITIES_AS_CODED_SQL,
+    "output_2": A.CHARGED_MOTORCYCLE_UNIT_NUMBERS_SQL,
+    "output_3": A.AIRBAG_FATALITY_MAKES_SQL,
+    "output_4": A.LICENSED_HIT_AND_RUN_SQL,
+    "output_5": A.TOP_STATE_NO_FEMALE_SQL,
+    "output_6": A.CASUALTY_MAKES_3_TO_5_SQL,
+    "output_7": A.TOP_ETHNICITY_PER_BODY_STYLE_SQL,
+    "output_8": A.ALCOHOL_ZIPS_BY_PERSON_SQL,
+    "output_9": A.INSURED_HIGH_DAMAGE_SQL,
+    "output_10": A.SPEEDING_MAKES_SQL,
+}
+_CORRECTED_SQL = {
+    **_AS_CODED_SQL,
+    "output_1": A.MALE_FATALITY_CRASHES_SQL,
+    "output_2": A.CHARGED_MOTORCYCLES_SQL,
+    "output_8": A.ALCOHOL_ZIPS_BY_CRASH_SQL,
+}
+
+# Rows each output of the default report configuration holds (all CSV).
+CRASH_REPORT_SQL = _report_counts_sql(_AS_CODED_SQL)
+CRASH_REPORT_CORRECTED_SQL = _report_counts_sql(_CORRECTED_SQL)
+
+
 def crash_report(spark: SparkSession, folder: str) -> DataFrame:
     return R.crash_report(spark, default_report_config(folder, work_path(spark, "report")))
 

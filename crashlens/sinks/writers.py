@@ -10,6 +10,7 @@ leading zeros are kept).
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -101,8 +102,42 @@ def validate_targets(targets: Mapping[str, object]) -> list[PublishTarget]:
     return plan
 
 
+def _replace_folder(spark: SparkSession, staged: str, target: str, owned: set[str]) -> None:
+    """Put the completely written folder ``staged`` in the place of ``target``.
+
+    If ``target`` holds a folder this process published earlier in the
+    same run (it is in ``owned``), that folder is removed; any other
+    existing folder is moved aside to ``<target>.replaced-<token>`` and
+    kept.  The staged folder is then renamed into place: on HDFS-like file
+    systems a rename is one metadata operation, so readers see the old
+    complete folder, briefly none, or the new complete folder.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src = jvm.org.apache.hadoop.fs.Path(staged)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    fs = dst.getFileSystem(conf)
+    if fs.exists(dst):
+        if target in owned:
+            fs.delete(dst, True)
+        else:
+            aside = jvm.org.apache.hadoop.fs.Path(f"{target}.replaced-{uuid.uuid4().hex[:12]}")
+            if not fs.rename(dst, aside):
+                raise OSError(f"could not move {target} aside")
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {staged} to {target}")
+    owned.add(target)
+
+
 def publish(
-    spark: SparkSession, results: Mapping[str, DataFrame], targets: Mapping[str, object]
+    spark: SparkSession,
+    results: Mapping[str, DataFrame],
+    targets: Mapping[str, object],
+    atomic: bool = False,
+    owned: set[str] | None = None,
 ) -> DataFrame:
     """Write each configured result to its folder and format, one part file each.
 
@@ -111,7 +146,14 @@ def publish(
     a warning; results without an entry are not written (nor computed,
     since plans are lazy).  Returns one row per written result:
     ``output_name``, ``format`` and ``row_count``.
+
+    With ``atomic``, each result is first written completely to a new
+    staging folder beside its target and then moved into place, so a
+    reader of the target never sees a half-written folder.  ``owned``
+    collects the folders published so, across calls of one run; only
+    those are ever removed when replaced again.
     """
+    owned = set() if owned is None else owned
     plan = validate_targets(targets)
     written = []
     for target in plan:
@@ -119,7 +161,37 @@ def publish(
         if df is None:
             log.warning("no result named %s; target skipped", target.output_name)
             continue
-        rows = write_table(df, target.path, target.format, single_file=True)
+        if atomic:
+            staged = f"{target.path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+            rows = write_table(df, staged, target.format, single_file=True)
+            _replace_folder(spark, staged, target.path, owned)
+        else:
+            rows = write_table(df, target.path, target.format, single_file=True)
         written.append((target.output_name, target.format, rows))
     schema = "output_name string, format string, row_count bigint"
     return spark.createDataFrame(written, schema)
+
+
+def published_counts(spark: SparkSession, targets: Mapping[str, object]) -> DataFrame:
+    """Rows currently held by each configured target folder.
+
+    One row per configured target: ``output_name``, ``format`` and
+    ``row_count``, counted by reading the folders (all counts in one job).
+    """
+    from crashlens.sources.csv import read_csv_untyped
+
+    result = None
+    for target in validate_targets(targets):
+        if target.format == "csv":
+            df = read_csv_untyped(spark, target.path, header=True)
+        else:
+            df = spark.read.format(target.format).load(target.path)
+        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(target.output_name).alias("output_name"),
+            F.lit(target.format).alias("format"),
+            "row_count",
+        )
+        result = one if result is None else result.unionByName(one)
+    if result is None:
+        return spark.createDataFrame([], "output_name string, format string, row_count bigint")
+    return result
