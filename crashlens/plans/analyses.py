@@ -40,8 +40,6 @@ from crashlens.functions import (
 from crashlens.operators import keep_values_in, positions, rank_top, rank_top_per_group
 from crashlens.schemas import UNIT_KEY
 
-_ONE = F.lit(1)
-
 
 def _key_not_null(df: DataFrame) -> DataFrame:
     return df.where(F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull())
@@ -82,10 +80,10 @@ def male_fatality_crashes(persons: DataFrame, more_than: int = 2) -> DataFrame:
     per_crash = (
         persons.where(is_killed_male() & F.col("CRASH_ID").isNotNull())
         .groupBy("CRASH_ID")
-        .agg(F.count(_ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return per_crash.where(F.col("n") > more_than).agg(
-        F.count(_ONE).alias("CRASH_COUNT_WITH_GREATER_THAN_TWO_MALES")
+        F.count(F.lit(1)).alias("CRASH_COUNT_WITH_GREATER_THAN_TWO_MALES")
     )
 
 
@@ -128,7 +126,7 @@ WHERE EXISTS (SELECT 1 FROM units u WHERE u.VEH_BODY_STYL_ID = 'MOTORCYCLE'
 def charged_motorcycles(units: DataFrame, charges: DataFrame) -> DataFrame:
     """Number of distinct motorcycle units (unit keys) with at least one charge."""
     keys = _key_not_null(_charged_motorcycle_keys(units, charges)).distinct()
-    return keys.agg(F.count(_ONE).alias("TWO_WHEELERS_BOOKED_FOR_CRASH"))
+    return keys.agg(F.count(F.lit(1)).alias("TWO_WHEELERS_BOOKED_FOR_CRASH"))
 
 
 CHARGED_MOTORCYCLES_SQL = """
@@ -158,7 +156,7 @@ def airbag_fatality_makes(persons: DataFrame, units: DataFrame, top: int = 5) ->
             & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
         )
         .groupBy(*UNIT_KEY)
-        .agg(F.count(_ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     pairs = units.select(*UNIT_KEY, "VEH_MAKE_ID").join(killed, UNIT_KEY).distinct()
     per_make = pairs.groupBy("VEH_MAKE_ID").agg(F.sum("n").alias("n"))
@@ -192,7 +190,7 @@ def _licensed_hit_and_run_keys(units: DataFrame, persons: DataFrame) -> DataFram
 def licensed_hit_and_run(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Number of hit-and-run units that have a person with a valid licence."""
     keys = _key_not_null(_licensed_hit_and_run_keys(units, persons)).distinct()
-    return keys.agg(F.count(_ONE).alias("HIT_AND_RUN_VEHICLE_COUNT"))
+    return keys.agg(F.count(F.lit(1)).alias("HIT_AND_RUN_VEHICLE_COUNT"))
 
 
 LICENSED_HIT_AND_RUN_SQL = """
@@ -219,7 +217,7 @@ def female_free_crashes(persons: DataFrame) -> DataFrame:
     return (
         persons.where(F.col("CRASH_ID").isNotNull())
         .groupBy("CRASH_ID")
-        .agg(F.count(_ONE).alias("PERSON_ROWS"), F.count_if(is_female()).alias("_f"))
+        .agg(F.count(F.lit(1)).alias("PERSON_ROWS"), F.count_if(is_female()).alias("_f"))
         .where(F.col("_f") == 0)
         .select("CRASH_ID", "PERSON_ROWS")
     )
@@ -247,7 +245,7 @@ def top_state_no_female(units: DataFrame, persons: DataFrame) -> DataFrame:
     per_state = (
         crashes.join(crash_states, "CRASH_ID", "left")
         .groupBy("VEH_LIC_STATE_ID")
-        .agg(F.count(_ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
         per_state.orderBy(F.col("n").desc(), F.col("VEH_LIC_STATE_ID").asc_nulls_last())
@@ -291,7 +289,8 @@ FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR, VEH_MAKE_ID, TOT_INJRY_CNT, DEATH_CNT
 GROUP BY VEH_MAKE_ID
 """
 
-_CASUALTY_ORDER = [F.col("CASUALTIES").desc_nulls_last(), F.col("VEH_MAKE_ID").asc_nulls_last()]
+def _casualty_order() -> list:
+    return [F.col("CASUALTIES").desc_nulls_last(), F.col("VEH_MAKE_ID").asc_nulls_last()]
 
 
 def makes_by_casualties_top_k(units: DataFrame, k: int = 5) -> DataFrame:
@@ -300,7 +299,7 @@ def makes_by_casualties_top_k(units: DataFrame, k: int = 5) -> DataFrame:
     Order: casualties descending (NULL last), then make ascending (NULL
     last), so ties are broken deterministically.
     """
-    ranked = positions(casualties_per_make(units), _CASUALTY_ORDER, 1, k)
+    ranked = positions(casualties_per_make(units), _casualty_order(), 1, k)
     return ranked.select(F.col("POSITION").cast("int"), "VEH_MAKE_ID", "CASUALTIES")
 
 
@@ -318,7 +317,7 @@ WHERE p <= 5
 
 def casualty_makes_3_to_5(units: DataFrame, first: int = 3, last: int = 5) -> DataFrame:
     """Makes at positions ``first`` to ``last`` by casualties (positions, not ranks)."""
-    return positions(casualties_per_make(units), _CASUALTY_ORDER, first, last).select("VEH_MAKE_ID")
+    return positions(casualties_per_make(units), _casualty_order(), first, last).select("VEH_MAKE_ID")
 
 
 CASUALTY_MAKES_3_TO_5_SQL = """
@@ -344,8 +343,8 @@ def pairs_per_style_ethnicity(units: DataFrame, persons: DataFrame) -> DataFrame
     are counted per (unit key, label) on each side and the join multiplies
     the counts, which equals counting the pairs without materialising them.
     """
-    u = units.groupBy(*UNIT_KEY, "VEH_BODY_STYL_ID").agg(F.count(_ONE).alias("u_n"))
-    p = persons.groupBy(*UNIT_KEY, "PRSN_ETHNICITY_ID").agg(F.count(_ONE).alias("p_n"))
+    u = units.groupBy(*UNIT_KEY, "VEH_BODY_STYL_ID").agg(F.count(F.lit(1)).alias("u_n"))
+    p = persons.groupBy(*UNIT_KEY, "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("p_n"))
     return (
         u.join(p, UNIT_KEY)
         .groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
@@ -395,7 +394,7 @@ def alcohol_zips_by_person(persons: DataFrame, top: int = 5) -> DataFrame:
     As originally coded this counts persons, not crashes; see
     :func:`alcohol_zips_by_crash`.  ZIP codes compare as exact strings.
     """
-    per_zip = _positive_alcohol(persons).groupBy("DRVR_ZIP").agg(F.count(_ONE).alias("n"))
+    per_zip = _positive_alcohol(persons).groupBy("DRVR_ZIP").agg(F.count(F.lit(1)).alias("n"))
     return rank_top(per_zip, "n", top, _ALCOHOL_RANK).select(_ALCOHOL_RANK, "DRVR_ZIP")
 
 
@@ -414,7 +413,7 @@ def alcohol_zips_by_crash(persons: DataFrame, top: int = 5) -> DataFrame:
         pairs.select("DRVR_ZIP", "CRASH_ID")
         .distinct()
         .groupBy("DRVR_ZIP")
-        .agg(F.count(_ONE).alias("CRASH_COUNT"))
+        .agg(F.count(F.lit(1)).alias("CRASH_COUNT"))
     )
     return rank_top(per_zip, "CRASH_COUNT", top, _ALCOHOL_RANK).select(
         _ALCOHOL_RANK, "DRVR_ZIP", "CRASH_COUNT"
@@ -455,7 +454,7 @@ def insured_high_damage(units: DataFrame, damages: DataFrame) -> DataFrame:
         .distinct()
     )
     without_record = crashes.join(damages.select("CRASH_ID"), "CRASH_ID", "left_anti")
-    return without_record.agg(F.count(_ONE).alias("COUNT_OF_CRASHES"))
+    return without_record.agg(F.count(F.lit(1)).alias("COUNT_OF_CRASHES"))
 
 
 _DUCK_LEVEL = "TRY_CAST(NULLIF(regexp_extract({c}, '[0-9]', 0), '') AS INTEGER)"
@@ -476,7 +475,7 @@ WHERE NOT EXISTS (SELECT 1 FROM damages d WHERE d.CRASH_ID = u.CRASH_ID)
 
 def _unit_charge_counts(charges: DataFrame) -> DataFrame:
     return charges.groupBy(*UNIT_KEY).agg(
-        F.count(_ONE).alias("c_all"), F.count_if(mentions_speed()).alias("c_speed")
+        F.count(F.lit(1)).alias("c_all"), F.count_if(mentions_speed()).alias("c_speed")
     )
 
 
@@ -491,7 +490,7 @@ def _top_charge_states(u: DataFrame, c: DataFrame, top: int) -> DataFrame:
 
 def top_charge_states(units: DataFrame, charges: DataFrame, top: int = 25) -> DataFrame:
     """States ranked by unit-charge pairs on the unit key, rank at most ``top``."""
-    u = units.groupBy(*UNIT_KEY, "VEH_LIC_STATE_ID").agg(F.count(_ONE).alias("u_n"))
+    u = units.groupBy(*UNIT_KEY, "VEH_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("u_n"))
     ranked = _top_charge_states(u, _unit_charge_counts(charges), top)
     return ranked.select("VEH_LIC_STATE_ID", "OFFENCE_COUNT", "RANK")
 
@@ -507,7 +506,7 @@ FROM (SELECT *, rank() OVER (ORDER BY n DESC) AS r FROM c) WHERE r <= 25
 
 
 def _top_colours(unit_colours: DataFrame, top: int) -> DataFrame:
-    per_colour = unit_colours.distinct().groupBy("VEH_COLOR_ID").agg(F.count(_ONE).alias("UNIT_COUNT"))
+    per_colour = unit_colours.distinct().groupBy("VEH_COLOR_ID").agg(F.count(F.lit(1)).alias("UNIT_COUNT"))
     return rank_top(per_colour, "UNIT_COUNT", top)
 
 
@@ -544,12 +543,12 @@ def speeding_makes(
     the colour ranking and the final count.
     """
     u = units.groupBy(*UNIT_KEY, "VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID").agg(
-        F.count(_ONE).alias("u_n")
+        F.count(F.lit(1)).alias("u_n")
     )
     c = _unit_charge_counts(charges)
     states = _top_charge_states(u, c, top_states).select("VEH_LIC_STATE_ID")
     colours = _top_colours(u.select(*UNIT_KEY, "VEH_COLOR_ID"), top_colours).select("VEH_COLOR_ID")
-    p = persons.where(has_valid_licence()).groupBy(*UNIT_KEY).agg(F.count(_ONE).alias("p_n"))
+    p = persons.where(has_valid_licence()).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("p_n"))
     kept = keep_values_in(keep_values_in(u, states, "VEH_LIC_STATE_ID"), colours, "VEH_COLOR_ID")
     triples = (
         kept.join(c.where(F.col("c_speed") > 0), UNIT_KEY)

@@ -20,8 +20,6 @@ from crashlens.functions import is_female, mentions_speed
 from crashlens.operators import latest_versions
 from crashlens.schemas import UNIT_KEY
 
-_ONE = F.lit(1)
-
 
 def units_latest_version(units: DataFrame) -> DataFrame:
     """One row per unit key: its units row with the greatest ``EXTRACT_TS``."""
@@ -41,7 +39,7 @@ def state_casualty_report(units: DataFrame) -> DataFrame:
         "CRASH_ID", "VEH_LIC_STATE_ID", "TOT_INJRY_CNT", "DEATH_CNT"
     )
     per_crash = latest.groupBy("VEH_LIC_STATE_ID", "CRASH_ID").agg(
-        F.count(_ONE).alias("units"),
+        F.count(F.lit(1)).alias("units"),
         F.sum("TOT_INJRY_CNT").alias("injuries"),
         F.sum("DEATH_CNT").alias("deaths"),
     )
@@ -76,7 +74,7 @@ def _killed_drivers_per_unit(persons: DataFrame) -> DataFrame:
         killed.select(*UNIT_KEY, "PRSN_NBR")
         .distinct()
         .groupBy(*UNIT_KEY)
-        .agg(F.count(_ONE).alias("killed_drivers"))
+        .agg(F.count(F.lit(1)).alias("killed_drivers"))
     )
 
 
@@ -85,7 +83,7 @@ def _charges_per_unit(charges: DataFrame) -> DataFrame:
     return (
         charges.distinct()
         .groupBy(*UNIT_KEY)
-        .agg(F.count(_ONE).alias("charges"), F.count_if(mentions_speed()).alias("speeding"))
+        .agg(F.count(F.lit(1)).alias("charges"), F.count_if(mentions_speed()).alias("speeding"))
     )
 
 
@@ -101,7 +99,7 @@ def make_risk_profile(units: DataFrame, persons: DataFrame, charges: DataFrame)
     )
     casualties = F.col("TOT_INJRY_CNT").cast("bigint") + F.col("DEATH_CNT").cast("bigint")
     return per_unit.groupBy("VEH_MAKE_ID").agg(
-        F.count(_ONE).alias("UNITS"),
+        F.count(F.lit(1)).alias("UNITS"),
         F.coalesce(F.sum(casualties), F.lit(0)).cast("bigint").alias("CASUALTIES"),
         F.count_if(F.col("VEH_HNR_FL") == "Y").alias("HIT_AND_RUN"),
         F.coalesce(F.sum("killed_drivers"), F.lit(0)).cast("bigint").alias("KILLED_DRIVERS"),
@@ -227,7 +225,7 @@ def crash_summary(
         charges.where(F.col("CRASH_ID").isNotNull())
         .distinct()
         .groupBy("CRASH_ID")
-        .agg(F.count(_ONE).alias("CHARGE_ROWS"))
+        .agg(F.count(F.lit(1)).alias("CHARGE_ROWS"))
     )
     damaged = damages.select("CRASH_ID").distinct().withColumn("HAS_DAMAGE_RECORD", F.lit(True))
     joined = (

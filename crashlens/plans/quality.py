@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from crashlens.schemas import UNIT_KEY
 
-_ONE = F.lit(1)
 
 # Detail tables that point at a unit, in the order they are reported.
 UNIT_DETAIL_TABLES = ("primary_person", "charges", "endorse", "restricts")
@@ -43,7 +42,7 @@ def orphan_counts(orphans: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(
             df.select("CRASH_ID", unit.alias("UNIT_NBR"))
             .groupBy("CRASH_ID", "UNIT_NBR")
-            .agg(F.count(_ONE).alias("ORPHAN_ROWS"))
+            .agg(F.count(F.lit(1)).alias("ORPHAN_ROWS"))
             .select(F.lit(name).alias("TABLE_NAME"), "CRASH_ID", "UNIT_NBR", "ORPHAN_ROWS")
         )
     result = parts[0]
@@ -87,10 +86,10 @@ def unit_key_conflicts(units: DataFrame) -> DataFrame:
     (map-side, so heavily repeated rows shrink before the shuffle), then
     summarised per key.  ``CHANGED_MAKE`` treats NULL as a make of its own.
     """
-    versions = units.groupBy(*units.columns).agg(F.count(_ONE).alias("_n"))
+    versions = units.groupBy(*units.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(*UNIT_KEY).agg(
         F.sum("_n").alias("ROW_COUNT"),
-        F.count(_ONE).alias("VERSIONS"),
+        F.count(F.lit(1)).alias("VERSIONS"),
         F.min("EXTRACT_TS").alias("FIRST_EXTRACT_TS"),
         F.max("EXTRACT_TS").alias("LAST_EXTRACT_TS"),
         F.count_distinct("VEH_MAKE_ID").alias("_makes"),

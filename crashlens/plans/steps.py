@@ -18,8 +18,6 @@ from crashlens.operators import rank_top_per_group
 from crashlens.plans.analyses import _high_damage, top_charge_states
 from crashlens.schemas import UNIT_KEY
 
-_ONE = F.lit(1)
-
 
 # -- single-table filters and projections ----------------------------------
 
@@ -135,7 +133,7 @@ SELECT DISTINCT CRASH_ID, UNIT_NBR, VEH_MAKE_ID, VEH_COLOR_ID FROM units
 
 def unit_rows_per_make(units: DataFrame) -> DataFrame:
     """Units rows per make, repeats and re-extracts counted."""
-    return units.groupBy("VEH_MAKE_ID").agg(F.count(_ONE).alias("ROW_COUNT"))
+    return units.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("ROW_COUNT"))
 
 
 UNIT_ROWS_PER_MAKE_SQL = """
@@ -146,7 +144,7 @@ SELECT VEH_MAKE_ID, CAST(count(*) AS BIGINT) AS ROW_COUNT FROM units GROUP BY VE
 def distinct_crashes_with_units(units: DataFrame) -> DataFrame:
     """Number of distinct non-NULL crash ids in units."""
     crashes = units.where(F.col("CRASH_ID").isNotNull()).select("CRASH_ID").distinct()
-    return crashes.agg(F.count(_ONE).alias("CRASH_COUNT"))
+    return crashes.agg(F.count(F.lit(1)).alias("CRASH_COUNT"))
 
 
 DISTINCT_CRASHES_WITH_UNITS_SQL = """
@@ -159,7 +157,7 @@ def distinct_unit_keys(units: DataFrame, persons: DataFrame, charges: DataFrame)
     parts = []
     for name, df in (("units", units), ("primary_person", persons), ("charges", charges)):
         keys = df.select(*UNIT_KEY)
-        per_key = keys.groupBy(*UNIT_KEY).agg(F.count(_ONE).alias("n"))
+        per_key = keys.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             per_key.agg(
                 F.count_if(F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull()).alias("UNIT_KEYS"),
@@ -223,7 +221,7 @@ FROM primary_person GROUP BY CRASH_ID
 
 def top_make_per_body_style(units: DataFrame) -> DataFrame:
     """For each body style, every make with the most units rows, with the count."""
-    per_pair = units.groupBy("VEH_BODY_STYL_ID", "VEH_MAKE_ID").agg(F.count(_ONE).alias("UNIT_ROWS"))
+    per_pair = units.groupBy("VEH_BODY_STYL_ID", "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("UNIT_ROWS"))
     top = rank_top_per_group(per_pair, ["VEH_BODY_STYL_ID"], "UNIT_ROWS", 1)
     return top.select("VEH_BODY_STYL_ID", "VEH_MAKE_ID", "UNIT_ROWS")
 
@@ -257,7 +255,7 @@ def person_unit_charge_counts(units: DataFrame, persons: DataFrame, charges: Dat
     """Per unit key present in all three tables, its row counts and their product."""
 
     def rows(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*UNIT_KEY).agg(F.count(_ONE).alias(name))
+        return df.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias(name))
 
     return (
         rows(persons, "PERSON_ROWS")

@@ -109,6 +109,10 @@ TABLES: dict[str, T.StructType] = {
 }
 ALIASES = {"restrict": "restricts"}
 
+# Tables no analysis reads.  They are accepted with whatever columns they
+# carry, and typed only when they carry the declared ones.
+LOOSE_TABLES = frozenset({"endorse", "restricts"})
+
 
 def schema_of(name: str) -> T.StructType | None:
     """The declared schema of a table name, or None for an unknown table."""

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.schemas import ALIASES, TABLES, conform, schema_of
+from crashlens.schemas import ALIASES, LOOSE_TABLES, TABLES, conform, schema_of
 from crashlens.sources.csv import CSV_DIALECT, read_csv_header, read_csv_typed, read_csv_untyped
 
 FORMATS = ("csv", "parquet", "orc", "json")
@@ -44,8 +44,9 @@ def load_source_with_width(
     ``spec`` is a path, or a mapping with ``path`` and optionally
     ``format``.  Without a format, the path's extension decides and plain
     paths are read as headed CSV.  A known table name is conformed to its
-    declared schema; any other name is loaded with the columns it carries
-    (CSV as strings, since nothing is inferred).  The width is the
+    declared schema; any other name, and an endorsement or restriction
+    table whose columns differ from the declared ones, is loaded with the
+    columns it carries (CSV as strings, since nothing is inferred).  The width is the
     number of columns in the source itself (the header, for CSV), before
     any conforming.
     """
@@ -57,19 +58,28 @@ def load_source_with_width(
     declared = schema_of(name)
     if fmt == "csv":
         if declared is not None:
-            width = len(read_csv_header(spark, path))
-            return read_csv_typed(spark, path, declared), width
+            header = read_csv_header(spark, path)
+            if name in LOOSE_TABLES and not _carries(header, declared):
+                return read_csv_untyped(spark, path, header=True), len(header)
+            return read_csv_typed(spark, path, declared), len(header)
         df = read_csv_untyped(spark, path, header=True)
         return df, len(df.columns)
     if fmt == "json":
         reader = spark.read.option("timestampFormat", CSV_DIALECT["timestampFormat"])
-        if declared is not None:
+        if declared is not None and name not in LOOSE_TABLES:
             reader = reader.schema(declared)
         df = reader.json(path)
     else:
         df = spark.read.format(fmt).load(path)
     width = len(df.columns)
-    return (conform(df, declared) if declared is not None else df), width
+    if declared is None or (name in LOOSE_TABLES and not _carries(df.columns, declared)):
+        return df, width
+    return conform(df, declared), width
+
+
+def _carries(columns, declared) -> bool:
+    present = {c.upper() for c in columns}
+    return all(f.name.upper() in present for f in declared.fields)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
