@@ -41,8 +41,10 @@ def build_session(app_name: str = "crashlens") -> SparkSession:
     Adaptive execution re-plans joins and shuffle sizes from run-time
     statistics: it turns a join whose side turns out small into a broadcast
     join (size-checked against ``spark.sql.autoBroadcastJoinThreshold``),
-    coalesces small shuffle partitions and splits skewed ones.  Day
-    boundaries are computed in UTC independently of this setting.
+    coalesces small shuffle partitions and splits skewed ones.  Streaming
+    state lives in RocksDB, so large de-duplication and aggregation state
+    spills to local disk instead of filling executor memory.  Day
+    boundaries are computed in UTC independently of the session time zone.
     """
     return (
         SparkSession.builder.appName(app_name)
@@ -50,5 +52,9 @@ def build_session(app_name: str = "crashlens") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -138,6 +139,7 @@ def publish(
     targets: Mapping[str, object],
     atomic: bool = False,
     owned: set[str] | None = None,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Write each configured result to its folder and format, one part file each.
 
@@ -152,22 +154,34 @@ def publish(
     reader of the target never sees a half-written folder.  ``owned``
     collects the folders published so, across calls of one run; only
     those are ever removed when replaced again.
+
+    Up to ``parallel_writes`` results are written at once, as concurrent
+    Spark jobs of the same session: report results are small, and
+    concurrent jobs keep the executors busy while each one finishes its
+    single-partition write.
     """
     owned = set() if owned is None else owned
     plan = validate_targets(targets)
-    written = []
+    todo = []
     for target in plan:
         df = results.get(target.output_name)
         if df is None:
             log.warning("no result named %s; target skipped", target.output_name)
             continue
+        todo.append((target, df))
+
+    def write_one(item) -> tuple[str, str, int]:
+        target, df = item
         if atomic:
             staged = f"{target.path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
             rows = write_table(df, staged, target.format, single_file=True)
             _replace_folder(spark, staged, target.path, owned)
         else:
             rows = write_table(df, target.path, target.format, single_file=True)
-        written.append((target.output_name, target.format, rows))
+        return target.output_name, target.format, rows
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        written = list(pool.map(write_one, todo))
     schema = "output_name string, format string, row_count bigint"
     return spark.createDataFrame(written, schema)
 
