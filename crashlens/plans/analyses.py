@@ -8,8 +8,10 @@ beforehand would change answers.
 
 Plans are shaped for large inputs:
 
-* Existence tests are semi joins, never inner joins followed by a
-  distinct.
+* Existence tests are semi or anti joins, never inner joins followed by
+  a distinct.  The lookup side is de-duplicated first: adaptive execution
+  can split a skewed streamed side but not a skewed lookup side, and the
+  map-side partial aggregation collapses a hot key before the shuffle.
 * Where an analysis counts rows of a many-to-many join, each side is first
   aggregated per unit key and the join multiplies the counts.  The join
   then carries one row per key and side, however often a key repeats, and
@@ -101,7 +103,7 @@ FROM (SELECT CRASH_ID FROM primary_person
 
 def _charged_motorcycle_keys(units: DataFrame, charges: DataFrame) -> DataFrame:
     motorcycles = units.where(F.col("VEH_BODY_STYL_ID") == "MOTORCYCLE").select(*UNIT_KEY)
-    return motorcycles.join(charges.select(*UNIT_KEY), UNIT_KEY, "left_semi")
+    return motorcycles.join(charges.select(*UNIT_KEY).distinct(), UNIT_KEY, "left_semi")
 
 
 def charged_motorcycle_unit_numbers(units: DataFrame, charges: DataFrame) -> DataFrame:
@@ -183,7 +185,7 @@ FROM (SELECT VEH_MAKE_ID, rank() OVER (ORDER BY n DESC) AS r FROM m) WHERE r <=
 
 def _licensed_hit_and_run_keys(units: DataFrame, persons: DataFrame) -> DataFrame:
     hit_and_run = units.where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY)
-    licensed = persons.where(has_valid_licence()).select(*UNIT_KEY)
+    licensed = persons.where(has_valid_licence()).select(*UNIT_KEY).distinct()
     return hit_and_run.join(licensed, UNIT_KEY, "left_semi")
 
 
@@ -441,8 +443,8 @@ def _high_damage() -> F.Column:
 def insured_high_damage(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Distinct crashes with an insured unit of damage level above 4 and no damage record.
 
-    The filters run first and the crash ids are de-duplicated before the
-    anti join, so a crash id with many unit rows enters the join once.
+    The filters run first and both sides' crash ids are de-duplicated
+    before the anti join, so a crash id with many rows enters it once.
     """
     crashes = (
         units.where(
@@ -453,7 +455,7 @@ def insured_high_damage(units: DataFrame, damages: DataFrame) -> DataFrame:
         .select("CRASH_ID")
         .distinct()
     )
-    without_record = crashes.join(damages.select("CRASH_ID"), "CRASH_ID", "left_anti")
+    without_record = crashes.join(damages.select("CRASH_ID").distinct(), "CRASH_ID", "left_anti")
     return without_record.agg(F.count(F.lit(1)).alias("COUNT_OF_CRASHES"))
 
 

@@ -313,7 +313,7 @@ LEFT JOIN units u ON c.CRASH_ID = u.CRASH_ID
 
 def units_without_damage_record(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Units rows of crashes that have no damaged-property record."""
-    return units.join(damages.select("CRASH_ID"), "CRASH_ID", "left_anti").select(
+    return units.join(damages.select("CRASH_ID").distinct(), "CRASH_ID", "left_anti").select(
         "CRASH_ID", "UNIT_NBR", "FIN_RESP_TYPE_ID"
     )
 
