@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
 from crashlens.plans import conformed as C
+from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import report as R
 from crashlens.plans import steps as S
@@ -210,6 +211,20 @@ def approx_charged_motorcycles(spark: SparkSession, folder: str) -> DataFrame:
     return X.approx_charged_motorcycles(_units(spark, folder), _charges(spark, folder))
 
 
+# -- profiles of licence codes, helmets and crash times ----------------------
+
+def licence_code_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return P.licence_code_profile(_t(spark, folder, "endorse"), _t(spark, folder, "restricts"), _persons(spark, folder))
+
+
+def motorcycle_helmet_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return P.motorcycle_helmet_outcomes(_persons(spark, folder))
+
+
+def crashes_by_hour_and_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return P.crashes_by_hour_and_weekday(_units(spark, folder))
+
+
 # -- conformed tables and quality checks ------------------------------------
 
 def _write_keyed(spark: SparkSession, df: DataFrame, name: str, key: list[str]) -> DataFrame:

@@ -28,6 +28,7 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -142,16 +143,21 @@ def crash_report_on_latest(
     The de-duplicated tables are written once, as Parquet, below
     ``staging_dir`` (a folder the cluster shares) and the ten analyses read
     them from there: the de-duplication runs once instead of once per
-    analysis, and the report's lineage starts at those tables.
+    analysis, and the report's lineage starts at those tables.  The four
+    tables are written by concurrent jobs.
     """
     targets = config.get("data_targets") or {}
     validate_targets(targets)
     tables = load_tables(spark, config.get("data_sources") or {})
-    staged = {}
-    for name, df in deduplicate_inputs(tables).items():
+
+    def stage(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, df = item
         path = f"{staging_dir.rstrip('/')}/{name}"
         write_table(df, path, "parquet")
-        staged[name] = spark.read.parquet(path)
+        return name, spark.read.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        staged = dict(pool.map(stage, deduplicate_inputs(tables).items()))
     return run_report(spark, staged, targets, corrected=True)
 
 

@@ -11,6 +11,7 @@ import pytest
 from crashlens import jobs
 from crashlens.plans import analyses as A
 from crashlens.plans import conformed as C
+from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import steps as S
 
@@ -61,6 +62,9 @@ CASES = {
     "make_risk_profile": (jobs.make_risk_profile, C.MAKE_RISK_PROFILE_SQL),
     "unit_key_conflicts": (jobs.unit_key_conflicts, Q.UNIT_KEY_CONFLICTS_SQL),
     "orphan_records": (jobs.orphan_records, Q.ORPHAN_RECORDS_SQL),
+    "licence_code_profile": (jobs.licence_code_profile, P.LICENCE_CODE_PROFILE_SQL),
+    "motorcycle_helmet_outcomes": (jobs.motorcycle_helmet_outcomes, P.MOTORCYCLE_HELMET_OUTCOMES_SQL),
+    "crashes_by_hour_and_weekday": (jobs.crashes_by_hour_and_weekday, P.CRASHES_BY_HOUR_AND_WEEKDAY_SQL),
     "crash_report": (jobs.crash_report, jobs.CRASH_REPORT_SQL),
     "crash_report_corrected": (jobs.crash_report_corrected, jobs.CRASH_REPORT_CORRECTED_SQL),
     "csv_sink": (jobs.csv_sink, "SELECT * FROM units"),
@@ -95,3 +99,22 @@ def test_query_matches_duckdb(spark, data_root, name, which):
     expected = con.sql(sql)
     assert df.columns == expected.columns
     assert_same_rows(df.collect(), expected.fetchall())
+
+
+def test_report_on_latest_matches_corrected_report_on_deduplicated_tables(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("units", "primary_person", "charges", "damages"):
+        con.execute(f"CREATE VIEW raw_{t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    con.execute(
+        "CREATE VIEW units AS SELECT DISTINCT u.* FROM raw_units u JOIN "
+        "(SELECT CRASH_ID, UNIT_NBR, max(EXTRACT_TS) AS m FROM raw_units GROUP BY CRASH_ID, UNIT_NBR) l "
+        "ON u.CRASH_ID = l.CRASH_ID AND u.UNIT_NBR = l.UNIT_NBR AND u.EXTRACT_TS = l.m"
+    )
+    for t in ("primary_person", "charges", "damages"):
+        con.execute(f"CREATE VIEW {t} AS SELECT DISTINCT * FROM raw_{t}")
+    expected = con.sql(jobs.CRASH_REPORT_CORRECTED_SQL).fetchall()
+    assert_same_rows(jobs.crash_report_on_latest(spark, folder).collect(), expected)
