@@ -55,7 +55,7 @@ def keep_values_in(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals one of the values in ``values``.
 
     This is the lazy form of ``column IN (<computed list>)``: a left semi
-    join, so the list never travels through the driver.  NULL never
+    join, so the list never travels through the Spark driver.  NULL never
     matches.  When the list is small at run time, adaptive execution turns
     the join into a broadcast join after checking its size against
     ``spark.sql.autoBroadcastJoinThreshold``; otherwise it stays a

@@ -20,7 +20,7 @@ Plans are shaped for large inputs:
   or ZIP), where Spark limits each task to its own top rows before the
   single-partition window.
 * Computed lists (top states, top colours) filter through semi joins, so
-  they never pass through the driver; adaptive execution broadcasts them
+  they never pass through the Spark driver; adaptive execution broadcasts them
   once their run-time size is known to be small.
 
 Every analysis has a DuckDB statement of the same question over tables

@@ -171,6 +171,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     with open(args.config, encoding="utf-8") as fh:
         config = json.load(fh)
+    validate_targets(config.get("data_targets") or {})
+    if not config.get("data_sources"):
+        raise KeyError("data_sources is not configured")
     from crashlens.session import build_session
 
     spark = build_session("crash-report")

@@ -35,7 +35,7 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/crashlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(app_name: str = "crashlens") -> SparkSession:
+def build_session(app_name: str = "crashlens", shuffle_partitions: int | None = None) -> SparkSession:
     """A session for command-line runs.
 
     Adaptive execution re-plans joins and shuffle sizes from run-time
@@ -45,12 +45,21 @@ def build_session(app_name: str = "crashlens") -> SparkSession:
     state lives in RocksDB, so large de-duplication and aggregation state
     spills to local disk instead of filling executor memory.  Day
     boundaries are computed in UTC independently of the session time zone.
+
+    ``shuffle_partitions`` is the number of partitions a shuffle starts
+    with; size it so that the largest shuffle's partitions hold a few
+    hundred megabytes (total shuffle bytes / 256 MB).  Adaptive execution
+    then merges partitions down towards the advisory size.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.appName(app_name)
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
         .config("spark.sql.session.timeZone", "UTC")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
