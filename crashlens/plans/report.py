@@ -18,8 +18,9 @@ The whole configuration is validated before anything is written: a
 missing output folder, a missing folder name or an unknown format fails
 the job, and the command-line entry exits with a non-zero status.
 
-Run it with ``spark-submit -m crashlens.plans.report config.json`` or
-``python -m crashlens.plans.report [--corrected] [--latest STAGING] config.json``.
+Run it with ``spark-submit --py-files crashlens.zip crashlens/plans/report.py
+config.json`` or ``python -m crashlens.plans.report [--corrected] [--latest
+STAGING] config.json``.
 """
 
 from __future__ import annotations
