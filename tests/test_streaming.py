@@ -82,13 +82,15 @@ def test_merge_keeps_latest_version_across_restarts(spark, scratch, all_units):
     assert got == {1: "FORDX", 2: "KIA"}
 
 
-def test_merge_replayed_batch_gives_same_version(spark, scratch, all_units):
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_merge_replayed_batches_and_compaction_give_latest_versions(spark, scratch, all_units, compact_every):
     table = f"{scratch}/table"
-    batch = spark.createDataFrame(NIGHTS[0], UNITS)
-    I.merge_batch_into_current(spark, batch, table, 0)
-    I.merge_batch_into_current(spark, spark.createDataFrame(NIGHTS[2], UNITS), table, 1)
-    I.merge_batch_into_current(spark, spark.createDataFrame(NIGHTS[2], UNITS), table, 1)
-    assert I.current_units(spark, table).count() == 3
+    for batch_id, night in enumerate(NIGHTS):
+        batch = spark.createDataFrame(night, UNITS)
+        I.merge_batch_into_current(spark, batch, table, batch_id, compact_every)
+        I.merge_batch_into_current(spark, batch, table, batch_id, compact_every)
+    expected = latest_versions(all_units, UNIT_KEY, "EXTRACT_TS")
+    assert_same_rows(I.current_units(spark, table).collect(), expected.collect())
 
 
 def test_daily_casualties_count_late_rows_on_crash_day(spark, scratch):
