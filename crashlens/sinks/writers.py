@@ -73,6 +73,7 @@ class PublishTarget:
     output_name: str
     path: str
     format: str
+    single_file: bool = True
 
 
 def validate_targets(targets: Mapping[str, object]) -> list[PublishTarget]:
@@ -81,8 +82,11 @@ def validate_targets(targets: Mapping[str, object]) -> list[PublishTarget]:
     ``targets`` holds ``output_dir`` and, per output name, a mapping with
     ``file_name`` (the folder name below ``output_dir``) and optionally
     ``format`` (lower-case ``csv``, ``parquet``, ``orc`` or ``json``;
-    ``csv`` when absent).  Raises ``KeyError`` for a missing output folder
-    or folder name and ``ValueError`` for an unknown format.
+    ``csv`` when absent).  ``single_file`` (default true) asks for one part
+    file; set it to false for large tables, which are then written by all
+    their partitions in parallel.  Raises ``KeyError`` for a missing output
+    folder or folder name and ``ValueError`` for an unknown format or a
+    non-boolean ``single_file``.
     """
     output_dir = targets.get("output_dir")
     if not output_dir:
@@ -99,7 +103,10 @@ def validate_targets(targets: Mapping[str, object]) -> list[PublishTarget]:
         file_name = spec.get("file_name")
         if not file_name:
             raise KeyError(f"file_name is not configured for {name!r}")
-        plan.append(PublishTarget(name, f"{str(output_dir).rstrip('/')}/{file_name}", fmt))
+        single = spec.get("single_file", True)
+        if not isinstance(single, bool):
+            raise ValueError(f"single_file of {name!r} must be true or false, got {single!r}")
+        plan.append(PublishTarget(name, f"{str(output_dir).rstrip('/')}/{file_name}", fmt, single))
     return plan
 
 
@@ -141,7 +148,8 @@ def publish(
     owned: set[str] | None = None,
     parallel_writes: int = 4,
 ) -> DataFrame:
-    """Write each configured result to its folder and format, one part file each.
+    """Write each configured result to its folder and format, one part file each
+    unless a target sets ``single_file`` to false.
 
     The whole configuration is validated first, so a bad entry fails the
     job before the first write.  Entries naming no result are skipped with
@@ -174,10 +182,10 @@ def publish(
         target, df = item
         if atomic:
             staged = f"{target.path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-            rows = write_table(df, staged, target.format, single_file=True)
+            rows = write_table(df, staged, target.format, single_file=target.single_file)
             _replace_folder(spark, staged, target.path, owned)
         else:
-            rows = write_table(df, target.path, target.format, single_file=True)
+            rows = write_table(df, target.path, target.format, single_file=target.single_file)
         return target.output_name, target.format, rows
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:

@@ -172,6 +172,16 @@ def test_publish_writes_one_part_file_per_target(spark, scratch):
     assert header.strip() == ",".join(SCHEMA.fieldNames())
 
 
+def test_publish_can_keep_parallelism_for_large_tables(spark, scratch):
+    df = spark.createDataFrame(AWKWARD, SCHEMA).repartition(3)
+    targets = _targets(scratch, output_1={"format": "parquet", "file_name": "one", "single_file": False})
+    publish(spark, {"output_1": df}, targets)
+    parts = [f for f in os.listdir(f"{scratch}/out/one") if f.startswith("part-")]
+    assert len(parts) > 1
+    with pytest.raises(ValueError):
+        validate_targets(_targets(scratch, output_1={"file_name": "x", "single_file": "no"}))
+
+
 def test_atomic_publish_replaces_only_its_own_folders(spark, scratch):
     df = spark.createDataFrame(AWKWARD, SCHEMA)
     targets = _targets(scratch)
