@@ -39,18 +39,20 @@ def write_table(df: DataFrame, path: str, fmt: str, single_file: bool = False) -
     """Write ``df`` to the folder ``path`` in ``fmt``, replacing its contents.
 
     Returns the number of rows written, counted while writing (an
-    observation on the write itself, not a second pass).  ``single_file``
-    shuffles the rows into one partition first so the folder holds one part
-    file; that suits small results, while large tables keep their
-    parallelism.
+    observation on the write itself, not a second pass).  The observation
+    sits directly above the write, in the job's final stage: Spark applies
+    the updates of final-stage tasks once per partition, so task retries
+    and recomputed stages after a lost executor cannot inflate the count.
+    ``single_file`` shuffles the rows into one partition first so the
+    folder holds one part file; that suits small results, while large
+    tables keep their parallelism.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
-        observed = observed.repartition(1)
-    _writer(observed, fmt).save(path)
+        df = df.repartition(1)
+    obs = Observation()
+    _writer(df.observe(obs, F.count(F.lit(1)).alias("rows")), fmt).save(path)
     return int(obs.get["rows"])
 
 
