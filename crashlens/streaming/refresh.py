@@ -2,9 +2,9 @@
 
 Each of units, primary_person, charges and damages is read as its own
 file stream.  Every micro-batch is appended to that table's bronze copy
-(one completed folder per batch, see :mod:`crashlens.streaming.versioned`)
-and the ten outputs of the corrected report are then republished from
-the bronze tables.  Outputs are written to staging folders and moved into
+(an append-only log with periodic compaction, see
+:mod:`crashlens.streaming.versioned`) and the ten outputs of the corrected
+report are then republished from the bronze tables.  Outputs are written to staging folders and moved into
 place, so readers never see a half-written output; republishing is
 serialised, so concurrent streams never interleave their writes.  Each
 stream keeps its progress in its own checkpoint folder, and a restart
@@ -27,7 +27,7 @@ from crashlens.plans.report import CORRECTED, build_results
 from crashlens.schemas import TABLES
 from crashlens.sinks import publish, validate_targets
 from crashlens.streaming.ingest import _start, read_arrivals
-from crashlens.streaming.versioned import read_all_versions, write_version
+from crashlens.streaming.versioned import append_to_log, read_log
 
 REFRESH_TABLES = ("units", "primary_person", "charges", "damages")
 
@@ -35,7 +35,7 @@ REFRESH_TABLES = ("units", "primary_person", "charges", "damages")
 def bronze_tables(spark: SparkSession, bronze_dir: str) -> dict[str, DataFrame]:
     """Everything received so far, per table (empty tables before any arrival)."""
     return {
-        name: read_all_versions(spark, f"{bronze_dir.rstrip('/')}/{name}", TABLES[name])
+        name: read_log(spark, f"{bronze_dir.rstrip('/')}/{name}", TABLES[name])
         for name in REFRESH_TABLES
     }
 
@@ -74,7 +74,7 @@ def refresh_report(
         table_bronze = f"{bronze_dir.rstrip('/')}/{name}"
 
         def on_batch(batch: DataFrame, batch_id: int, table_bronze: str = table_bronze) -> None:
-            write_version(batch, table_bronze, batch_id)
+            append_to_log(spark, batch, table_bronze, batch_id)
             with lock:
                 republish(spark, bronze_dir, targets, owned)
 

@@ -1,7 +1,8 @@
 """Tables whose every state is a complete, immutable version folder.
 
 A streaming job that replaces a table after each micro-batch writes the
-new state to ``<table>/v=<batch id>``.  Spark marks a completed write with
+new state to ``<table>/v=<batch id>``; an append-only table keeps each
+micro-batch as an increment and folds increments into a base now and then.  Spark marks a completed write with
 a ``_SUCCESS`` file, and readers take the highest completed version, so a
 reader never sees a half-written table, and a batch replayed after a
 failure simply writes its version again.  Earlier versions are kept for
@@ -51,9 +52,45 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     return path
 
 
-def read_all_versions(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """The union of all completed versions, for tables whose versions are increments."""
-    paths = [version_path(table_dir, v) for v in completed_versions(spark, table_dir)]
+def _log_parts(spark: SparkSession, log_dir: str, upto: int | None = None) -> tuple[int, list[int]]:
+    bases = [v for v in completed_versions(spark, f"{log_dir}/base") if upto is None or v < upto]
+    base = bases[-1] if bases else -1
+    increments = [
+        v
+        for v in completed_versions(spark, f"{log_dir}/increment")
+        if v > base and (upto is None or v <= upto)
+    ]
+    return base, increments
+
+
+def _log_paths(log_dir: str, base: int, increments: list[int]) -> list[str]:
+    paths = [version_path(f"{log_dir}/base", base)] if base >= 0 else []
+    return paths + [version_path(f"{log_dir}/increment", v) for v in increments]
+
+
+def append_to_log(
+    spark: SparkSession, rows: DataFrame, log_dir: str, batch_id: int, compact_every: int = 16
+) -> None:
+    """Append one micro-batch to an append-only table, compacting now and then.
+
+    The batch is written as increment ``batch_id``.  Once ``compact_every``
+    increments follow the newest base, all of them are rewritten with that
+    base into base ``batch_id``, so readers open one base and a bounded
+    number of small increments.  Every folder is named by batch id and
+    replaced whole, so a replayed batch writes the same folders again.
+    """
+    schema = rows.schema
+    write_version(rows, f"{log_dir}/increment", batch_id)
+    base, increments = _log_parts(spark, log_dir, upto=batch_id)
+    if len(increments) >= compact_every:
+        merged = spark.read.schema(schema).parquet(*_log_paths(log_dir, base, increments))
+        write_version(merged, f"{log_dir}/base", batch_id)
+
+
+def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
+    """Every row appended to a table written by :func:`append_to_log`."""
+    base, increments = _log_parts(spark, log_dir)
+    paths = _log_paths(log_dir, base, increments)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

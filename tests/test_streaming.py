@@ -155,3 +155,15 @@ def test_latest_versions_matches_brute_force(spark, all_units):
     expected = spark.createDataFrame(list(best.values()), UNITS).collect()
     assert_same_rows(got, expected)
     assert F is not None
+
+
+@pytest.mark.parametrize("compact_every", [1, 3, 100])
+def test_append_log_keeps_every_row_across_compactions_and_replays(spark, scratch, all_units, compact_every):
+    from crashlens.streaming.versioned import append_to_log, read_log
+
+    log = f"{scratch}/log"
+    for batch_id, night in enumerate(NIGHTS):
+        batch = spark.createDataFrame(night, UNITS)
+        append_to_log(spark, batch, log, batch_id, compact_every)
+        append_to_log(spark, batch, log, batch_id, compact_every)
+    assert_same_rows(read_log(spark, log, UNITS).collect(), all_units.collect())
