@@ -12,10 +12,11 @@ Plans are shaped for large inputs:
   a distinct.  The lookup side is de-duplicated first: adaptive execution
   can split a skewed streamed side but not a skewed lookup side, and the
   map-side partial aggregation collapses a hot key before the shuffle.
-* Where an analysis counts rows of a many-to-many join, each side is first
-  aggregated per unit key and the join multiplies the counts.  The join
-  then carries one row per key and side, however often a key repeats, and
-  a hot key is reduced map-side before any shuffle.
+* Where an analysis counts rows of a many-to-many join, the other tables
+  are first counted per unit key (map-side, so a hot key is reduced before
+  the shuffle) and units, the largest table, joins them as it is: every
+  units row meets at most one row per key and label and adds the product
+  of the counts.  The fan-out is never materialised.
 * Global rankings run over aggregated tables only (one row per make, state
   or ZIP), where Spark limits each task to its own top rows before the
   single-partition window.
@@ -341,16 +342,18 @@ WHERE p BETWEEN 3 AND 5
 def pairs_per_style_ethnicity(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Unit-person pairs per (body style, ethnicity) over the unit-key join.
 
-    Every units row pairs with every person row of the same unit key.  Rows
-    are counted per (unit key, label) on each side and the join multiplies
-    the counts, which equals counting the pairs without materialising them.
+    Every units row pairs with every person row of the same unit key.
+    Persons are counted per (unit key, ethnicity) first, so each units row
+    meets one row per ethnicity of its unit and adds that count: the pairs
+    are counted without being materialised, and a unit key repeated many
+    times in units stays on the side adaptive execution can split.
     """
-    u = units.groupBy(*UNIT_KEY, "VEH_BODY_STYL_ID").agg(F.count(F.lit(1)).alias("u_n"))
     p = persons.groupBy(*UNIT_KEY, "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("p_n"))
     return (
-        u.join(p, UNIT_KEY)
+        units.select(*UNIT_KEY, "VEH_BODY_STYL_ID")
+        .join(p, UNIT_KEY)
         .groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
-        .agg(F.sum(F.col("u_n") * F.col("p_n")).alias("PAIR_COUNT"))
+        .agg(F.sum("p_n").alias("PAIR_COUNT"))
     )
 
 
@@ -481,19 +484,23 @@ def _unit_charge_counts(charges: DataFrame) -> DataFrame:
     )
 
 
-def _top_charge_states(u: DataFrame, c: DataFrame, top: int) -> DataFrame:
+def _top_charge_states(units: DataFrame, c: DataFrame, top: int) -> DataFrame:
     per_state = (
-        u.join(c, UNIT_KEY)
+        units.select(*UNIT_KEY, "VEH_LIC_STATE_ID")
+        .join(c.select(*UNIT_KEY, "c_all"), UNIT_KEY)
         .groupBy("VEH_LIC_STATE_ID")
-        .agg(F.sum(F.col("u_n") * F.col("c_all")).alias("OFFENCE_COUNT"))
+        .agg(F.sum("c_all").alias("OFFENCE_COUNT"))
     )
     return rank_top(per_state, "OFFENCE_COUNT", top)
 
 
 def top_charge_states(units: DataFrame, charges: DataFrame, top: int = 25) -> DataFrame:
-    """States ranked by unit-charge pairs on the unit key, rank at most ``top``."""
-    u = units.groupBy(*UNIT_KEY, "VEH_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("u_n"))
-    ranked = _top_charge_states(u, _unit_charge_counts(charges), top)
+    """States ranked by unit-charge pairs on the unit key, rank at most ``top``.
+
+    Charges are counted per unit key first; each units row then adds its
+    key's count, which equals counting the pairs.
+    """
+    ranked = _top_charge_states(units, _unit_charge_counts(charges), top)
     return ranked.select("VEH_LIC_STATE_ID", "OFFENCE_COUNT", "RANK")
 
 
@@ -538,25 +545,24 @@ def speeding_makes(
 
     The counted rows are the (person, unit, charge) triples of a unit key
     whose unit has a kept plate state and colour, whose charge mentions
-    SPEED and whose person holds a valid licence.  Each side is counted per
-    unit key first; the triples of a key are the product of the three
-    counts, so the join never materialises the fan-out.  The units counts
-    per (key, make, state, colour) feed all three steps: the state ranking,
-    the colour ranking and the final count.
+    SPEED and whose person holds a valid licence.  Charges and licensed
+    persons are counted per unit key first, so every units row meets at
+    most one row of each and adds the product of the two counts: the
+    fan-out is never materialised, and units, the largest table, is joined
+    as it is, on the side adaptive execution can split when a key is hot.
+    The state and colour lists filter units through semi joins.
     """
-    u = units.groupBy(*UNIT_KEY, "VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID").agg(
-        F.count(F.lit(1)).alias("u_n")
-    )
+    unit_rows = units.select(*UNIT_KEY, "VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID")
     c = _unit_charge_counts(charges)
-    states = _top_charge_states(u, c, top_states).select("VEH_LIC_STATE_ID")
-    colours = _top_colours(u.select(*UNIT_KEY, "VEH_COLOR_ID"), top_colours).select("VEH_COLOR_ID")
+    states = _top_charge_states(unit_rows, c, top_states).select("VEH_LIC_STATE_ID")
+    colours = _top_colours(unit_rows.select(*UNIT_KEY, "VEH_COLOR_ID"), top_colours).select("VEH_COLOR_ID")
     p = persons.where(has_valid_licence()).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("p_n"))
-    kept = keep_values_in(keep_values_in(u, states, "VEH_LIC_STATE_ID"), colours, "VEH_COLOR_ID")
+    kept = keep_values_in(keep_values_in(unit_rows, states, "VEH_LIC_STATE_ID"), colours, "VEH_COLOR_ID")
     triples = (
-        kept.join(c.where(F.col("c_speed") > 0), UNIT_KEY)
+        kept.join(c.where(F.col("c_speed") > 0).select(*UNIT_KEY, "c_speed"), UNIT_KEY)
         .join(p, UNIT_KEY)
         .groupBy("VEH_MAKE_ID")
-        .agg(F.sum(F.col("u_n") * F.col("c_speed") * F.col("p_n")).alias("n"))
+        .agg(F.sum(F.col("c_speed") * F.col("p_n")).alias("n"))
     )
     return rank_top(triples, "n", top).select("RANK", "VEH_MAKE_ID")
 

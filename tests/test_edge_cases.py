@@ -114,3 +114,39 @@ def test_command_line_publishes_the_report(tmp_path, data_root):
     assert result.stdout.strip().startswith("output_3\tjson\t")
     parts = [f for f in os.listdir(tmp_path / "out" / "three") if f.startswith("part-")]
     assert len(parts) == 1
+
+
+def test_hot_unit_key_counts_fan_out_without_materialising_it(spark):
+    # Made-up hot key: one unit key with 400 rows in each of units, persons
+    # and charges, i.e. 160 000 unit-person pairs and 64 000 000 triples.
+    n = 400
+    hot_units = spark.range(n).selectExpr(
+        "CAST(7 AS BIGINT) AS CRASH_ID", "1 AS UNIT_NBR", "'PICKUP' AS VEH_BODY_STYL_ID", "'HOT' AS VEH_MAKE_ID",
+        "'RED' AS VEH_COLOR_ID", "'TX' AS VEH_LIC_STATE_ID", "'N' AS VEH_HNR_FL", "1 AS TOT_INJRY_CNT",
+        "0 AS DEATH_CNT", "CAST(NULL AS STRING) AS FIN_RESP_TYPE_ID", "CAST(NULL AS STRING) AS VEH_DMAG_SCL_1_ID",
+        "CAST(NULL AS STRING) AS VEH_DMAG_SCL_2_ID",
+    )
+    other_units = spark.createDataFrame(
+        [(8, 1, "VAN", "COLD", "RED", "TX", "N", 0, 0, None, None, None)], UNITS_COLS
+    )
+    hot_persons = spark.range(n).selectExpr(
+        "CAST(7 AS BIGINT) AS CRASH_ID", "1 AS UNIT_NBR", "CAST(id AS INT) AS PRSN_NBR", "'DRIVER' AS PRSN_TYPE_ID",
+        "'NOT INJURED' AS PRSN_INJRY_SEV_ID", "'MALE' AS PRSN_GNDR_ID", "'NA' AS PRSN_AIRBAG_ID",
+        "'E1' AS PRSN_ETHNICITY_ID", "'Negative' AS PRSN_ALC_RSLT_ID", "'CLASS C' AS DRVR_LIC_CLS_ID",
+        "'07001' AS DRVR_ZIP",
+    )
+    other_persons = spark.createDataFrame(
+        [(8, 1, 1, "DRIVER", "NOT INJURED", "MALE", "NA", "E2", "Negative", "CLASS C", "07002")], PERSONS_COLS
+    )
+    hot_charges = spark.range(n).selectExpr("CAST(7 AS BIGINT) AS CRASH_ID", "1 AS UNIT_NBR", "'SPEEDING' AS CHARGE")
+    other_charges = spark.createDataFrame([(8, 1, "SPEEDING")], CHARGES_COLS)
+    units = hot_units.unionByName(other_units)
+    persons = hot_persons.unionByName(other_persons)
+    charges = hot_charges.unionByName(other_charges)
+
+    pairs = {(r.VEH_BODY_STYL_ID, r.PRSN_ETHNICITY_ID): r.PAIR_COUNT for r in A.pairs_per_style_ethnicity(units, persons).collect()}
+    assert pairs == {("PICKUP", "E1"): n * n, ("VAN", "E2"): 1}
+    states = A.top_charge_states(units, charges).collect()
+    assert [(r.VEH_LIC_STATE_ID, r.OFFENCE_COUNT, r.RANK) for r in states] == [("TX", n * n + 1, 1)]
+    makes = A.speeding_makes(units, persons, charges).orderBy("RANK").collect()
+    assert [(r.RANK, r.VEH_MAKE_ID) for r in makes] == [(1, "HOT"), (2, "COLD")]
