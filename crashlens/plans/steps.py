@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions import damage_level, has_valid_licence, is_killed_male, mentions_speed
+from crashlens.functions import casualty_total, damage_level, has_valid_licence, is_killed_male, mentions_speed
 from crashlens.operators import rank_top_per_group
 from crashlens.plans.analyses import _high_damage, top_charge_states
 from crashlens.schemas import UNIT_KEY
@@ -55,7 +55,7 @@ def unit_damage_levels(units: DataFrame) -> DataFrame:
         "VEH_MAKE_ID",
         damage_level("VEH_DMAG_SCL_1_ID").alias("DMAG_LEVEL_1"),
         damage_level("VEH_DMAG_SCL_2_ID").alias("DMAG_LEVEL_2"),
-        (F.col("TOT_INJRY_CNT") + F.col("DEATH_CNT")).alias("TOT_CASLTY_CNT"),
+        casualty_total().alias("TOT_CASLTY_CNT"),
     )
 
 

@@ -6,7 +6,9 @@ file stream.  Every micro-batch is appended to that table's bronze copy
 :mod:`crashlens.streaming.versioned`) and the ten outputs of the corrected
 report are then republished from the bronze tables.  Outputs are written to staging folders and moved into
 place, so readers never see a half-written output; republishing is
-serialised, so concurrent streams never interleave their writes.  Each
+serialised, so concurrent streams never interleave their writes, and a
+batch that a republish started after its append already covers does not
+trigger another one.  Each
 stream keeps its progress in its own checkpoint folder, and a restart
 resumes from there.
 
@@ -69,14 +71,27 @@ def refresh_report(
     validate_targets(targets)
     lock = threading.Lock()
     owned: set[str] = set()
+    # Batches appended to bronze so far, and how many of them the last
+    # published report covers.  A batch whose rows a later-started publish
+    # already read need not publish again.
+    progress = {"appended": 0, "published": 0}
+    counter = threading.Lock()
     queries = []
     for name in REFRESH_TABLES:
         table_bronze = f"{bronze_dir.rstrip('/')}/{name}"
 
         def on_batch(batch: DataFrame, batch_id: int, table_bronze: str = table_bronze) -> None:
             append_to_log(spark, batch, table_bronze, batch_id)
+            with counter:
+                progress["appended"] += 1
+                mine = progress["appended"]
             with lock:
+                if progress["published"] >= mine:
+                    return
+                with counter:
+                    covered = progress["appended"]
                 republish(spark, bronze_dir, targets, owned)
+                progress["published"] = covered
 
         stream = read_arrivals(spark, source_dirs[name], TABLES[name], max_files_per_trigger)
         writer = stream.writeStream.foreachBatch(on_batch).option(
