@@ -6,6 +6,7 @@ from crashlens.functions.labels import (
     damage_level,
     has_valid_licence,
     is_female,
+    is_high_damage,
     is_killed_driver,
     is_killed_male,
     mentions_speed,
@@ -17,6 +18,7 @@ __all__ = [
     "damage_level",
     "has_valid_licence",
     "is_female",
+    "is_high_damage",
     "is_killed_driver",
     "is_killed_male",
     "mentions_speed",

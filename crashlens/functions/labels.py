@@ -37,6 +37,14 @@ def damage_level(c: str | Column) -> Column:
     return F.when(digit != "", digit.cast("int"))
 
 
+def is_high_damage(threshold: int = 4) -> Column:
+    """Either damage scale of a unit shows a level above ``threshold``.
+
+    One true side suffices; a side without a level never qualifies.
+    """
+    return (damage_level("VEH_DMAG_SCL_1_ID") > threshold) | (damage_level("VEH_DMAG_SCL_2_ID") > threshold)
+
+
 def mentions_speed(c: str | Column = "CHARGE") -> Column:
     """A charge text containing ``SPEED``, case-sensitive, anywhere in the text."""
     return _col(c).contains("SPEED")

@@ -34,8 +34,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import (
-    damage_level,
     has_valid_licence,
+    is_high_damage,
     is_female,
     is_killed_male,
     mentions_speed,
@@ -102,7 +102,8 @@ FROM (SELECT CRASH_ID FROM primary_person
 # 2. Charged motorcycles
 # --------------------------------------------------------------------------
 
-def _charged_motorcycle_keys(units: DataFrame, charges: DataFrame) -> DataFrame:
+def charged_motorcycle_keys(units: DataFrame, charges: DataFrame) -> DataFrame:
+    """Unit keys of motorcycle units rows that have a charge, repeats kept."""
     motorcycles = units.where(F.col("VEH_BODY_STYL_ID") == "MOTORCYCLE").select(*UNIT_KEY)
     return motorcycles.join(charges.select(*UNIT_KEY).distinct(), UNIT_KEY, "left_semi")
 
@@ -113,7 +114,7 @@ def charged_motorcycle_unit_numbers(units: DataFrame, charges: DataFrame) -> Dat
     Counts ``UNIT_NBR`` alone, so motorcycles of different crashes that
     share a unit number count once.  See :func:`charged_motorcycles`.
     """
-    return _charged_motorcycle_keys(units, charges).agg(
+    return charged_motorcycle_keys(units, charges).agg(
         F.count_distinct("UNIT_NBR").alias("TWO_WHEELERS_BOOKED_FOR_CRASH")
     )
 
@@ -128,7 +129,7 @@ WHERE EXISTS (SELECT 1 FROM units u WHERE u.VEH_BODY_STYL_ID = 'MOTORCYCLE'
 
 def charged_motorcycles(units: DataFrame, charges: DataFrame) -> DataFrame:
     """Number of distinct motorcycle units (unit keys) with at least one charge."""
-    keys = _key_not_null(_charged_motorcycle_keys(units, charges)).distinct()
+    keys = _key_not_null(charged_motorcycle_keys(units, charges)).distinct()
     return keys.agg(F.count(F.lit(1)).alias("TWO_WHEELERS_BOOKED_FOR_CRASH"))
 
 
@@ -184,7 +185,8 @@ FROM (SELECT VEH_MAKE_ID, rank() OVER (ORDER BY n DESC) AS r FROM m) WHERE r <=
 # 4. Hit-and-run vehicles with a licensed person
 # --------------------------------------------------------------------------
 
-def _licensed_hit_and_run_keys(units: DataFrame, persons: DataFrame) -> DataFrame:
+def licensed_hit_and_run_keys(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Unit keys of hit-and-run units rows with a validly licensed person, repeats kept."""
     hit_and_run = units.where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY)
     licensed = persons.where(has_valid_licence()).select(*UNIT_KEY).distinct()
     return hit_and_run.join(licensed, UNIT_KEY, "left_semi")
@@ -192,7 +194,7 @@ def _licensed_hit_and_run_keys(units: DataFrame, persons: DataFrame) -> DataFram
 
 def licensed_hit_and_run(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Number of hit-and-run units that have a person with a valid licence."""
-    keys = _key_not_null(_licensed_hit_and_run_keys(units, persons)).distinct()
+    keys = _key_not_null(licensed_hit_and_run_keys(units, persons)).distinct()
     return keys.agg(F.count(F.lit(1)).alias("HIT_AND_RUN_VEHICLE_COUNT"))
 
 
@@ -439,10 +441,6 @@ FROM (SELECT *, rank() OVER (ORDER BY n DESC) AS r FROM c) WHERE r <= 5
 # 9. Insured, badly damaged crashes without a damaged-property record
 # --------------------------------------------------------------------------
 
-def _high_damage() -> F.Column:
-    return (damage_level("VEH_DMAG_SCL_1_ID") > 4) | (damage_level("VEH_DMAG_SCL_2_ID") > 4)
-
-
 def insured_high_damage(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Distinct crashes with an insured unit of damage level above 4 and no damage record.
 
@@ -452,7 +450,7 @@ def insured_high_damage(units: DataFrame, damages: DataFrame) -> DataFrame:
     crashes = (
         units.where(
             F.col("FIN_RESP_TYPE_ID").contains("INSURANCE")
-            & _high_damage()
+            & is_high_damage()
             & F.col("CRASH_ID").isNotNull()
         )
         .select("CRASH_ID")

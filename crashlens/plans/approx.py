@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from crashlens.operators import estimated_distinct, estimated_distinct_per_group
-from crashlens.plans.analyses import _charged_motorcycle_keys, _licensed_hit_and_run_keys
+from crashlens.plans.analyses import charged_motorcycle_keys, licensed_hit_and_run_keys
 from crashlens.schemas import UNIT_KEY
 
 
@@ -27,7 +27,7 @@ def approx_hit_and_run_units(
     units: DataFrame, persons: DataFrame, rsd: float = 0.01, exact_below: int = 1000
 ) -> DataFrame:
     """Estimated number of hit-and-run units with a validly licensed person."""
-    keys = _licensed_hit_and_run_keys(units, persons)
+    keys = licensed_hit_and_run_keys(units, persons)
     return estimated_distinct(keys, UNIT_KEY, "ESTIMATED_UNITS", rsd, exact_below)
 
 
@@ -35,7 +35,7 @@ def approx_charged_motorcycles(
     units: DataFrame, charges: DataFrame, rsd: float = 0.01, exact_below: int = 1000
 ) -> DataFrame:
     """Estimated number of distinct motorcycle units with at least one charge."""
-    keys = _charged_motorcycle_keys(units, charges)
+    keys = charged_motorcycle_keys(units, charges)
     return estimated_distinct(keys, UNIT_KEY, "ESTIMATED_UNITS", rsd, exact_below)
 
 

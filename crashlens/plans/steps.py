@@ -13,9 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions import casualty_total, damage_level, has_valid_licence, is_killed_male, mentions_speed
+from crashlens.functions import (
+    casualty_total,
+    damage_level,
+    has_valid_licence,
+    is_high_damage,
+    is_killed_male,
+    mentions_speed,
+)
 from crashlens.operators import rank_top_per_group
-from crashlens.plans.analyses import _high_damage, top_charge_states
+from crashlens.plans.analyses import top_charge_states
 from crashlens.schemas import UNIT_KEY
 
 
@@ -70,7 +77,7 @@ FROM units
 
 def high_damage_units(units: DataFrame) -> DataFrame:
     """Units rows where either damage scale shows a level above 4."""
-    return units.where(_high_damage()).select(
+    return units.where(is_high_damage()).select(
         "CRASH_ID", "UNIT_NBR", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID"
     )
 
