@@ -225,6 +225,10 @@ def crashes_by_hour_and_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return P.crashes_by_hour_and_weekday(_units(spark, folder))
 
 
+def reporting_lag_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return P.reporting_lag_by_state(_units(spark, folder))
+
+
 # -- conformed tables and quality checks ------------------------------------
 
 def _write_keyed(spark: SparkSession, df: DataFrame, name: str, key: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import is_killed_driver
+from crashlens.functions.time import utc_day
 from crashlens.operators import latest_versions
 from crashlens.schemas import UNIT_KEY
 
@@ -161,3 +162,43 @@ SELECT CAST(isodow(timezone('UTC', CRASH_TS)) AS INTEGER) AS WEEKDAY,
 FROM latest WHERE CRASH_TS IS NOT NULL
 GROUP BY ALL
 """
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def reporting_lag_by_state(units: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """How late unit records reach the extracts, per plate state and extract month.
+
+    Over distinct units rows with both a crash time and an extract time:
+    one row per (``VEH_LIC_STATE_ID``, ``EXTRACT_MONTH``), NULL state a
+    group, where ``EXTRACT_MONTH`` is the first day of the UTC month of
+    ``EXTRACT_TS``.  ``UNIT_ROWS`` counts the rows, ``LATE_ROWS`` those
+    extracted more than ``late_after_days`` days after the crash, and
+    ``MAX_LAG_DAYS`` is the longest lag in whole days.
+    """
+    rows = (
+        units.select("VEH_LIC_STATE_ID", "CRASH_ID", "UNIT_NBR", "CRASH_TS", "EXTRACT_TS")
+        .where(F.col("CRASH_TS").isNotNull() & F.col("EXTRACT_TS").isNotNull())
+        .distinct()
+    )
+    lag = F.unix_micros("EXTRACT_TS") - F.unix_micros("CRASH_TS")
+    return rows.groupBy(
+        "VEH_LIC_STATE_ID", F.trunc(utc_day("EXTRACT_TS"), "month").alias("EXTRACT_MONTH")
+    ).agg(
+        F.count(F.lit(1)).alias("UNIT_ROWS"),
+        F.count_if(lag > F.lit(late_after_days * _DAY_MICROS)).alias("LATE_ROWS"),
+        F.floor(F.max(lag) / F.lit(_DAY_MICROS)).cast("int").alias("MAX_LAG_DAYS"),
+    )
+
+
+REPORTING_LAG_BY_STATE_SQL = """
+SELECT VEH_LIC_STATE_ID, CAST(date_trunc('month', timezone('UTC', EXTRACT_TS)) AS DATE) AS EXTRACT_MONTH,
+       CAST(count(*) AS BIGINT) AS UNIT_ROWS,
+       CAST(count(CASE WHEN epoch_us(EXTRACT_TS) - epoch_us(CRASH_TS) > 30 * 86400000000 THEN 1 END) AS BIGINT)
+         AS LATE_ROWS,
+       CAST(floor(max(epoch_us(EXTRACT_TS) - epoch_us(CRASH_TS)) / 86400000000) AS INTEGER) AS MAX_LAG_DAYS
+FROM (SELECT DISTINCT VEH_LIC_STATE_ID, CRASH_ID, UNIT_NBR, CRASH_TS, EXTRACT_TS FROM units
+      WHERE CRASH_TS IS NOT NULL AND EXTRACT_TS IS NOT NULL)
+GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions import mentions_speed
+from crashlens.functions.time import utc_day
 from crashlens.operators import latest_versions
 from crashlens.schemas import CHARGES, UNIT_KEY, UNITS
 from crashlens.streaming.ingest import _start, read_arrivals
@@ -38,11 +39,6 @@ SPEEDING_BY_MAKE = T.StructType(
 )
 
 
-def utc_day(ts: str) -> F.Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def _publish_versions(table_dir: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, table_dir, batch_id)

@@ -65,6 +65,7 @@ CASES = {
     "licence_code_profile": (jobs.licence_code_profile, P.LICENCE_CODE_PROFILE_SQL),
     "motorcycle_helmet_outcomes": (jobs.motorcycle_helmet_outcomes, P.MOTORCYCLE_HELMET_OUTCOMES_SQL),
     "crashes_by_hour_and_weekday": (jobs.crashes_by_hour_and_weekday, P.CRASHES_BY_HOUR_AND_WEEKDAY_SQL),
+    "reporting_lag_by_state": (jobs.reporting_lag_by_state, P.REPORTING_LAG_BY_STATE_SQL),
     "crash_report": (jobs.crash_report, jobs.CRASH_REPORT_SQL),
     "crash_report_corrected": (jobs.crash_report_corrected, jobs.CRASH_REPORT_CORRECTED_SQL),
     "csv_sink": (jobs.csv_sink, "SELECT * FROM units"),

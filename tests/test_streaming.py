@@ -5,6 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.functions.time import utc_day
 from crashlens.operators import latest_versions
 from crashlens.schemas import CHARGES, UNIT_KEY, UNITS
 from crashlens.streaming import aggregates as G
@@ -115,7 +116,7 @@ def test_daily_uses_utc_day_whatever_the_session_zone(spark, scratch):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
     try:
-        df = spark.createDataFrame([(d(2, 3),)], "t timestamp").select(G.utc_day("t").alias("day"))
+        df = spark.createDataFrame([(d(2, 3),)], "t timestamp").select(utc_day("t").alias("day"))
         assert df.first().day == datetime.date(2023, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
