@@ -8,12 +8,16 @@ columns by name and casts them to the types below.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 
+log = logging.getLogger(__name__)
+
 _S = T.StringType()
 _I = T.IntegerType()
 _L = T.LongType()
@@ -109,6 +113,30 @@ TABLES: dict[str, T.StructType] = {
 }
 ALIASES = {"restrict": "restricts"}
 
+# Columns the ten report analyses read, per table.  A source must carry
+# them; any other declared column may be absent from older extracts and is
+# then loaded as NULL (with a warning), so those extracts still run the
+# report.
+REQUIRED_COLUMNS: dict[str, frozenset[str]] = {
+    "units": frozenset(
+        {
+            "CRASH_ID", "UNIT_NBR", "VEH_BODY_STYL_ID", "VEH_MAKE_ID", "VEH_COLOR_ID",
+            "VEH_LIC_STATE_ID", "VEH_HNR_FL", "TOT_INJRY_CNT", "DEATH_CNT", "FIN_RESP_TYPE_ID",
+            "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID",
+        }
+    ),
+    "primary_person": frozenset(
+        {
+            "CRASH_ID", "UNIT_NBR", "PRSN_TYPE_ID", "PRSN_INJRY_SEV_ID", "PRSN_GNDR_ID",
+            "PRSN_AIRBAG_ID", "PRSN_ETHNICITY_ID", "PRSN_ALC_RSLT_ID", "DRVR_LIC_CLS_ID", "DRVR_ZIP",
+        }
+    ),
+    "charges": frozenset({"CRASH_ID", "UNIT_NBR", "CHARGE"}),
+    "damages": frozenset({"CRASH_ID"}),
+    "endorse": frozenset({"CRASH_ID", "UNIT_NBR"}),
+    "restricts": frozenset({"CRASH_ID", "UNIT_NBR"}),
+}
+
 # Tables no analysis reads.  They are accepted with whatever columns they
 # carry, and typed only when they carry the declared ones.
 LOOSE_TABLES = frozenset({"endorse", "restricts"})
@@ -119,18 +147,36 @@ def schema_of(name: str) -> T.StructType | None:
     return TABLES.get(ALIASES.get(name, name))
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def missing_columns(columns, schema: T.StructType, required) -> tuple[list[str], list[str]]:
+    """Declared columns absent from ``columns``: (required ones, optional ones).
+
+    Names compare case-insensitively, as Spark resolves them.
+    """
+    present = {c.upper() for c in columns}
+    absent = [f.name for f in schema.fields if f.name.upper() not in present]
+    required = {c.upper() for c in required}
+    return [c for c in absent if c.upper() in required], [c for c in absent if c.upper() not in required]
+
+
+def conform(df: DataFrame, schema: T.StructType, required=None) -> DataFrame:
     """Select the declared columns by name and cast each to its declared type.
 
-    Columns the schema does not name are dropped; a declared column that is
-    missing raises, since every analysis relies on it.  Casting a column that
-    already has the declared type is free: Catalyst removes the no-op cast.
+    Columns the schema does not name are dropped.  A missing column in
+    ``required`` (all declared columns when None) raises; another missing
+    declared column becomes a NULL of its type and a warning is logged.
+    Casting a column that already has the declared type is free: Catalyst
+    removes the no-op cast.
     """
+    required = schema.fieldNames() if required is None else required
+    lacking, optional = missing_columns(df.columns, schema, required)
+    if lacking:
+        raise ValueError(f"columns {lacking} are missing; found {df.columns}")
+    if optional:
+        log.warning("columns %s are absent and load as NULL", optional)
     present = {c.upper(): c for c in df.columns}
     cols = []
     for field in schema.fields:
         source = present.get(field.name.upper())
-        if source is None:
-            raise ValueError(f"column {field.name} is missing; found {df.columns}")
-        cols.append(F.col(f"`{source}`").cast(field.dataType).alias(field.name))
+        value = F.lit(None) if source is None else F.col(f"`{source}`")
+        cols.append(value.cast(field.dataType).alias(field.name))
     return df.select(*cols)

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.schemas import conform, missing_columns
+
 CSV_DIALECT = {
     "quote": '"',
     "escape": '"',
@@ -70,14 +72,16 @@ def _schema_in_header_order(header: list[str], declared: T.StructType) -> T.Stru
     for name in header:
         f = by_name.get(name.upper())
         fields.append(T.StructField(name, f.dataType if f else T.StringType(), True))
-    missing = [f.name for f in declared.fields if f.name.upper() not in {h.upper() for h in header}]
-    if missing:
-        raise ValueError(f"header lacks declared columns {missing}: {header}")
     return T.StructType(fields)
 
 
+
 def read_csv_typed(
-    spark: SparkSession, path: str, declared: T.StructType, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    declared: T.StructType,
+    multi_line: bool = False,
+    required=None,
 ) -> DataFrame:
     """Read headed CSV, binding columns by header name, into declared types.
 
@@ -87,8 +91,13 @@ def read_csv_typed(
     (``enforceSchema=false``), so a file whose columns differ fails instead
     of being bound by position.  Set ``multi_line`` when quoted values may
     contain line breaks (files are then read whole, one task each).
+    ``required`` names the declared columns the header must carry (all of
+    them when None); other declared columns it lacks load as NULL.
     """
     header = read_csv_header(spark, path)
+    lacking, _ = missing_columns(header, declared, declared.fieldNames() if required is None else required)
+    if lacking:
+        raise ValueError(f"header lacks declared columns {lacking}: {header}")
     parse = _schema_in_header_order(header, declared)
     raw = (
         _reader(spark, multi_line)
@@ -98,8 +107,7 @@ def read_csv_typed(
         .schema(parse)
         .csv(path)
     )
-    typed = _restore_empty(raw)
-    return typed.select(*[F.col(f"`{h}`").alias(f.name) for f in declared.fields for h in header if h.upper() == f.name.upper()])
+    return conform(_restore_empty(raw), declared, required)
 
 
 def read_csv_untyped(
@@ -147,6 +155,9 @@ def read_csv_with_quarantine(
     its own.
     """
     header = read_csv_header(spark, path)
+    lacking, _ = missing_columns(header, declared, declared.fieldNames())
+    if lacking:
+        raise ValueError(f"header lacks declared columns {lacking}: {header}")
     parse = _schema_in_header_order(header, declared)
     parse = T.StructType([*parse.fields, T.StructField(_CORRUPT, T.StringType(), True)])
     raw = (
@@ -163,9 +174,7 @@ def read_csv_with_quarantine(
     bad = staged.where(F.col(_CORRUPT).isNotNull()).select(F.col(_CORRUPT).alias("value"))
     bad.write.mode("overwrite").text(quarantine_path)
     good = _restore_empty(staged.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT))
-    rows = good.select(
-        *[F.col(f"`{h}`").alias(f.name) for f in declared.fields for h in header if h.upper() == f.name.upper()]
-    )
+    rows = conform(good, declared)
     counts = staged.agg(
         F.count_if(F.col(_CORRUPT).isNull()).alias("loaded"),
         F.count_if(F.col(_CORRUPT).isNotNull()).alias("quarantined"),

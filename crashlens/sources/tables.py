@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.schemas import ALIASES, LOOSE_TABLES, TABLES, conform, schema_of
+from crashlens.schemas import ALIASES, LOOSE_TABLES, REQUIRED_COLUMNS, TABLES, conform, schema_of
 from crashlens.sources.csv import CSV_DIALECT, read_csv_header, read_csv_typed, read_csv_untyped
 
 FORMATS = ("csv", "parquet", "orc", "json")
@@ -61,7 +61,7 @@ def load_source_with_width(
             header = read_csv_header(spark, path)
             if name in LOOSE_TABLES and not _carries(header, declared):
                 return read_csv_untyped(spark, path, header=True), len(header)
-            return read_csv_typed(spark, path, declared), len(header)
+            return read_csv_typed(spark, path, declared, required=REQUIRED_COLUMNS.get(name)), len(header)
         df = read_csv_untyped(spark, path, header=True)
         return df, len(df.columns)
     if fmt == "json":
@@ -74,7 +74,7 @@ def load_source_with_width(
     width = len(df.columns)
     if declared is None or (name in LOOSE_TABLES and not _carries(df.columns, declared)):
         return df, width
-    return conform(df, declared), width
+    return conform(df, declared, REQUIRED_COLUMNS.get(name)), width
 
 
 def _carries(columns, declared) -> bool:

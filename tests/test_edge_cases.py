@@ -5,6 +5,8 @@ import os
 import subprocess
 import sys
 
+import pytest
+
 from crashlens.plans import analyses as A
 from crashlens.plans import steps as S
 
@@ -150,3 +152,29 @@ def test_hot_unit_key_counts_fan_out_without_materialising_it(spark):
     assert [(r.VEH_LIC_STATE_ID, r.OFFENCE_COUNT, r.RANK) for r in states] == [("TX", n * n + 1, 1)]
     makes = A.speeding_makes(units, persons, charges).orderBy("RANK").collect()
     assert [(r.RANK, r.VEH_MAKE_ID) for r in makes] == [(1, "HOT"), (2, "COLD")]
+
+
+def test_report_runs_on_extracts_without_the_timestamp_columns(spark, data_root, tmp_path):
+    from crashlens.plans.report import crash_report
+    from crashlens.sinks import write_table
+
+    folder = f"{data_root}/sf0.001"
+    sources = {}
+    for t in ("units", "primary_person", "charges", "damages"):
+        df = spark.read.parquet(f"{folder}/{t}.parquet")
+        df = df.drop(*[c for c in ("CRASH_TS", "EXTRACT_TS") if c in df.columns])
+        write_table(df, str(tmp_path / t), "csv")
+        sources[t] = {"path": str(tmp_path / t), "format": "csv"}
+    targets = {"output_dir": str(tmp_path / "out"), "output_10": {"file_name": "ten"}}
+    got = crash_report(spark, {"data_sources": sources, "data_targets": targets}).collect()
+    assert [(r.output_name, r.format) for r in got] == [("output_10", "csv")]
+    assert got[0].row_count >= 5
+
+
+def test_missing_column_an_analysis_reads_is_rejected(spark, tmp_path):
+    from crashlens.sinks import write_table
+    from crashlens.sources import load_source
+
+    write_table(spark.createDataFrame([(1, "SPEEDING")], "CRASH_ID long, CHARGE string"), str(tmp_path / "c"), "csv")
+    with pytest.raises(ValueError):
+        load_source(spark, "charges", {"path": str(tmp_path / "c"), "format": "csv"})
