@@ -164,19 +164,26 @@ def conform(df: DataFrame, schema: T.StructType, required=None) -> DataFrame:
     Columns the schema does not name are dropped.  A missing column in
     ``required`` (all declared columns when None) raises; another missing
     declared column becomes a NULL of its type and a warning is logged.
-    Casting a column that already has the declared type is free: Catalyst
-    removes the no-op cast.
+    A frame that already has exactly the declared columns and types is
+    returned as it is, and only columns of another type are cast.
     """
+    current = df.schema
+    if [(f.name, f.dataType) for f in current.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     required = schema.fieldNames() if required is None else required
-    lacking, optional = missing_columns(df.columns, schema, required)
+    lacking, optional = missing_columns(current.fieldNames(), schema, required)
     if lacking:
-        raise ValueError(f"columns {lacking} are missing; found {df.columns}")
+        raise ValueError(f"columns {lacking} are missing; found {current.fieldNames()}")
     if optional:
         log.warning("columns %s are absent and load as NULL", optional)
-    present = {c.upper(): c for c in df.columns}
+    present = {f.name.upper(): f for f in current.fields}
     cols = []
     for field in schema.fields:
         source = present.get(field.name.upper())
-        value = F.lit(None) if source is None else F.col(f"`{source}`")
-        cols.append(value.cast(field.dataType).alias(field.name))
+        if source is None:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif source.dataType == field.dataType and source.name == field.name:
+            cols.append(F.col(f"`{source.name}`"))
+        else:
+            cols.append(F.col(f"`{source.name}`").cast(field.dataType).alias(field.name))
     return df.select(*cols)
