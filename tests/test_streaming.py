@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from crashlens.functions.time import utc_day
 from crashlens.operators import latest_versions
@@ -155,7 +154,6 @@ def test_latest_versions_matches_brute_force(spark, all_units):
             best[k] = r
     expected = spark.createDataFrame(list(best.values()), UNITS).collect()
     assert_same_rows(got, expected)
-    assert F is not None
 
 
 @pytest.mark.parametrize("compact_every", [1, 3, 100])
