@@ -10,6 +10,8 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
@@ -269,14 +271,22 @@ def unit_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Write orphaned rows to one quarantine table per source, then count them."""
+    """Write orphaned rows to one quarantine table per source, then count them.
+
+    The five quarantine tables are written by concurrent jobs, and the
+    counts are read from what was written.
+    """
     tables = {name: _t(spark, folder, name) for name in ("units", *Q.UNIT_DETAIL_TABLES, "damages")}
     base = work_path(spark, "orphans")
-    quarantined = {}
-    for name, rows in Q.orphaned_rows(tables).items():
+
+    def quarantine(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, rows = item
         path = f"{base}/{name}"
         write_table(rows, path, "parquet")
-        quarantined[name] = spark.read.parquet(path)
+        return name, spark.read.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        quarantined = dict(pool.map(quarantine, Q.orphaned_rows(tables).items()))
     return Q.orphan_counts(quarantined)
 
 
