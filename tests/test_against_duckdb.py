@@ -119,3 +119,21 @@ def test_report_on_latest_matches_corrected_report_on_deduplicated_tables(spark,
         con.execute(f"CREATE VIEW {t} AS SELECT DISTINCT * FROM raw_{t}")
     expected = con.sql(jobs.CRASH_REPORT_CORRECTED_SQL).fetchall()
     assert_same_rows(jobs.crash_report_on_latest(spark, folder).collect(), expected)
+
+
+def test_orphaned_rows_are_the_unmatched_rows_unchanged(spark, data_root):
+    from crashlens.sources import read_crash_tables
+
+    folder = f"{data_root}/odd" if os.path.isdir(f"{data_root}/odd") else f"{data_root}/sf0.01"
+    orphans = Q.orphaned_rows(read_crash_tables(spark, folder))
+    con = duck(folder)
+    for name in Q.UNIT_DETAIL_TABLES:
+        expected = con.sql(
+            f"SELECT * FROM {name} x WHERE NOT EXISTS (SELECT 1 FROM units u "
+            f"WHERE u.CRASH_ID = x.CRASH_ID AND u.UNIT_NBR = x.UNIT_NBR)"
+        ).fetchall()
+        assert_same_rows(orphans[name].collect(), expected)
+    expected = con.sql(
+        "SELECT * FROM damages x WHERE NOT EXISTS (SELECT 1 FROM units u WHERE u.CRASH_ID = x.CRASH_ID)"
+    ).fetchall()
+    assert_same_rows(orphans["damages"].collect(), expected)
