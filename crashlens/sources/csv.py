@@ -8,8 +8,8 @@ field and an empty string as ``""``.  Spark would read both back as NULL,
 so readers map a quoted empty field to a marker first and turn the marker
 back into an empty string.
 
-No reader infers types: inference is a full extra pass over the input and
-loses leading zeros of digit strings.  Columns are bound by the header's
+No reader infers types unless asked to: inference is a full extra pass
+over the input and loses leading zeros of digit strings.  Columns are bound by the header's
 names and parsed straight into their declared types.
 """
 
@@ -111,15 +111,27 @@ def read_csv_typed(
 
 
 def read_csv_untyped(
-    spark: SparkSession, path: str, header: bool = False, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    header: bool = False,
+    multi_line: bool = False,
+    infer_types: bool = False,
 ) -> DataFrame:
-    """Read CSV with neither header nor type inference: all columns strings.
+    """Read CSV without declared types: by default all columns are strings.
 
     Without a header the columns are named ``_c0``, ``_c1``, ... in file
     order.  NULL (an empty unquoted field) and the empty string (``""``)
-    stay distinct.
+    stay distinct.  ``infer_types`` asks Spark to infer column types
+    instead, at the price of an extra pass over the input and of lossy
+    guesses (an all-digit ZIP column becomes a number); declared types
+    (:func:`read_csv_typed`) avoid both.
     """
-    raw = _reader(spark, multi_line).option("header", str(header).lower()).csv(path)
+    raw = (
+        _reader(spark, multi_line)
+        .option("header", str(header).lower())
+        .option("inferSchema", str(infer_types).lower())
+        .csv(path)
+    )
     return _restore_empty(raw)
 
 

@@ -16,7 +16,8 @@ def ingest_manifest(spark: SparkSession, sources: Mapping[str, object]) -> DataF
     Later analyses and SQL read the tables by name (``spark.table(name)``);
     registering a name again replaces the earlier table.  Tables with a
     declared schema are conformed to it; others keep the columns their
-    header carries.  A path that does not exist fails the job.
+    header carries.  A ready-made DataFrame may be given instead of a path
+    and is registered as it is.  A path that does not exist fails the job.
 
     Returns one row per name: ``table_name``, ``row_count`` (data lines,
     repeats counted) and ``column_count`` (columns the source carries).  The counts
@@ -24,7 +25,10 @@ def ingest_manifest(spark: SparkSession, sources: Mapping[str, object]) -> DataF
     """
     counts: DataFrame | None = None
     for name, spec in sources.items():
-        df, width = load_source_with_width(spark, name, spec)
+        if isinstance(spec, DataFrame):
+            df, width = spec, len(spec.columns)
+        else:
+            df, width = load_source_with_width(spark, name, spec)
         df.createOrReplaceTempView(name)
         one = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"),

@@ -201,3 +201,18 @@ def test_units_schema_round_trips_through_csv(spark, data_root, scratch):
     back = read_written(spark, f"{scratch}/u", "csv", UNITS)
     assert back.schema == UNITS
     assert_same_rows(back.collect(), units.collect())
+
+
+def test_untyped_csv_can_infer_types_when_asked(spark, scratch):
+    df = spark.createDataFrame([(1, "07001"), (2, "75001")], "CRASH_ID long, OWNR_ZIP string")
+    write_table(df, f"{scratch}/i", "csv")
+    inferred = read_csv_untyped(spark, f"{scratch}/i", header=True, infer_types=True)
+    assert dict(inferred.dtypes)["CRASH_ID"] == "int"
+    assert sorted(r.OWNR_ZIP for r in inferred.collect()) == [7001, 75001]
+
+
+def test_manifest_accepts_ready_made_frames(spark):
+    df = spark.createDataFrame([(1, "x")], "CRASH_ID long, CHARGE string")
+    got = ingest_manifest(spark, {"charges_in_memory": df}).collect()
+    assert [(r.table_name, r.row_count, r.column_count) for r in got] == [("charges_in_memory", 1, 2)]
+    assert spark.table("charges_in_memory").count() == 1
