@@ -266,6 +266,12 @@ def make_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
     return C.make_risk_profile(_units(spark, folder), _persons(spark, folder), _charges(spark, folder))
 
 
+def conformed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all conformed tables in one job, computing latest versions once."""
+    tables = {t: _t(spark, folder, t) for t in ("units", "primary_person", "charges", "damages")}
+    return C.build_conformed_tables(spark, tables, work_path(spark, "conformed"))
+
+
 def unit_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return Q.unit_key_conflicts(_units(spark, folder))
 

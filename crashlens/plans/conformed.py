@@ -33,9 +33,13 @@ JOIN (SELECT CRASH_ID, UNIT_NBR, max(EXTRACT_TS) AS m FROM units GROUP BY CRASH_
 """
 
 
-def state_casualty_report(units: DataFrame) -> DataFrame:
-    """Per plate state over current unit versions: crashes, units, injuries, deaths."""
-    latest = units_latest_version(units).select(
+def state_casualty_report(units: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Per plate state over current unit versions: crashes, units, injuries, deaths.
+
+    ``latest`` may hold the current versions already (for instance a
+    written units_latest table); otherwise they are derived from ``units``.
+    """
+    latest = (units_latest_version(units) if latest is None else latest).select(
         "CRASH_ID", "VEH_LIC_STATE_ID", "TOT_INJRY_CNT", "DEATH_CNT"
     )
     per_crash = latest.groupBy("VEH_LIC_STATE_ID", "CRASH_ID").agg(
@@ -87,10 +91,13 @@ def _charges_per_unit(charges: DataFrame) -> DataFrame:
     )
 
 
-def make_risk_profile(units: DataFrame, persons: DataFrame, charges: DataFrame) -> DataFrame:
+def make_risk_profile(
+    units: DataFrame, persons: DataFrame, charges: DataFrame, latest: DataFrame | None = None
+) -> DataFrame:
     """Per make of current unit versions: units, casualties, hit-and-runs,
-    killed drivers and speeding charges."""
-    latest = units_latest_version(units).select(
+    killed drivers and speeding charges (``latest`` as in
+    :func:`state_casualty_report`)."""
+    latest = (units_latest_version(units) if latest is None else latest).select(
         *UNIT_KEY, "VEH_MAKE_ID", "VEH_HNR_FL", "TOT_INJRY_CNT", "DEATH_CNT"
     )
     per_unit = (
@@ -126,11 +133,16 @@ GROUP BY l.VEH_MAKE_ID
 
 
 def unit_summary(
-    units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame
+    units: DataFrame,
+    persons: DataFrame,
+    charges: DataFrame,
+    damages: DataFrame,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """One row per current unit with its labels, persons, killed, charges and
-    whether its crash has a damaged-property record."""
-    latest = units_latest_version(units).select(
+    whether its crash has a damaged-property record (``latest`` as in
+    :func:`state_casualty_report`)."""
+    latest = (units_latest_version(units) if latest is None else latest).select(
         *UNIT_KEY, "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_LIC_STATE_ID"
     )
     people = (
@@ -272,3 +284,51 @@ LEFT JOIN d ON d.CRASH_ID = ids.CRASH_ID
 LEFT JOIN p ON p.CRASH_ID = ids.CRASH_ID
 LEFT JOIN c ON c.CRASH_ID = ids.CRASH_ID
 """
+
+
+def build_conformed_tables(spark, tables, out_dir: str) -> DataFrame:
+    """Write the conformed tables below ``out_dir`` and return their row counts.
+
+    ``units_latest`` is written first, clustered by unit key; the unit
+    summary, the make profile and the state report are then derived from
+    that written table, so the latest versions are computed once, and the
+    crash summary from the raw tables.  The four derived tables are
+    written by concurrent jobs.  Returns ``table_name`` and ``row_count``
+    per table.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from crashlens.sinks import write_table
+
+    u, p, c, d = (tables[t] for t in ("units", "primary_person", "charges", "damages"))
+    root = out_dir.rstrip("/")
+    counts = {"units_latest": write_table(units_latest_version(u).sortWithinPartitions(*UNIT_KEY), f"{root}/units_latest", "parquet")}
+    latest = spark.read.parquet(f"{root}/units_latest")
+    derived = {
+        "unit_summary": (unit_summary(u, p, c, d, latest=latest), UNIT_KEY),
+        "crash_summary": (crash_summary(u, p, c, d), ["CRASH_ID"]),
+        "make_risk_profile": (make_risk_profile(u, p, c, latest=latest), ["VEH_MAKE_ID"]),
+        "state_casualty_report": (state_casualty_report(u, latest=latest), ["VEH_LIC_STATE_ID"]),
+    }
+
+    def write(item):
+        name, (df, key) = item
+        return name, write_table(df.sortWithinPartitions(*key), f"{root}/{name}", "parquet")
+
+    with ThreadPoolExecutor(max_workers=len(derived)) as pool:
+        counts.update(dict(pool.map(write, derived.items())))
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+# Row counts of the tables build_conformed_tables writes.
+CONFORMED_TABLES_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT 'units_latest' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM latest
+UNION ALL SELECT 'unit_summary', CAST(count(*) AS BIGINT) FROM latest
+UNION ALL SELECT 'crash_summary', CAST(count(*) AS BIGINT) FROM (
+  SELECT CRASH_ID FROM units WHERE CRASH_ID IS NOT NULL
+  UNION SELECT CRASH_ID FROM primary_person WHERE CRASH_ID IS NOT NULL
+  UNION SELECT CRASH_ID FROM charges WHERE CRASH_ID IS NOT NULL)
+UNION ALL SELECT 'make_risk_profile', CAST(count(DISTINCT coalesce(VEH_MAKE_ID, '<null>')) AS BIGINT) FROM latest
+UNION ALL SELECT 'state_casualty_report', CAST(count(DISTINCT coalesce(VEH_LIC_STATE_ID, '<null>')) AS BIGINT) FROM latest
+"""

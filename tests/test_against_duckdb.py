@@ -137,3 +137,22 @@ def test_orphaned_rows_are_the_unmatched_rows_unchanged(spark, data_root):
         "SELECT * FROM damages x WHERE NOT EXISTS (SELECT 1 FROM units u WHERE u.CRASH_ID = x.CRASH_ID)"
     ).fetchall()
     assert_same_rows(orphans["damages"].collect(), expected)
+
+
+def test_conformed_tables_written_together_equal_the_single_queries(spark, data_root, tmp_path):
+    from crashlens.sources import read_crash_tables
+
+    folder = f"{data_root}/sf0.01"
+    tables = read_crash_tables(spark, folder, ("units", "primary_person", "charges", "damages"))
+    counts = {r.table_name: r.row_count for r in C.build_conformed_tables(spark, tables, str(tmp_path)).collect()}
+    con = duck(folder)
+    expected_counts = {r[0]: r[1] for r in con.sql(C.CONFORMED_TABLES_SQL).fetchall()}
+    assert counts == expected_counts
+    for name, sql in (
+        ("units_latest", C.UNITS_LATEST_VERSION_SQL),
+        ("unit_summary", C.UNIT_SUMMARY_SQL),
+        ("crash_summary", C.CRASH_SUMMARY_SQL),
+        ("make_risk_profile", C.MAKE_RISK_PROFILE_SQL),
+        ("state_casualty_report", C.STATE_CASUALTY_REPORT_SQL),
+    ):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").collect(), con.sql(sql).fetchall())
