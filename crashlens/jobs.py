@@ -360,6 +360,19 @@ _CORRECTED_SQL = {
 CRASH_REPORT_SQL = _report_counts_sql(_AS_CODED_SQL)
 CRASH_REPORT_CORRECTED_SQL = _report_counts_sql(_CORRECTED_SQL)
 
+# The corrected report's row counts over de-duplicated inputs: the tables'
+# names are bound to their latest versions and distinct rows.
+CRASH_REPORT_ON_LATEST_SQL = f"""
+WITH units AS (
+  SELECT DISTINCT u.* FROM units u
+  JOIN (SELECT CRASH_ID, UNIT_NBR, max(EXTRACT_TS) AS m FROM units GROUP BY CRASH_ID, UNIT_NBR) l
+    ON u.CRASH_ID = l.CRASH_ID AND u.UNIT_NBR = l.UNIT_NBR AND u.EXTRACT_TS = l.m),
+primary_person AS (SELECT DISTINCT * FROM primary_person),
+charges AS (SELECT DISTINCT * FROM charges),
+damages AS (SELECT DISTINCT * FROM damages)
+{CRASH_REPORT_CORRECTED_SQL}
+"""
+
 
 def crash_report(spark: SparkSession, folder: str) -> DataFrame:
     return R.crash_report(spark, default_report_config(folder, work_path(spark, "report")))

@@ -68,6 +68,7 @@ CASES = {
     "reporting_lag_by_state": (jobs.reporting_lag_by_state, P.REPORTING_LAG_BY_STATE_SQL),
     "crash_report": (jobs.crash_report, jobs.CRASH_REPORT_SQL),
     "crash_report_corrected": (jobs.crash_report_corrected, jobs.CRASH_REPORT_CORRECTED_SQL),
+    "crash_report_on_latest": (jobs.crash_report_on_latest, jobs.CRASH_REPORT_ON_LATEST_SQL),
     "csv_sink": (jobs.csv_sink, "SELECT * FROM units"),
     "parquet_sink": (jobs.parquet_sink, "SELECT * FROM units"),
     "orc_sink": (jobs.orc_sink, "SELECT * FROM units"),
@@ -75,7 +76,7 @@ CASES = {
 }
 
 # The report jobs write ten folders each; run them on the smaller folders only.
-HEAVY = {"crash_report", "crash_report_corrected"}
+HEAVY = {"crash_report", "crash_report_corrected", "crash_report_on_latest"}
 
 
 def _folders(root):
