@@ -387,6 +387,15 @@ def crash_report_on_latest(spark: SparkSession, folder: str) -> DataFrame:
     return R.crash_report_on_latest(spark, config, work_path(spark, "deduplicated"))
 
 
+# Rows publish_results writes: each whole table, in the format configured for it.
+PUBLISH_RESULTS_SQL = """
+SELECT 'output_1' AS output_name, 'csv' AS format, CAST(count(*) AS BIGINT) AS row_count FROM units
+UNION ALL SELECT 'output_2', 'parquet', CAST(count(*) AS BIGINT) FROM primary_person
+UNION ALL SELECT 'output_3', 'orc', CAST(count(*) AS BIGINT) FROM charges
+UNION ALL SELECT 'output_4', 'json', CAST(count(*) AS BIGINT) FROM damages
+"""
+
+
 def publish_results(spark: SparkSession, folder: str) -> DataFrame:
     """Publish four whole tables, one per format, plus a target naming no result."""
     from crashlens.sinks import publish

@@ -69,6 +69,7 @@ CASES = {
     "crash_report": (jobs.crash_report, jobs.CRASH_REPORT_SQL),
     "crash_report_corrected": (jobs.crash_report_corrected, jobs.CRASH_REPORT_CORRECTED_SQL),
     "crash_report_on_latest": (jobs.crash_report_on_latest, jobs.CRASH_REPORT_ON_LATEST_SQL),
+    "publish_results": (jobs.publish_results, jobs.PUBLISH_RESULTS_SQL),
     "csv_sink": (jobs.csv_sink, "SELECT * FROM units"),
     "parquet_sink": (jobs.parquet_sink, "SELECT * FROM units"),
     "orc_sink": (jobs.orc_sink, "SELECT * FROM units"),
