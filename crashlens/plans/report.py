@@ -20,7 +20,8 @@ the job, and the command-line entry exits with a non-zero status.
 
 Run it with ``spark-submit --py-files crashlens.zip crashlens/plans/report.py
 config.json`` or ``python -m crashlens.plans.report [--corrected] [--latest
-STAGING] config.json``.
+STAGING] [--explain] config.json``; ``--explain`` prints each output's
+formatted physical plan instead of writing.
 """
 
 from __future__ import annotations
@@ -169,6 +170,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument(
         "--latest", metavar="STAGING", help="de-duplicate inputs into STAGING first (implies --corrected)"
     )
+    parser.add_argument(
+        "--explain", action="store_true", help="print each output's physical plan and write nothing"
+    )
     args = parser.parse_args(argv)
     with open(args.config, encoding="utf-8") as fh:
         config = json.load(fh)
@@ -179,6 +183,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session("crash-report")
     try:
+        if args.explain:
+            targets = config["data_targets"]
+            tables = load_tables(spark, config["data_sources"])
+            names = [t.output_name for t in validate_targets(targets)]
+            analyses = CORRECTED if args.corrected or args.latest else AS_CODED
+            for name, df in build_results(tables, analyses, names).items():
+                print(f"== {name} ==")
+                df.explain("formatted")
+            return 0
         if args.latest:
             summary = crash_report_on_latest(spark, config, args.latest)
         else:

@@ -178,3 +178,19 @@ def test_missing_column_an_analysis_reads_is_rejected(spark, tmp_path):
     write_table(spark.createDataFrame([(1, "SPEEDING")], "CRASH_ID long, CHARGE string"), str(tmp_path / "c"), "csv")
     with pytest.raises(ValueError):
         load_source(spark, "charges", {"path": str(tmp_path / "c"), "format": "csv"})
+
+
+def test_command_line_explains_plans_without_writing(tmp_path, data_root):
+    folder = f"{data_root}/sf0.001"
+    sources = {t: {"path": f"{folder}/{t}.parquet", "format": "parquet"} for t in ("units", "primary_person", "charges", "damages")}
+    targets = {"output_dir": str(tmp_path / "out"), "output_10": {"file_name": "ten"}}
+    path = tmp_path / "config.json"
+    path.write_text(json.dumps({"data_sources": sources, "data_targets": targets}))
+    env = dict(os.environ, PYTHONPATH=ROOT)
+    result = subprocess.run(
+        [sys.executable, "-m", "crashlens.plans.report", "--explain", str(path)],
+        capture_output=True, text=True, env=env, timeout=300,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    assert "== output_10 ==" in result.stdout and "Physical Plan" in result.stdout
+    assert not (tmp_path / "out").exists()
