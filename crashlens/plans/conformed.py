@@ -13,7 +13,9 @@ a crash) is reduced map-side and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import is_female, mentions_speed
@@ -286,7 +288,9 @@ LEFT JOIN c ON c.CRASH_ID = ids.CRASH_ID
 """
 
 
-def build_conformed_tables(spark, tables, out_dir: str) -> DataFrame:
+def build_conformed_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str
+) -> DataFrame:
     """Write the conformed tables below ``out_dir`` and return their row counts.
 
     ``units_latest`` is written first, clustered by unit key; the unit
