@@ -194,3 +194,26 @@ def test_command_line_explains_plans_without_writing(tmp_path, data_root):
     assert result.returncode == 0, result.stderr[-2000:]
     assert "== output_10 ==" in result.stdout and "Physical Plan" in result.stdout
     assert not (tmp_path / "out").exists()
+
+
+def test_duplicated_units_rows_change_only_the_raw_pair_analyses(spark, data_root):
+    from crashlens.sources import read_crash_tables
+
+    t = read_crash_tables(spark, f"{data_root}/sf0.01", ("units", "primary_person", "charges", "damages"))
+    u, p, c, d = t["units"], t["primary_person"], t["charges"], t["damages"]
+    doubled = u.unionByName(u.where("UNIT_NBR = 1"))
+    unchanged = {
+        "male_fatality_crashes": lambda units: A.male_fatality_crashes(p),
+        "charged_motorcycle_unit_numbers": lambda units: A.charged_motorcycle_unit_numbers(units, c),
+        "charged_motorcycles": lambda units: A.charged_motorcycles(units, c),
+        "airbag_fatality_makes": lambda units: A.airbag_fatality_makes(p, units),
+        "licensed_hit_and_run": lambda units: A.licensed_hit_and_run(units, p),
+        "top_state_no_female": lambda units: A.top_state_no_female(units, p),
+        "casualty_makes_3_to_5": lambda units: A.casualty_makes_3_to_5(units),
+        "alcohol_zips_by_person": lambda units: A.alcohol_zips_by_person(p),
+        "insured_high_damage": lambda units: A.insured_high_damage(units, d),
+    }
+    for name, fn in unchanged.items():
+        assert rows_of(fn(u).collect()) == rows_of(fn(doubled).collect()), name
+    pairs = A.pairs_per_style_ethnicity
+    assert rows_of(pairs(u, p).collect()) != rows_of(pairs(doubled, p).collect())
