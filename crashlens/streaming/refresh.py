@@ -6,9 +6,10 @@ file stream.  Every micro-batch is appended to that table's bronze copy
 :mod:`crashlens.streaming.versioned`) and the ten outputs of the corrected
 report are then republished from the bronze tables.  Outputs are written to staging folders and moved into
 place, so readers never see a half-written output; republishing is
-serialised, so concurrent streams never interleave their writes, and a
-batch that a republish started after its append already covers does not
-trigger another one.  Each
+serialised, so concurrent streams never interleave their writes; a batch
+that a republish started after its append already covers does not
+trigger another one, and only outputs whose analysis reads a table that
+changed are published again (all of them on a run's first publish).  Each
 stream keeps its progress in its own checkpoint folder, and a restart
 resumes from there.
 
@@ -43,12 +44,24 @@ def bronze_tables(spark: SparkSession, bronze_dir: str) -> dict[str, DataFrame]:
 
 
 def republish(
-    spark: SparkSession, bronze_dir: str, targets: Mapping[str, object], owned: set[str] | None = None
+    spark: SparkSession,
+    bronze_dir: str,
+    targets: Mapping[str, object],
+    owned: set[str] | None = None,
+    changed: set[str] | None = None,
 ) -> DataFrame:
-    """Publish the corrected report over the bronze tables, atomically per output."""
+    """Publish the corrected report over the bronze tables, atomically per output.
+
+    With ``changed``, only the outputs whose analysis reads one of those
+    tables are published again; the others already hold their answer.
+    """
     plan = validate_targets(targets)
-    results = build_results(bronze_tables(spark, bronze_dir), CORRECTED, [t.output_name for t in plan])
-    return publish(spark, results, targets, atomic=True, owned=owned)
+    names = [t.output_name for t in plan]
+    if changed is not None:
+        names = [n for n in names if n in CORRECTED and changed & set(CORRECTED[n][1])]
+    results = build_results(bronze_tables(spark, bronze_dir), CORRECTED, names)
+    chosen = {k: v for k, v in targets.items() if k == "output_dir" or k in results}
+    return publish(spark, results, chosen, atomic=True, owned=owned)
 
 
 def refresh_report(
@@ -74,24 +87,35 @@ def refresh_report(
     # Batches appended to bronze so far, and how many of them the last
     # published report covers.  A batch whose rows a later-started publish
     # already read need not publish again.
-    progress = {"appended": 0, "published": 0}
+    progress = {"appended": 0, "published": 0, "first": True}
+    # Tables appended to since the last publish began reading bronze.
+    changed: set[str] = set()
     counter = threading.Lock()
     queries = []
     for name in REFRESH_TABLES:
         table_bronze = f"{bronze_dir.rstrip('/')}/{name}"
 
-        def on_batch(batch: DataFrame, batch_id: int, table_bronze: str = table_bronze) -> None:
+        def on_batch(batch: DataFrame, batch_id: int, name: str = name, table_bronze: str = table_bronze) -> None:
             append_to_log(spark, batch, table_bronze, batch_id)
             with counter:
                 progress["appended"] += 1
+                changed.add(name)
                 mine = progress["appended"]
             with lock:
                 if progress["published"] >= mine:
                     return
                 with counter:
                     covered = progress["appended"]
-                republish(spark, bronze_dir, targets, owned)
+                    tables = None if progress["first"] else set(changed)
+                    changed.clear()
+                try:
+                    republish(spark, bronze_dir, targets, owned, tables)
+                except BaseException:
+                    with counter:
+                        changed.update(REFRESH_TABLES if tables is None else tables)
+                    raise
                 progress["published"] = covered
+                progress["first"] = False
 
         stream = read_arrivals(spark, source_dirs[name], TABLES[name], max_files_per_trigger)
         writer = stream.writeStream.foreachBatch(on_batch).option(

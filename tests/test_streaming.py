@@ -166,3 +166,25 @@ def test_append_log_keeps_every_row_across_compactions_and_replays(spark, scratc
         append_to_log(spark, batch, log, batch_id, compact_every)
         append_to_log(spark, batch, log, batch_id, compact_every)
     assert_same_rows(read_log(spark, log, UNITS).collect(), all_units.collect())
+
+
+def test_republish_rewrites_only_outputs_that_read_changed_tables(spark, scratch, data_root):
+    from crashlens.sources import read_crash_tables
+    from crashlens.streaming.refresh import REFRESH_TABLES, republish
+    from crashlens.streaming.versioned import append_to_log
+
+    tables = read_crash_tables(spark, f"{data_root}/sf0.001", REFRESH_TABLES)
+    for name, df in tables.items():
+        append_to_log(spark, df, f"{scratch}/bronze/{name}", 0)
+    targets = {"output_dir": f"{scratch}/out"}
+    for n in range(1, 11):
+        targets[f"output_{n}"] = {"format": "csv", "file_name": f"output_{n}"}
+    owned: set = set()
+    first = republish(spark, f"{scratch}/bronze", targets, owned)
+    assert first.count() == 10
+    again = republish(spark, f"{scratch}/bronze", targets, owned, {"damages"})
+    assert [r.output_name for r in again.collect()] == ["output_9"]
+    persons = republish(spark, f"{scratch}/bronze", targets, owned, {"primary_person"})
+    assert sorted(r.output_name for r in persons.collect()) == sorted(
+        ["output_1", "output_3", "output_4", "output_5", "output_7", "output_8", "output_10"]
+    )
