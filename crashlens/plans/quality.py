@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators import salted_key_join
 from crashlens.schemas import UNIT_KEY
 
 
@@ -22,15 +23,14 @@ def orphaned_rows(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     never matches, so it is orphaned too.  A damages row is orphaned when
     no units row has its crash id.  Rows are returned unchanged.  The
     units side of each anti join is the distinct key set, so a key that
-    repeats in units enters the join once.
+    repeats in units enters the join once, and hot keys of the detail
+    table are salted across tasks.
     """
     units = tables["units"]
-    unit_keys = units.select(*UNIT_KEY).distinct()
-    unit_crashes = units.select("CRASH_ID").distinct()
     out = {}
     for name in UNIT_DETAIL_TABLES:
-        out[name] = tables[name].join(unit_keys, UNIT_KEY, "left_anti")
-    out["damages"] = tables["damages"].join(unit_crashes, "CRASH_ID", "left_anti")
+        out[name] = salted_key_join(tables[name], units, UNIT_KEY, "left_anti")
+    out["damages"] = salted_key_join(tables["damages"], units, ["CRASH_ID"], "left_anti")
     return out
 
 

@@ -21,7 +21,7 @@ from crashlens.functions import (
     is_killed_male,
     mentions_speed,
 )
-from crashlens.operators import rank_top_per_group
+from crashlens.operators import rank_top_per_group, salted_key_join
 from crashlens.plans.analyses import top_charge_states
 from crashlens.schemas import UNIT_KEY
 
@@ -293,14 +293,13 @@ def crash_units_left(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Crashes known from person rows, each with its units' plate states.
 
     Written as the left outer join's two halves: units rows of those
-    crashes (a semi join, with units as the streamed side so that adaptive
-    execution can split a crash id holding many rows), plus one NULL row
-    for each crash without units (an anti join against the distinct crash
-    ids of units).
+    crashes (a semi join whose hot crash ids, such as the catch-all id, are
+    salted across tasks), plus one NULL row for each crash without units
+    (an anti join against the distinct crash ids of units).
     """
     crashes = persons.where(F.col("CRASH_ID").isNotNull()).select("CRASH_ID").distinct()
-    with_units = units.select("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID").join(
-        crashes, "CRASH_ID", "left_semi"
+    with_units = salted_key_join(
+        units.select("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID"), crashes, ["CRASH_ID"], "left_semi"
     )
     unit_crashes = units.select("CRASH_ID").distinct()
     without_units = crashes.join(unit_crashes, "CRASH_ID", "left_anti").select(
@@ -319,10 +318,13 @@ LEFT JOIN units u ON c.CRASH_ID = u.CRASH_ID
 
 
 def units_without_damage_record(units: DataFrame, damages: DataFrame) -> DataFrame:
-    """Units rows of crashes that have no damaged-property record."""
-    return units.join(damages.select("CRASH_ID").distinct(), "CRASH_ID", "left_anti").select(
-        "CRASH_ID", "UNIT_NBR", "FIN_RESP_TYPE_ID"
-    )
+    """Units rows of crashes that have no damaged-property record.
+
+    Hot crash ids of units are salted across tasks (see
+    :func:`crashlens.operators.salted_key_join`).
+    """
+    rows = units.select("CRASH_ID", "UNIT_NBR", "FIN_RESP_TYPE_ID")
+    return salted_key_join(rows, damages, ["CRASH_ID"], "left_anti")
 
 
 UNITS_WITHOUT_DAMAGE_RECORD_SQL = """

@@ -217,3 +217,19 @@ def test_duplicated_units_rows_change_only_the_raw_pair_analyses(spark, data_roo
         assert rows_of(fn(u).collect()) == rows_of(fn(doubled).collect()), name
     pairs = A.pairs_per_style_ethnicity
     assert rows_of(pairs(u, p).collect()) != rows_of(pairs(doubled, p).collect())
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_salted_join_equals_the_plain_join_when_every_key_is_hot(spark, how):
+    from crashlens.operators import salted_key_join
+
+    # Made-up rows: one key with many rows, repeated rows and a NULL key.
+    left = spark.createDataFrame(
+        [(1, "a")] * 50 + [(1, "b"), (2, "c"), (3, "d"), (None, "e"), (None, "e")], "k long, v string"
+    )
+    right = spark.createDataFrame([(1,), (1,), (3,), (None,)], "k long")
+    plain = left.join(right.distinct(), "k", how)
+    for hot_rows in (0, 1, 10**9):
+        got = salted_key_join(left, right, ["k"], how, hot_rows=hot_rows, salts=7)
+        assert got.columns == left.columns
+        assert rows_of(got.collect()) == rows_of(plain.collect())
