@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.decontaminate import find_benchmark_passages
 from crashlens.llm.line_dedup import remove_repeated_passages
-from crashlens.llm.pieces import decode_texts, encode_texts
+from crashlens.llm.pieces import encode_texts
 from crashlens.llm.pseudonyms import with_pseudonyms
 from crashlens.llm.quality import quality_verdicts
 from crashlens.llm.credentials import KINDS, find_secrets
@@ -101,11 +101,9 @@ def default_model() -> str:
 
 def piece_encoding(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
-    model_file = model_file or default_model()
-    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model_file)
-    decoded = decode_texts(encoded, model_file)
-    same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), "\u2581", " ")
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", same.alias("round_trip"))
+    docs = _table(spark, folder, "documents")
+    encoded = encode_texts(docs, model_file or default_model(), keep=["doc_id"], check_col="round_trip")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:

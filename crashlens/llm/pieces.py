@@ -29,7 +29,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from crashlens.llm.words import with_text_column
 
 #: Distinct words whose ids a task remembers, at most.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 _MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _MARKED_WORD = re.compile(r" *[^ ]+| +")
@@ -140,9 +140,14 @@ def _encoder(model: bytes) -> Encoder:
     return _encoders[hash(model)]
 
 
-def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", out_col: str = "token_ids", keep: list[str] | None = None) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model_file: str, text_col: str = "text", out_col: str = "token_ids", keep: list[str] | None = None, check_col: str | None = None
+) -> DataFrame:
     """Add the ids of each whole text as an array of integers.
 
+    With ``check_col``, each text's ids are decoded again at once, and that
+    column tells whether they give the text back.
+
     They equal those of SentencePiece's own encoder, without marks for the
     start or end of a text.  Null and empty texts have an empty array.
     Repeated rows are encoded alike.  The Spark driver reads ``model_file``
@@ -156,14 +161,17 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", out_c
         encoder = _encoder(model.value)
 
         def encode(texts: pa.Array, _: pa.RecordBatch) -> dict:
-            ids = encoder.encode(texts.to_pylist())
+            given = [t or "" for t in texts.to_pylist()]
+            ids = encoder.encode(given)
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return {"ids": pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)]))}
+            same = [encoder.texts.decode(x.tolist()) == t.replace(_MARK, " ") for x, t in zip(ids, given)] if check_col else [None] * len(ids)
+            return {"ids": pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, np.int32)])), "same": same}
 
         return encode
 
-    encoded = with_text_column(docs, text_col, out_col, "ids array<int>", start, keep)
-    return encoded.withColumn(out_col, F.col(f"`{out_col}`.ids"))
+    encoded = with_text_column(docs, text_col, out_col, "ids array<int>, same boolean", start, keep)
+    found = F.col(f"`{out_col}`")
+    return encoded.withColumns({**({check_col: found.same} if check_col else {}), out_col: found.ids})
 
 
 def decode_texts(docs: DataFrame, model_file: str, ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
