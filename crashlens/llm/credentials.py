@@ -32,6 +32,8 @@ SAMPLE_DOCS = 2_000
 #: Least log-likelihood ratio of a string that is reported.
 LEAST_RATIO = 10.0
 _ALPHABET = 69
+#: Weight of a character's overall share in its share after another one.
+_PRIOR = 10
 
 
 def _matches(text: Column, pattern: str, kind: str, least: int, group: int = 0) -> Column:
@@ -56,11 +58,12 @@ def _matches(text: Column, pattern: str, kind: str, least: int, group: int = 0)
     return F.when(F.coalesce(text.rlike(pattern), F.lit(False)), F.aggregate(parts, state, step, lambda done: done["found"])).otherwise(none)
 
 
-def _pairs(strings: DataFrame) -> DataFrame:
-    """A row (a, b) for every two neighbouring characters of ``value``."""
-    at = F.explode(F.sequence(F.lit(1), F.length("value") - 1))
-    others = [c for c in strings.columns if c != "value"]
-    return strings.select(*others, "value", at.alias("at")).select(*others, F.expr("substr(value, at, 1)").alias("a"), F.expr("substr(value, at + 1, 1)").alias("b"))
+def _pairs(strings: DataFrame, label: Column) -> DataFrame:
+    """A row (label, a, b) for every two neighbouring characters of ``value``."""
+    split = strings.select(label.alias("label"), F.regexp_extract_all("value", F.lit("(?s)."), F.lit(0)).alias("chars")).where(F.size("chars") > 1)
+    rest = F.size("chars") - 1
+    both = F.arrays_zip(F.slice("chars", F.lit(1), rest).alias("a"), F.slice("chars", F.lit(2), rest).alias("b"))
+    return split.select("label", F.explode(both).alias("x")).select("label", "x.a", "x.b")
 
 
 def markov_counts(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,21 +71,24 @@ def markov_counts(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Both results have a row for each pair or character at most.
     """
-    pairs = _pairs(samples.select("value", "random").where(F.length("value") > 1))
-    n = [F.count_if("random").alias("random"), F.count_if(~F.col("random")).alias("ordinary")]
+    pairs = _pairs(samples, F.col("random"))
+    n = [F.count_if("label").alias("random"), F.count_if(~F.col("label")).alias("ordinary")]
     return pairs.groupBy("a", "b").agg(*n), pairs.groupBy("a").agg(*n)
 
 
 def log_ratios(strings: DataFrame, counts: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Add ``ratio``, the log-likelihood ratio of random to ordinary, to distinct rows with a ``value``."""
+    """Rows (hash, ratio): the log-likelihood ratio of random to ordinary for distinct rows with a ``value``, by its ``xxhash64``."""
     by_pair, by_first = counts
-    keys = [c for c in strings.columns]
-    numbered = strings.where(F.length("value") > 1).withColumn("own", F.struct(*keys))
-    pairs = _pairs(numbered.select("own", "value"))
-    names = ["pair_random", "pair_ordinary", "first_random", "first_ordinary"]
-    pairs = pairs.join(F.broadcast(by_pair.toDF("a", "b", *names[:2])), ["a", "b"], "left").join(F.broadcast(by_first.toDF("a", *names[2:])), "a", "left").fillna(0, names)
-    chance = [(F.col(f"pair_{x}") + 1) / (F.col(f"first_{x}") + _ALPHABET) for x in ("random", "ordinary")]
-    return pairs.groupBy("own").agg(F.sum(F.log(chance[0]) - F.log(chance[1])).alias("ratio")).select("own.*", "ratio")
+    kinds = ("random", "ordinary")
+    total = by_first.agg(*(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in kinds)).first()
+    pairs = _pairs(strings, F.xxhash64("value")).groupBy("label", "a", "b").agg(F.count("*").alias("n"))
+    for key, table in ((["a", "b"], by_pair), (["a"], by_first), (["b"], by_first.withColumnRenamed("a", "b"))):
+        named = table.select(*key, *(F.col(x).alias(f"{x}_{''.join(key)}") for x in kinds))
+        pairs = pairs.join(F.broadcast(named), key, "left")  # a row for each pair or character of the alphabet
+    pairs = pairs.fillna(0, [f"{x}_{k}" for x in kinds for k in ("ab", "a", "b")])
+    alone = {x: (F.col(f"{x}_b") + 1) / (total[x] + _ALPHABET) for x in kinds}
+    chance = [(F.col(f"{x}_ab") + _PRIOR * alone[x]) / (F.col(f"{x}_a") + _PRIOR) for x in kinds]
+    return pairs.groupBy(F.col("label").alias("hash")).agg(F.sum(F.col("n") * (F.log(chance[0]) - F.log(chance[1]))).alias("ratio"))
 
 
 def find_secrets(
@@ -110,13 +116,16 @@ def find_secrets(
         by_hash = F.xxhash64("value")
         secret = found.select(F.explode("base").alias("x")).select("x.value").distinct().orderBy(by_hash).limit(sample_strings)
         words = F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_]{4,}"), F.lit(0)))
-        some = texts.select("text").orderBy(F.xxhash64("id")).limit(sample_docs)
+        chosen = texts.select(F.xxhash64("id").alias("chosen")).distinct().orderBy("chosen").limit(sample_docs)
+        some = texts.join(F.broadcast(chosen), F.xxhash64("id") == F.col("chosen"), "left_semi")  # at most ``sample_docs`` hashes
         usual = some.select(words.alias("value")).distinct().join(secret, "value", "left_anti").orderBy(by_hash).limit(sample_strings)
-        samples = secret.withColumn("random", F.lit(True)).unionByName(usual.withColumn("random", F.lit(False)))
+        path = work_path(spark, "samples")
+        secret.withColumn("random", F.lit(True)).unionByName(usual.withColumn("random", F.lit(False))).write.parquet(path)
+        samples = spark.read.parquet(path)
     strings = found.select(F.explode("free.value").alias("value")).distinct()
     random = log_ratios(strings, markov_counts(samples)).where(F.col("ratio") > least_ratio)
     spans = lambda xs: F.transform(xs, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))
-    more = found.select(F.col("id").alias("of"), F.explode("free").alias("x")).join(random, F.col("x.value") == F.col("value"), "left_semi")
+    more = found.select(F.col("id").alias("of"), F.explode("free").alias("x")).join(random, F.xxhash64("x.value") == F.col("hash"), "left_semi")
     more = more.groupBy("of").agg(F.collect_set("x").alias("more"))
     joined = found.join(more, F.col("id").eqNullSafe(F.col("of")), "left").withColumn("more", F.coalesce("more", F.array().cast(found.schema["free"].dataType)))
     own = F.filter("free", lambda x: F.array_contains("more", x))

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import work_path
+
 LEAST_WORDS = 50
 
 #: Between a line and the next one with a word in it: blank lines belong to the line before.
@@ -44,6 +46,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     hashed = texts.select("id", F.xxhash64("id", "text").alias("key"), lines.alias("lines")).dropDuplicates(["key"])
+    path = work_path(docs.sparkSession, "lines")
+    hashed.write.parquet(path)  # read twice below: a few numbers for each line instead of the texts
+    hashed = docs.sparkSession.read.parquet(path)
     by_doc = Window.partitionBy("key").orderBy("line")
     rows = (
         hashed.select("key", "id", F.posexplode("lines").alias("line", "x"))

@@ -72,8 +72,8 @@ class Encoder:
     def _learn(self, words: Iterable[str]) -> None:
         """Encode distinct words in sorted order, reusing the forward table over shared prefixes.
 
-        The table holds, for each length of the prefix, its last piece, its
-        total score and its ids.
+        The table holds, for each length of the prefix, its last piece, that
+        piece's ids and the total score.
         """
         pieces, totals, coded, last = [""], [0.0], [b""], ""
         step = self._merge_step if self.merges else self._score_step
@@ -83,7 +83,11 @@ class Encoder:
                 shared += 1
             del pieces[shared + 1 :], totals[shared + 1 :], coded[shared + 1 :]
             step(word, shared + 1, pieces, totals, coded)
-            self.remembered[word], last = coded[-1], word
+            parts, end, last = [], len(word), word
+            while end:
+                parts.append(coded[end])
+                end -= len(pieces[end])
+            self.remembered[word] = b"".join(reversed(parts))
 
     def _merge_step(self, word: str, first: int, pieces: list[str], totals: list[float], coded: list[bytes]) -> None:
         """Extend the table by the one piece that merging leaves last."""
@@ -107,7 +111,7 @@ class Encoder:
                     break
             pieces.append(piece)
             totals.append(0.0)
-            coded.append(coded[start] + code)
+            coded.append(code)
 
     def _score_step(self, word: str, first: int, pieces: list[str], totals: list[float], coded: list[bytes]) -> None:
         """Extend the table by the last piece of the best total score."""
@@ -118,7 +122,7 @@ class Encoder:
             total, start = max(options)
             pieces.append(word[-start:end])
             totals.append(total)
-            coded.append(coded[-start] + self._code(pieces[-1]))
+            coded.append(self._code(pieces[-1]))
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text; null and empty texts have none."""

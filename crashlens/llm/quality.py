@@ -200,7 +200,7 @@ def quality_verdicts(
     path = work_path(spark, "quality")
     stats.select(F.col(id_col).alias("id"), F.coalesce(F.col(group_col).cast("string"), F.lit("")).alias("grp"), "stats.*").write.parquet(path)
     scored = spark.read.parquet(path).withColumn("base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")))
-    sound, root = scored.where(~F.col("base_failed")), F.sqrt("n_words")
+    sound, root = scored.where(~F.col("base_failed")), F.sqrt(F.greatest("n_words", F.lit(1)))
     middle = sound.groupBy("grp").agg(F.percentile_approx("log_perplexity", 0.5, 1000).alias("middle"))
     away = F.abs(F.col("log_perplexity") - F.col("middle")) * root
     spread = sound.join(middle, "grp").groupBy("grp", "middle").agg((1.4826 * F.percentile_approx(away, 0.5, 1000)).alias("spread"))
