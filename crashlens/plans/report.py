@@ -102,8 +102,8 @@ def run_report(
     Returns one row per written output: ``output_name``, ``format`` and
     ``row_count`` (rows written).
     """
-    plan = validate_targets(targets)
     analyses = CORRECTED if corrected else AS_CODED
+    plan = validate_targets(targets, analyses)
     results = build_results(tables, analyses, [t.output_name for t in plan])
     return publish(spark, results, targets)
 
@@ -122,7 +122,7 @@ def load_tables(spark: SparkSession, sources: Mapping[str, object]) -> dict[str,
 def crash_report(spark: SparkSession, config: Mapping[str, object], corrected: bool = False) -> DataFrame:
     """The whole report job for a parsed configuration."""
     targets = config.get("data_targets") or {}
-    validate_targets(targets)
+    validate_targets(targets, AS_CODED)
     tables = load_tables(spark, config.get("data_sources") or {})
     return run_report(spark, tables, targets, corrected=corrected)
 
@@ -149,7 +149,7 @@ def crash_report_on_latest(
     tables are written by concurrent jobs.
     """
     targets = config.get("data_targets") or {}
-    validate_targets(targets)
+    validate_targets(targets, AS_CODED)
     tables = load_tables(spark, config.get("data_sources") or {})
 
     def stage(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
@@ -176,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     with open(args.config, encoding="utf-8") as fh:
         config = json.load(fh)
-    validate_targets(config.get("data_targets") or {})
+    validate_targets(config.get("data_targets") or {}, AS_CODED)
     if not config.get("data_sources"):
         raise KeyError("data_sources is not configured")
     from crashlens.session import build_session
@@ -186,7 +186,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.explain:
             targets = config["data_targets"]
             tables = load_tables(spark, config["data_sources"])
-            names = [t.output_name for t in validate_targets(targets)]
+            names = [t.output_name for t in validate_targets(targets, AS_CODED)]
             analyses = CORRECTED if args.corrected or args.latest else AS_CODED
             for name, df in build_results(tables, analyses, names).items():
                 print(f"== {name} ==")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -23,6 +23,9 @@ from crashlens.sources.csv import CSV_DIALECT, read_csv_typed
 
 FORMATS = ("csv", "parquet", "orc", "json")
 
+#: NULL in a CSV file of one column.
+LONE_NULL = "\\N"
+
 log = logging.getLogger(__name__)
 
 
@@ -30,6 +33,8 @@ def _writer(df: DataFrame, fmt: str):
     w = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         w = w.options(**CSV_DIALECT).option("header", "true")
+        if len(df.columns) == 1:  # a line with nothing on it would not be read back
+            w = w.option("nullValue", LONE_NULL)
     elif fmt == "json":
         w = w.option("timestampFormat", CSV_DIALECT["timestampFormat"]).option("ignoreNullFields", "true")
     return w
@@ -58,6 +63,10 @@ def write_table(df: DataFrame, path: str, fmt: str, single_file: bool = False) -
 
 def read_written(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_table` back with declared types."""
+    if fmt == "csv" and len(schema) == 1:
+        field = schema.fields[0]
+        text = read_csv_typed(spark, path, T.StructType([T.StructField(field.name, T.StringType())]))
+        return text.select(F.nullif(F.col(f"`{field.name}`"), F.lit(LONE_NULL)).cast(field.dataType).alias(field.name))
     if fmt == "csv":
         return read_csv_typed(spark, path, schema)
     if fmt == "json":
@@ -78,7 +87,7 @@ class PublishTarget:
     single_file: bool = True
 
 
-def validate_targets(targets: Mapping[str, object]) -> list[PublishTarget]:
+def validate_targets(targets: Mapping[str, object], results: Collection[str] | None = None) -> list[PublishTarget]:
     """Check a whole target configuration before anything is written.
 
     ``targets`` holds ``output_dir`` and, per output name, a mapping with
@@ -89,6 +98,10 @@ def validate_targets(targets: Mapping[str, object]) -> list[PublishTarget]:
     their partitions in parallel.  Raises ``KeyError`` for a missing output
     folder or folder name and ``ValueError`` for an unknown format or a
     non-boolean ``single_file``.
+
+    With ``results``, entries that name none of them are skipped with a
+    warning, whatever they hold.  Of entries that share a folder, the last
+    one remains.
     """
     output_dir = targets.get("output_dir")
     if not output_dir:
@@ -97,6 +110,9 @@ def validate_targets(targets: Mapping[str, object]) -> list[PublishTarget]:
     for name, spec in targets.items():
         if name == "output_dir":
             continue
+        if results is not None and name not in results:
+            log.warning("target %r names no result and is skipped", name)
+            continue
         if not isinstance(spec, Mapping):
             raise ValueError(f"target {name!r} must be a mapping, got {spec!r}")
         fmt = spec.get("format", "csv")
@@ -109,14 +125,15 @@ def validate_targets(targets: Mapping[str, object]) -> list[PublishTarget]:
         if not isinstance(single, bool):
             raise ValueError(f"single_file of {name!r} must be true or false, got {single!r}")
         plan.append(PublishTarget(name, f"{str(output_dir).rstrip('/')}/{file_name}", fmt, single))
-    return plan
+    last = {target.path: target for target in plan}
+    return [target for target in plan if last[target.path] is target]
 
 
 def _replace_folder(spark: SparkSession, staged: str, target: str, owned: set[str]) -> None:
     """Put the completely written folder ``staged`` in the place of ``target``.
 
     If ``target`` holds a folder this process published earlier in the
-    same run (it is in ``owned``), that folder is removed; any other
+    same run (it is in ``owned``), that folder is removed once the new one is in place; any other
     existing folder is moved aside to ``<target>.replaced-<token>`` and
     kept.  The staged folder is then renamed into place: on HDFS-like file
     systems a rename is one metadata operation, so readers see the old
@@ -127,18 +144,16 @@ def _replace_folder(spark: SparkSession, staged: str, target: str, owned: set[st
     src = jvm.org.apache.hadoop.fs.Path(staged)
     dst = jvm.org.apache.hadoop.fs.Path(target)
     fs = dst.getFileSystem(conf)
-    if fs.exists(dst):
-        if target in owned:
-            fs.delete(dst, True)
-        else:
-            aside = jvm.org.apache.hadoop.fs.Path(f"{target}.replaced-{uuid.uuid4().hex[:12]}")
-            if not fs.rename(dst, aside):
-                raise OSError(f"could not move {target} aside")
+    aside = jvm.org.apache.hadoop.fs.Path(f"{target}.replaced-{uuid.uuid4().hex[:12]}") if fs.exists(dst) else None
+    if aside is not None and not fs.rename(dst, aside):
+        raise OSError(f"could not move {target} aside")
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     if not fs.rename(src, dst):
         raise OSError(f"could not move {staged} to {target}")
+    if aside is not None and target in owned:
+        fs.delete(aside, True)
     owned.add(target)
 
 
@@ -171,7 +186,7 @@ def publish(
     single-partition write.
     """
     owned = set() if owned is None else owned
-    plan = validate_targets(targets)
+    plan = validate_targets(targets, results)
     todo = []
     for target in plan:
         df = results.get(target.output_name)

@@ -51,7 +51,6 @@ def daily_casualties_by_state(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    late_delay: str = "1 day",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -65,8 +64,7 @@ def daily_casualties_by_state(
     """
     arrivals = read_arrivals(spark, source_dir, UNITS, max_files_per_trigger)
     rows = (
-        arrivals.withWatermark("EXTRACT_TS", late_delay)
-        .dropDuplicates(UNITS.fieldNames())
+        arrivals.dropDuplicates(UNITS.fieldNames())
         .where(F.col("CRASH_TS").isNotNull())
     )
     daily = rows.groupBy(utc_day("CRASH_TS").alias("CRASH_DAY"), "VEH_LIC_STATE_ID").agg(
@@ -95,7 +93,6 @@ def speeding_charges_by_make(
     unit_makes: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    late_delay: str = "1 day",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -110,8 +107,7 @@ def speeding_charges_by_make(
     """
     arrivals = read_arrivals(spark, charges_dir, CHARGES, max_files_per_trigger)
     speeding = (
-        arrivals.withWatermark("EXTRACT_TS", late_delay)
-        .dropDuplicates(CHARGES.fieldNames())
+        arrivals.dropDuplicates(CHARGES.fieldNames())
         .where(mentions_speed())
         .select(*UNIT_KEY)
     )

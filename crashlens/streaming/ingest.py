@@ -6,10 +6,10 @@ in a checkpoint folder, and can be stopped and restarted at any point:
 Spark replays an unfinished micro-batch, and both sinks make a replay
 harmless.
 
-Re-delivered rows are exact copies, ``EXTRACT_TS`` included, and arrive
-in order, so a copy comes in within ``late_delay`` of its original.  The
-de-duplication state is therefore bounded by an event-time watermark on
-``EXTRACT_TS`` instead of growing with the whole history.
+Re-delivered rows are exact copies, ``EXTRACT_TS`` included.  An extract may
+arrive at any time after newer ones, so nothing is dropped for being late:
+the de-duplication state keeps every row seen, on disk with the RocksDB
+state store.
 """
 
 from __future__ import annotations
@@ -45,7 +45,6 @@ def ingest_units(
     source_dir: str,
     target_dir: str,
     checkpoint_dir: str,
-    late_delay: str = "1 day",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -59,7 +58,7 @@ def ingest_units(
     stops; otherwise it keeps running on ``processing_time``.
     """
     arrivals = read_arrivals(spark, source_dir, UNITS, max_files_per_trigger)
-    fresh = arrivals.withWatermark("EXTRACT_TS", late_delay).dropDuplicates(UNITS.fieldNames())
+    fresh = arrivals.dropDuplicates(UNITS.fieldNames())
     writer = (
         fresh.writeStream.format("parquet")
         .outputMode("append")

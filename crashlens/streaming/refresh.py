@@ -55,7 +55,7 @@ def republish(
     With ``changed``, only the outputs whose analysis reads one of those
     tables are published again; the others already hold their answer.
     """
-    plan = validate_targets(targets)
+    plan = validate_targets(targets, CORRECTED)
     names = [t.output_name for t in plan]
     if changed is not None:
         names = [n for n in names if n in CORRECTED and changed & set(CORRECTED[n][1])]
@@ -81,7 +81,7 @@ def refresh_report(
     validated before any stream starts.  Returns the started queries; with
     ``available_now`` each stops once it has processed what has arrived.
     """
-    validate_targets(targets)
+    validate_targets(targets, CORRECTED)
     lock = threading.Lock()
     owned: set[str] = set()
     # Batches appended to bronze so far, and how many of them the last

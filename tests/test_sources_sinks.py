@@ -216,3 +216,17 @@ def test_manifest_accepts_ready_made_frames(spark):
     got = ingest_manifest(spark, {"charges_in_memory": df}).collect()
     assert [(r.table_name, r.row_count, r.column_count) for r in got] == [("charges_in_memory", 1, 2)]
     assert spark.table("charges_in_memory").count() == 1
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet", "orc", "json"])
+def test_a_lone_null_row_survives(spark, scratch, fmt):
+    df = spark.createDataFrame([(None,), ("",), ("TX",)], "VEH_LIC_STATE_ID string")
+    assert write_table(df, f"{scratch}/{fmt}", fmt, single_file=True) == 3
+    assert sorted(map(str, read_written(spark, f"{scratch}/{fmt}", fmt, df.schema).collect())) == sorted(map(str, df.collect()))
+
+
+def test_shared_folders_and_entries_without_a_result(spark, scratch):
+    one, two = spark.range(1).toDF("n"), spark.range(2).toDF("n")
+    targets = _targets(scratch, note="monthly", output_1={"file_name": "x"}, output_2={"file_name": "x"}, output_11={"format": "avro"})
+    rows = publish(spark, {"output_1": one, "output_2": two}, targets).collect()
+    assert [(r.output_name, r.row_count) for r in rows] == [("output_2", 2)]
