@@ -188,3 +188,15 @@ def test_republish_rewrites_only_outputs_that_read_changed_tables(spark, scratch
     assert sorted(r.output_name for r in persons.collect()) == sorted(
         ["output_1", "output_3", "output_4", "output_5", "output_7", "output_8", "output_10"]
     )
+
+
+def test_a_much_delayed_extract_is_kept(spark, scratch):
+    """Made-up extracts of days 1, 20 and 5, landed and processed in that order, one of them twice."""
+    rows = [_unit(k, 1, "KIA", "TX", 1, 0, d(1), d(day)) for k, day in enumerate((1, 20, 5))]
+    landing = f"{scratch}/in"
+    for row in [*rows, rows[2]]:
+        _land(spark, [[row]], landing, UNITS)
+        _run(I.ingest_units(spark, landing, f"{scratch}/out", f"{scratch}/cp1"))
+        _run(G.daily_casualties_by_state(spark, landing, f"{scratch}/daily", f"{scratch}/cp2"))
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
+    assert [r.UNIT_ROWS for r in G.current_result(spark, f"{scratch}/daily", G.DAILY_CASUALTIES).collect()] == [3]
