@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
 from crashlens.plans import conformed as C
+from crashlens.plans import outcomes as O
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import report as R
@@ -231,6 +232,28 @@ def reporting_lag_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return P.reporting_lag_by_state(_units(spark, folder))
 
 
+# -- casualty outcomes ---------------------------------------------------------
+
+def bac_over_limit_by_licence_state(spark: SparkSession, folder: str) -> DataFrame:
+    return O.bac_over_limit_by_licence_state(_persons(spark, folder))
+
+
+def contributing_factor_casualties(spark: SparkSession, folder: str) -> DataFrame:
+    return O.contributing_factor_casualties(_units(spark, folder))
+
+
+def monthly_casualty_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return O.monthly_casualty_trend(_units(spark, folder))
+
+
+def death_count_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return O.death_count_mismatches(_units(spark, folder), _persons(spark, folder))
+
+
+def collision_partner_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return O.collision_partner_outcomes(_units(spark, folder))
+
+
 # -- conformed tables and quality checks ------------------------------------
 
 def _write_keyed(spark: SparkSession, df: DataFrame, name: str, key: list[str]) -> DataFrame:
@@ -415,3 +438,34 @@ def publish_results(spark: SparkSession, folder: str) -> DataFrame:
         "output_9": {"format": "csv", "file_name": "unused"},
     }
     return publish(spark, results, targets)
+
+
+# What is left in each folder of publish_shared_folders.
+PUBLISH_SHARED_FOLDERS_SQL = """
+SELECT 'vehicles' AS folder_name, 'output_1' AS output_name, 'parquet' AS format, CAST(count(*) AS BIGINT) AS row_count FROM units
+UNION ALL SELECT 'details', 'output_3', 'csv', CAST(count(*) AS BIGINT) FROM charges
+"""
+
+
+def publish_shared_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish three tables, two of them to one folder, and count what each folder holds.
+
+    The later of two results that share a folder remains.  Entries that name
+    no result are skipped with a warning.
+    """
+    from crashlens.sinks import publish, validate_targets
+    from crashlens.sinks.writers import published_counts
+
+    results = {"output_1": _units(spark, folder), "output_2": _persons(spark, folder), "output_3": _charges(spark, folder)}
+    targets = {
+        "output_dir": work_path(spark, "published"),
+        "note": "monthly",
+        "output_1": {"format": "parquet", "file_name": "vehicles"},
+        "output_2": {"format": "json", "file_name": "details"},
+        "output_3": {"format": "csv", "file_name": "details"},
+        "output_11": {"format": "avro"},
+    }
+    publish(spark, results, targets)
+    folders = [(t.path.rsplit("/", 1)[1], t.output_name) for t in validate_targets(targets, results)]
+    names = spark.createDataFrame(folders, "folder_name string, output_name string")
+    return names.join(published_counts(spark, targets, results), "output_name").select("folder_name", "output_name", "format", "row_count")

@@ -2,7 +2,7 @@
 
 from crashlens.operators.approx import estimated_distinct, estimated_distinct_per_group
 from crashlens.operators.ranking import keep_values_in, positions, rank_top, rank_top_per_group
-from crashlens.operators.skew import hot_keys, salted_key_join
+from crashlens.operators.skew import hot_keys, salted_key_join, with_match_flag
 from crashlens.operators.versions import latest_versions
 
 __all__ = [
@@ -15,4 +15,5 @@ __all__ = [
     "rank_top",
     "rank_top_per_group",
     "salted_key_join",
+    "with_match_flag",
 ]

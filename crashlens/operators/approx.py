@@ -1,12 +1,10 @@
-"""Estimated distinct counts that stay exact where counts are small.
-
-``approx_count_distinct`` (HyperLogLog++) merges fixed-size sketches
-instead of shuffling every distinct value, which is what makes it fast on
-large tables.  Its relative standard error is ``rsd``; with the default of
-1% an error of 5% is five standard errors away.  For small counts the
-sketch is not exact, so groups whose estimate falls below
-``exact_below`` are counted again exactly; only the rows of those small
-groups take part in that recount.
+"""Estimated distinct counts in one pass.
+
+HyperLogLog sketches of a fixed size are merged instead of shuffling every
+distinct value.  Their relative standard error is about 0.8% with the default
+of 2**14 registers, so an error of 5% is six standard errors away.  A sketch
+of few values holds the values' hashes themselves, which makes counts up to a
+hundred exact.
 """
 
 from __future__ import annotations
@@ -16,44 +14,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Binary logarithm of the registers in a sketch.
+LOG_REGISTERS = 14
+
 
-def estimated_distinct_per_group(
-    df: DataFrame,
-    group: str,
-    value: str,
-    out: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Per value of ``group`` (NULL a group), the estimated distinct ``value`` count."""
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    large = est.where(F.col("_est") >= exact_below).select(group, F.col("_est").cast("double").alias(out))
-    small = est.where(F.col("_est") < exact_below).select(F.col(group).alias("_g"))
-    small_rows = df.join(small, df[group].eqNullSafe(small["_g"]), "left_semi")
-    exact = small_rows.groupBy(group).agg(F.count_distinct(value).cast("double").alias(out))
-    return large.unionByName(exact)
-
-
-def estimated_distinct(
-    df: DataFrame,
-    columns: Sequence[str],
-    out: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """One row: the estimated number of distinct non-NULL ``columns`` tuples.
-
-    The estimate is computed first (one pass, sketches only).  When it is
-    below ``exact_below`` the returned plan is the exact count instead, so
-    small answers are exact.
-    """
-    cols = list(columns)
-    present: Column = F.lit(True)
-    for c in cols:
+def _estimate(columns: Sequence[str], log_registers: int) -> Column:
+    present = F.lit(True)
+    for c in columns:
         present = present & F.col(c).isNotNull()
-    rows = df.where(present).select(*cols)
-    value = F.struct(*cols) if len(cols) > 1 else F.col(cols[0])
-    est = rows.agg(F.approx_count_distinct(value, rsd).alias("_est")).first()["_est"]
-    if est >= exact_below:
-        return rows.sparkSession.range(1).select(F.lit(float(est)).alias(out))
-    return rows.distinct().agg(F.count(F.lit(1)).cast("double").alias(out))
+    sketch = F.hll_sketch_agg(F.when(present, F.xxhash64(*columns)), F.lit(log_registers))
+    return F.hll_sketch_estimate(sketch).cast("double")
+
+
+def estimated_distinct_per_group(df: DataFrame, group: str, value: str, out: str, log_registers: int = LOG_REGISTERS) -> DataFrame:
+    """Per value of ``group`` (NULL a group), the estimated number of distinct non-NULL ``value``."""
+    return df.groupBy(group).agg(_estimate([value], log_registers).alias(out))
+
+
+def estimated_distinct(df: DataFrame, columns: Sequence[str], out: str, log_registers: int = LOG_REGISTERS) -> DataFrame:
+    """One row: the estimated number of distinct ``columns`` tuples without a NULL."""
+    return df.agg(_estimate(list(columns), log_registers).alias(out))

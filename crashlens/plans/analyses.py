@@ -545,23 +545,26 @@ def speeding_makes(
     whose unit has a kept plate state and colour, whose charge mentions
     SPEED and whose person holds a valid licence.  Charges and licensed
     persons are counted per unit key first, so every units row meets at
-    most one row of each and adds the product of the two counts: the
-    fan-out is never materialised, and units, the largest table, is joined
-    as it is, on the side adaptive execution can split when a key is hot.
-    The state and colour lists filter units through semi joins.
+    most one row of each and adds the product of the two counts.  The sums
+    per state, make and colour make a small table, to which the lists of
+    states and colours are applied: units never travel by state or colour.
     """
-    unit_rows = units.select(*UNIT_KEY, "VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID")
-    c = _unit_charge_counts(charges)
-    states = _top_charge_states(unit_rows, c, top_states).select("VEH_LIC_STATE_ID")
-    colours = _top_colours(unit_rows.select(*UNIT_KEY, "VEH_COLOR_ID"), top_colours).select("VEH_COLOR_ID")
+    labels = ["VEH_MAKE_ID", "VEH_COLOR_ID"]
     p = persons.where(has_valid_licence()).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("p_n"))
-    kept = keep_values_in(keep_values_in(unit_rows, states, "VEH_LIC_STATE_ID"), colours, "VEH_COLOR_ID")
-    triples = (
-        kept.join(c.where(F.col("c_speed") > 0).select(*UNIT_KEY, "c_speed"), UNIT_KEY)
-        .join(p, UNIT_KEY)
-        .groupBy("VEH_MAKE_ID")
-        .agg(F.sum(F.col("c_speed") * F.col("p_n")).alias("n"))
+    per_label = (
+        units.select(*UNIT_KEY, "VEH_LIC_STATE_ID", *labels)
+        .join(_unit_charge_counts(charges), UNIT_KEY)
+        .join(p, UNIT_KEY, "left")
+        .groupBy("VEH_LIC_STATE_ID", *labels)
+        .agg(F.sum("c_all").alias("c_all"), F.sum(F.col("c_speed") * F.col("p_n")).alias("n"))
+    )
+    per_state = per_label.groupBy("VEH_LIC_STATE_ID").agg(
+        F.sum("c_all").alias("OFFENCE_COUNT"), F.collect_list(F.struct(*labels, "n")).alias("parts")
     )
+    states = rank_top(per_state, "OFFENCE_COUNT", top_states).where(F.col("VEH_LIC_STATE_ID").isNotNull())
+    parts = states.select(F.explode("parts").alias("part")).select("part.*").where(F.col("n") > 0)
+    colours = _top_colours(units.select(*UNIT_KEY, "VEH_COLOR_ID"), top_colours)
+    triples = keep_values_in(parts, colours, "VEH_COLOR_ID").groupBy("VEH_MAKE_ID").agg(F.sum("n").alias("n"))
     return rank_top(triples, "n", top).select("RANK", "VEH_MAKE_ID")
 
 

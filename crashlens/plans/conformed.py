@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import is_female, mentions_speed
-from crashlens.operators import latest_versions
+from crashlens.operators import latest_versions, with_match_flag
 from crashlens.schemas import UNIT_KEY
 
 
@@ -35,15 +35,20 @@ JOIN (SELECT CRASH_ID, UNIT_NBR, max(EXTRACT_TS) AS m FROM units GROUP BY CRASH_
 """
 
 
+def _latest_columns(units: DataFrame, latest: DataFrame | None, *columns: str) -> DataFrame:
+    """Unit key and ``columns`` of the current versions; only these are read from ``units``."""
+    if latest is None:
+        latest = units_latest_version(units.select(*UNIT_KEY, "EXTRACT_TS", *columns))
+    return latest.select(*UNIT_KEY, *columns)
+
+
 def state_casualty_report(units: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Per plate state over current unit versions: crashes, units, injuries, deaths.
 
     ``latest`` may hold the current versions already (for instance a
     written units_latest table); otherwise they are derived from ``units``.
     """
-    latest = (units_latest_version(units) if latest is None else latest).select(
-        "CRASH_ID", "VEH_LIC_STATE_ID", "TOT_INJRY_CNT", "DEATH_CNT"
-    )
+    latest = _latest_columns(units, latest, "VEH_LIC_STATE_ID", "TOT_INJRY_CNT", "DEATH_CNT")
     per_crash = latest.groupBy("VEH_LIC_STATE_ID", "CRASH_ID").agg(
         F.count(F.lit(1)).alias("units"),
         F.sum("TOT_INJRY_CNT").alias("injuries"),
@@ -99,9 +104,7 @@ def make_risk_profile(
     """Per make of current unit versions: units, casualties, hit-and-runs,
     killed drivers and speeding charges (``latest`` as in
     :func:`state_casualty_report`)."""
-    latest = (units_latest_version(units) if latest is None else latest).select(
-        *UNIT_KEY, "VEH_MAKE_ID", "VEH_HNR_FL", "TOT_INJRY_CNT", "DEATH_CNT"
-    )
+    latest = _latest_columns(units, latest, "VEH_MAKE_ID", "VEH_HNR_FL", "TOT_INJRY_CNT", "DEATH_CNT")
     per_unit = (
         latest.join(_killed_drivers_per_unit(persons), UNIT_KEY, "left")
         .join(_charges_per_unit(charges).select(*UNIT_KEY, "speeding"), UNIT_KEY, "left")
@@ -144,9 +147,8 @@ def unit_summary(
     """One row per current unit with its labels, persons, killed, charges and
     whether its crash has a damaged-property record (``latest`` as in
     :func:`state_casualty_report`)."""
-    latest = (units_latest_version(units) if latest is None else latest).select(
-        *UNIT_KEY, "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_LIC_STATE_ID"
-    )
+    latest = _latest_columns(units, latest, "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_LIC_STATE_ID")
+    latest = with_match_flag(latest, damages, ["CRASH_ID"], "HAS_DAMAGE_RECORD", counted=units)
     people = (
         persons.select(
             *UNIT_KEY, "PRSN_NBR", (F.col("PRSN_INJRY_SEV_ID") == "KILLED").alias("killed")
@@ -162,12 +164,7 @@ def unit_summary(
     charged = _charges_per_unit(charges).select(
         *UNIT_KEY, F.col("charges").alias("CHARGES"), F.col("speeding").alias("SPEEDING_CHARGES")
     )
-    damaged = damages.select("CRASH_ID").distinct().withColumn("HAS_DAMAGE_RECORD", F.lit(True))
-    joined = (
-        latest.join(people, UNIT_KEY, "left")
-        .join(charged, UNIT_KEY, "left")
-        .join(damaged, "CRASH_ID", "left")
-    )
+    joined = latest.join(people, UNIT_KEY, "left").join(charged, UNIT_KEY, "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         *UNIT_KEY,
@@ -178,7 +175,7 @@ def unit_summary(
         F.coalesce("KILLED", zero).alias("KILLED"),
         F.coalesce("CHARGES", zero).alias("CHARGES"),
         F.coalesce("SPEEDING_CHARGES", zero).alias("SPEEDING_CHARGES"),
-        F.coalesce("HAS_DAMAGE_RECORD", F.lit(False)).alias("HAS_DAMAGE_RECORD"),
+        "HAS_DAMAGE_RECORD",
     )
 
 

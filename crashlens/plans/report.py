@@ -32,6 +32,7 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans.analyses import (
@@ -53,6 +54,7 @@ from crashlens.plans.conformed import units_latest_version
 from crashlens.schemas import ALIASES
 from crashlens.sinks import publish, validate_targets, write_table
 from crashlens.sources import load_source
+from crashlens.sources.tables import source_format
 
 Tables = Mapping[str, DataFrame]
 Analysis = tuple[Callable[..., DataFrame], tuple[str, ...]]
@@ -120,11 +122,22 @@ def load_tables(spark: SparkSession, sources: Mapping[str, object]) -> dict[str,
 
 
 def crash_report(spark: SparkSession, config: Mapping[str, object], corrected: bool = False) -> DataFrame:
-    """The whole report job for a parsed configuration."""
+    """The whole report job for a parsed configuration.
+
+    Text sources that several analyses read are parsed once and kept on the
+    executors' disks until the report is written.
+    """
     targets = config.get("data_targets") or {}
     validate_targets(targets, AS_CODED)
-    tables = load_tables(spark, config.get("data_sources") or {})
-    return run_report(spark, tables, targets, corrected=corrected)
+    sources = config.get("data_sources") or {}
+    tables = load_tables(spark, sources)
+    text = {ALIASES.get(name, name) for name, spec in sources.items() if source_format(spec) in ("csv", "json")}
+    parsed = [tables[name].persist(StorageLevel.DISK_ONLY) for name in (_U, _P, _C) if name in text]
+    try:
+        return run_report(spark, tables, targets, corrected=corrected)
+    finally:
+        for table in parsed:
+            table.unpersist()
 
 
 def deduplicate_inputs(tables: Tables) -> dict[str, DataFrame]:

@@ -334,9 +334,14 @@ WHERE NOT EXISTS (SELECT 1 FROM damages d WHERE d.CRASH_ID = u.CRASH_ID)
 
 
 def units_in_top_charge_states(units: DataFrame, charges: DataFrame, top: int = 25) -> DataFrame:
-    """Units rows whose plate state is among the top states by unit-charge pairs."""
+    """Units rows whose plate state is among the top states by unit-charge pairs.
+
+    The list is broadcast, since most units share one state.  It has one row
+    for each plate label at most, and labels are codes, however many units
+    there are.
+    """
     states = top_charge_states(units, charges, top).select("VEH_LIC_STATE_ID")
-    return units_in_states(units, states.where(F.col("VEH_LIC_STATE_ID").isNotNull()))
+    return units_in_states(units, F.broadcast(states.where(F.col("VEH_LIC_STATE_ID").isNotNull())))
 
 
 UNITS_IN_TOP_CHARGE_STATES_SQL = """

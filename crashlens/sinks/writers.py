@@ -211,16 +211,17 @@ def publish(
     return spark.createDataFrame(written, schema)
 
 
-def published_counts(spark: SparkSession, targets: Mapping[str, object]) -> DataFrame:
+def published_counts(spark: SparkSession, targets: Mapping[str, object], results: Collection[str] | None = None) -> DataFrame:
     """Rows currently held by each configured target folder.
 
     One row per configured target: ``output_name``, ``format`` and
     ``row_count``, counted by reading the folders (all counts in one job).
+    ``results`` is used as in :func:`validate_targets`.
     """
     from crashlens.sources.csv import read_csv_untyped
 
     result = None
-    for target in validate_targets(targets):
+    for target in validate_targets(targets, results):
         if target.format == "csv":
             df = read_csv_untyped(spark, target.path, header=True)
         else:

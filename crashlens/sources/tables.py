@@ -31,6 +31,11 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "csv"
 
 
+def source_format(spec: str | Mapping[str, str]) -> str:
+    """The format of a configured source: named, by its extension, or else CSV."""
+    return _format_of(spec, None) if isinstance(spec, str) else _format_of(spec["path"], spec.get("format"))
+
+
 def load_source(spark: SparkSession, name: str, spec: str | Mapping[str, str]) -> DataFrame:
     """Load one configured source; see :func:`load_source_with_width`."""
     return load_source_with_width(spark, name, spec)[0]
@@ -50,11 +55,7 @@ def load_source_with_width(
     number of columns in the source itself (the header, for CSV), before
     any conforming.
     """
-    if isinstance(spec, str):
-        path, fmt = spec, None
-    else:
-        path, fmt = spec["path"], spec.get("format")
-    fmt = _format_of(path, fmt)
+    path, fmt = spec if isinstance(spec, str) else spec["path"], source_format(spec)
     declared = schema_of(name)
     if fmt == "csv":
         if declared is not None:

@@ -82,7 +82,7 @@ def daily_casualties_by_state(
 
 def write_unit_makes(units: DataFrame, path: str) -> DataFrame:
     """Write the make of each unit's latest version, once, for stream lookups."""
-    latest = latest_versions(units, UNIT_KEY, "EXTRACT_TS").select(*UNIT_KEY, "VEH_MAKE_ID")
+    latest = latest_versions(units.select(*UNIT_KEY, "EXTRACT_TS", "VEH_MAKE_ID")).drop("EXTRACT_TS")
     latest.write.mode("overwrite").parquet(path)
     return units.sparkSession.read.parquet(path)
 

@@ -11,6 +11,7 @@ import pytest
 from crashlens import jobs
 from crashlens.plans import analyses as A
 from crashlens.plans import conformed as C
+from crashlens.plans import outcomes as O
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import steps as S
@@ -66,6 +67,12 @@ CASES = {
     "motorcycle_helmet_outcomes": (jobs.motorcycle_helmet_outcomes, P.MOTORCYCLE_HELMET_OUTCOMES_SQL),
     "crashes_by_hour_and_weekday": (jobs.crashes_by_hour_and_weekday, P.CRASHES_BY_HOUR_AND_WEEKDAY_SQL),
     "reporting_lag_by_state": (jobs.reporting_lag_by_state, P.REPORTING_LAG_BY_STATE_SQL),
+    "bac_over_limit_by_licence_state": (jobs.bac_over_limit_by_licence_state, O.BAC_OVER_LIMIT_BY_LICENCE_STATE_SQL),
+    "contributing_factor_casualties": (jobs.contributing_factor_casualties, O.CONTRIBUTING_FACTOR_CASUALTIES_SQL),
+    "monthly_casualty_trend": (jobs.monthly_casualty_trend, O.MONTHLY_CASUALTY_TREND_SQL),
+    "death_count_mismatches": (jobs.death_count_mismatches, O.DEATH_COUNT_MISMATCHES_SQL),
+    "collision_partner_outcomes": (jobs.collision_partner_outcomes, O.COLLISION_PARTNER_OUTCOMES_SQL),
+    "publish_shared_folders": (jobs.publish_shared_folders, jobs.PUBLISH_SHARED_FOLDERS_SQL),
     "crash_report": (jobs.crash_report, jobs.CRASH_REPORT_SQL),
     "crash_report_corrected": (jobs.crash_report_corrected, jobs.CRASH_REPORT_CORRECTED_SQL),
     "crash_report_on_latest": (jobs.crash_report_on_latest, jobs.CRASH_REPORT_ON_LATEST_SQL),
@@ -76,9 +83,6 @@ CASES = {
     "json_sink": (jobs.json_sink, "SELECT * FROM units"),
 }
 
-# The report jobs write ten folders each; run them on the smaller folders only.
-HEAVY = {"crash_report", "crash_report_corrected", "crash_report_on_latest"}
-
 
 def _folders(root):
     out = [("sf0.01", f"{root}/sf0.01")]
@@ -93,8 +97,6 @@ def test_query_matches_duckdb(spark, data_root, name, which):
     folders = dict(_folders(data_root))
     if which not in folders:
         pytest.skip(f"no {which} tables")
-    if name in HEAVY and which != "sf0.01":
-        pytest.skip("report jobs are checked at sf0.01")
     folder = folders[which]
     fn, sql = CASES[name]
     df = fn(spark, folder)

@@ -229,7 +229,7 @@ def test_salted_join_equals_the_plain_join_when_every_key_is_hot(spark, how):
     )
     right = spark.createDataFrame([(1,), (1,), (3,), (None,)], "k long")
     plain = left.join(right.distinct(), "k", how)
-    for hot_rows in (0, 1, 10**9):
-        got = salted_key_join(left, right, ["k"], how, hot_rows=hot_rows, salts=7)
+    for salts in (1, 2, 7):
+        got = salted_key_join(left, right, ["k"], how, salts=salts)
         assert got.columns == left.columns
         assert rows_of(got.collect()) == rows_of(plain.collect())
