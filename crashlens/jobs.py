@@ -360,7 +360,7 @@ def _report_counts_sql(analysis_sql: dict[str, str]) -> str:
     )
 
 
-_AS_CODED_SQL = {
+AS_CODED_ANSWERS_SQL = {
     "output_1": A.MALE_FATALITIES_AS_CODED_SQL,
     "output_2": A.CHARGED_MOTORCYCLE_UNIT_NUMBERS_SQL,
     "output_3": A.AIRBAG_FATALITY_MAKES_SQL,
@@ -372,16 +372,16 @@ _AS_CODED_SQL = {
     "output_9": A.INSURED_HIGH_DAMAGE_SQL,
     "output_10": A.SPEEDING_MAKES_SQL,
 }
-_CORRECTED_SQL = {
-    **_AS_CODED_SQL,
+CORRECTED_ANSWERS_SQL = {
+    **AS_CODED_ANSWERS_SQL,
     "output_1": A.MALE_FATALITY_CRASHES_SQL,
     "output_2": A.CHARGED_MOTORCYCLES_SQL,
     "output_8": A.ALCOHOL_ZIPS_BY_CRASH_SQL,
 }
 
 # Rows each output of the default report configuration holds (all CSV).
-CRASH_REPORT_SQL = _report_counts_sql(_AS_CODED_SQL)
-CRASH_REPORT_CORRECTED_SQL = _report_counts_sql(_CORRECTED_SQL)
+CRASH_REPORT_SQL = _report_counts_sql(AS_CODED_ANSWERS_SQL)
+CRASH_REPORT_CORRECTED_SQL = _report_counts_sql(CORRECTED_ANSWERS_SQL)
 
 # The corrected report's row counts over de-duplicated inputs: the tables'
 # names are bound to their latest versions and distinct rows.

@@ -233,3 +233,15 @@ def test_salted_join_equals_the_plain_join_when_every_key_is_hot(spark, how):
         got = salted_key_join(left, right, ["k"], how, salts=salts)
         assert got.columns == left.columns
         assert rows_of(got.collect()) == rows_of(plain.collect())
+
+
+def test_match_flag_marks_each_row_once(spark):
+    from crashlens.operators import with_match_flag
+
+    # Made-up rows: a key with many rows, repeated rows and a NULL key.
+    left = spark.createDataFrame([(1, "a")] * 50 + [(1, "b"), (2, "c"), (None, "e"), (None, "e")], "k long, v string")
+    right = spark.createDataFrame([(1,), (1,), (3,), (None,)], "k long")
+    expected = [(k, v, k == 1) for k, v in left.collect()]
+    for salts in (1, 7):
+        assert rows_of(with_match_flag(left, right, ["k"], "known", salts=salts).collect()) == rows_of(expected)
+    assert with_match_flag(left.limit(0), right, ["k"], "known").collect() == []

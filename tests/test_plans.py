@@ -61,3 +61,31 @@ def test_filters_reach_the_scan(tables):
     plan = S.units_in_states(tables["units"])._jdf.queryExecution().executedPlan().toString()
     assert "In(VEH_LIC_STATE_ID" in plan
     assert "ReadSchema: struct<CRASH_ID:bigint,UNIT_NBR:int,VEH_LIC_STATE_ID:string>" in plan
+
+
+@pytest.fixture
+def no_broadcasts_by_size(spark):
+    """Plans as for large tables on both sides."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("job", [A.speeding_makes, S.units_in_top_charge_states])
+def test_units_do_not_travel_by_label(tables, no_broadcasts_by_size, job):
+    extra = [tables["primary_person"]] if job is A.speeding_makes else []
+    plan = job(tables["units"], *extra, tables["charges"])._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if not any(x in line for x in ("- Project ", "- Filter ", "- Generate "))]
+    for step, below in zip(steps, steps[1:]):
+        if "hashpartitioning(VEH_LIC_STATE_ID" in step or "hashpartitioning(VEH_COLOR_ID" in step:
+            assert "Aggregate" in below or "Window" in below or "Exchange" in below, step
+    if job is A.speeding_makes:
+        assert sum("FileScan" in step and "CHARGE:string" in step for step in steps) == 1
+
+
+def test_reports_on_current_units_read_few_columns(tables):
+    plan = C.state_casualty_report(tables["units"])._jdf.queryExecution().executedPlan().toString()
+    assert "VEH_LIC_STATE_ID:string" in plan
+    assert "VIN" not in plan and "VEH_MOD_ID" not in plan
