@@ -1,11 +1,15 @@
 """Rule-based quality filter: plain text statistics and character perplexity.
 
-The perplexity comes from a modified Kneser-Ney model of character 4-grams
-that Spark counts over all documents, one model per language.  Characters
-fall into 32 classes (letters, white space, digits, kinds of punctuation,
-bytes beyond ASCII), so a language has at most 32**4 distinct n-grams and
-the model stays small enough to broadcast however large the corpus is.  It
-travels as arrays of n-gram codes, sorted, with their counts.
+The perplexity comes from a modified Kneser-Ney model of byte 5-grams for each
+language.  Spark counts the n-grams of all documents and works out their
+probabilities with joins and aggregations, so the model grows with the corpus
+and is never in one place.  Each occurrence is judged by the counts of all
+others: a string that is found nowhere else is as unlikely as it would be in a
+new text.
+
+For scoring, the model is sent to the executors as sorted arrays of n-gram
+hashes with their probabilities, in blocks of at most ``block`` entries.  Each
+block costs one more pass over the documents and no shuffle.
 
 A document is rejected if its log perplexity lies outside its language's
 band: ``width`` robust standard deviations around the median over all
@@ -16,109 +20,129 @@ the band drawn, in proportion to one over the root of the number of words.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from crashlens.llm.words import NOT_SPACE, Words, marked, ngrams, ship_package, slices, utf8, with_text_column
 from crashlens.session import work_path
 
-ORDER = 4
-BITS = 5
-#: Languages with a model of their own; the rest share one.
-LANGUAGES = 15
+ORDER = 5
+#: N-grams that an executor looks up at once, at most.
+BLOCK = 8_000_000
 WIDTH = 5.0
 #: Least half-width of a band in log perplexity: long texts of one genre can be very alike.
 LEAST_WIDTH = 0.05
 
-_CODES = 1 << (BITS * ORDER)
-
-
-def _classes() -> np.ndarray:
-    out = np.full(256, 29, np.int32)  # symbols and control characters
-    out[[32, 9, 10, 11, 12, 13]] = 0
-    for c in range(26):
-        out[[65 + c, 97 + c]] = 1 + c
-    out[48:58] = 27
-    out[[ord(c) for c in ".,;:!?'\"()-"]] = 28
-    out[128:192] = 30
-    out[192:] = 31
-    return out
-
+_TEXT_BITS = 8 * ORDER
+_CHUNK = 1 << 20
+#: Bytes as the model sees them: white space and control characters alike, A-Z as a-z, digits as 0.
+_FOLDED = np.array([32 if c <= 32 else c + 32 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c for c in range(256)], np.int64)
 
-_CLASS = _classes()
 
+def _codes(texts: pa.Array, groups: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
+    """The n-gram that ends at each byte, in chunks with their first byte's number.
 
-def _codes(data: np.ndarray) -> np.ndarray:
-    """The code of the n-gram that ends at each byte, after a start of white space."""
-    padded = np.concatenate([np.zeros(ORDER - 1, np.int32), _CLASS[data]])
-    out = padded[: len(data)].copy()
-    for k in range(1, ORDER):
-        out <<= BITS
-        out |= padded[k : k + len(data)]
-    return out
+    An n-gram's hash has its bytes in the lower bits and 23 bits of its
+    group's checksum above.  Every text starts after white space.
+    """
+    data, bounds = utf8(texts)
+    of_group = np.array([(zlib.crc32((g or "").encode()) & 0x7FFFFF) << _TEXT_BITS for g in groups], np.int64)
+    for low in range(0, len(data), _CHUNK):
+        high, before = min(low + _CHUNK, len(data)), min(low, ORDER - 1)
+        seen = np.concatenate([np.full(ORDER - 1 - before, 32), _FOLDED[data[low - before : high]]])
+        out = seen[: high - low].copy()
+        for k in range(1, ORDER):
+            out <<= 8
+            out |= seen[k : k + high - low]
+        for k in range(ORDER - 1):  # the first bytes of a text do not see the text before
+            at = bounds[:-1][bounds[:-1] + k < bounds[1:]] + k - low
+            at = at[(at >= 0) & (at < high - low)]
+            own = (1 << 8 * (k + 1)) - 1
+            out[at] = out[at] & own | int.from_bytes(b" " * ORDER, "big") & ~own
+        yield low, out | np.repeat(of_group, np.diff(np.clip(bounds, low, high)))
 
 
 def count_ngrams(docs: DataFrame, text_col: str = "text", group_col: str = "lang") -> DataFrame:
-    """Rows (grp, code, n): how often each character n-gram occurs, by group, over all texts."""
+    """Rows (code, n): how often each n-gram of a group occurs, over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-
-        def rows(grp: str) -> pa.RecordBatch:
-            codes = np.flatnonzero(counts := totals.pop(grp))
-            return pa.RecordBatch.from_arrays([pa.array([grp] * len(codes), pa.string()), pa.array(codes, pa.int32()), pa.array(counts[codes], pa.int64())], ["grp", "code", "n"])
+        def rows(held: list[np.ndarray]) -> pa.RecordBatch:
+            codes = np.sort(np.concatenate(held))
+            firsts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+            return pa.RecordBatch.from_arrays([pa.array(codes[firsts]), pa.array(np.diff(firsts, append=len(codes)))], ["code", "n"])
 
+        held: list[np.ndarray] = []
         for batch in batches:
             for part in slices(batch, "text"):
-                data, bounds = utf8(part.column("text"))
-                for grp, a, b in zip(part.column("grp").to_pylist(), bounds[:-1], bounds[1:]):
-                    if grp not in totals:
-                        if len(totals) > LANGUAGES:  # bounded memory: hand over the counts so far
-                            yield rows(next(iter(totals)))
-                        totals[grp] = np.zeros(_CODES, np.int64)
-                    if b - a > _CODES // 8:
-                        totals[grp] += np.bincount(_codes(data[a:b]), minlength=_CODES)
-                    else:
-                        np.add.at(totals[grp], _codes(data[a:b]), 1)
-        while totals:
-            yield rows(next(iter(totals)))
+                for _, codes in _codes(part.column("text"), part.column("grp").to_pylist()):
+                    held.append(codes)
+                    if sum(map(len, held)) > 8 * _CHUNK:
+                        yield rows(held)
+                        held = []
+        if held:
+            yield rows(held)
 
     ship_package(docs.sparkSession)
-    texts = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("")).alias("grp"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(count, "grp string, code int, n long").groupBy("grp", "code").agg(F.sum("n").alias("n"))
+    texts = docs.select(F.col(group_col).cast("string").alias("grp"), F.col(text_col).cast("string").alias("text"))
+    return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def log_probabilities(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log probability of the last character of every n-gram, by modified Kneser-Ney.
+def _discounts(levels: list[DataFrame]) -> list[list[float]]:
+    """What modified Kneser-Ney takes from counts of 0, 1, 2 and more, for each level."""
+    tallies = [x.agg(F.lit(k).alias("k"), *(F.count_if(F.col("n") == c).alias(f"n{c}") for c in (1, 2, 3, 4))) for k, x in enumerate(levels)]
+    out = []
+    for _, ones, twos, threes, fours in sorted(reduce(DataFrame.union, tallies).collect()):  # a row for each level
+        y = ones / max(1, ones + 2 * twos)
+        cut = 1 - 2 * y * twos / max(1, ones), 2 - 3 * y * threes / max(1, twos), 3 - 4 * y * fours / max(1, threes)
+        out.append([0.0, *(float(min(max(d, 0.1), k)) for k, d in enumerate(cut, 1))])
+    return out
+
+
+def probabilities(counts: DataFrame) -> DataFrame:
+    """Rows (code, p, p_other): the probability of each n-gram's last byte after the others.
 
-    ``codes`` are the seen n-grams, sorted.  Lower orders count in how many
-    contexts an n-gram was seen, not how often.
+    ``p`` comes from all counts, ``p_other`` from all but one occurrence of
+    the n-gram itself.  Lower orders count in how many contexts an n-gram was
+    seen, not how often.  ``counts`` is read several times.
     """
-    size = 1 << BITS
-    seen = np.zeros(_CODES, np.int64)
-    seen[codes] = counts
-    levels = [seen]
-    for k in range(ORDER - 1, 0, -1):  # continuation counts: distinct first characters before each shorter n-gram
-        levels.append((levels[-1].reshape(size, -1) > 0).sum(axis=0))
-    p = np.full(size, 1 / size)
-    for level in reversed(levels):
-        ones, twos, threes, fours = ((level == k).sum() for k in (1, 2, 3, 4))
-        y = ones / max(1, ones + 2 * twos)
-        cut = np.clip([0, 1 - 2 * y * twos / max(1, ones), 2 - 3 * y * threes / max(1, twos), 3 - 4 * y * fours / max(1, threes)], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-        table = level.reshape(-1, size)
-        taken = cut[np.minimum(table, 3)]
-        total = table.sum(axis=1, keepdims=True)
-        lower = np.tile(p, (max(1, len(table) * size // len(p)), 1)).reshape(-1, size)
-        p = np.where(total > 0, (table - taken + taken.sum(axis=1, keepdims=True) * lower) / np.maximum(total, 1), lower).ravel()
-    return np.log(p).astype(np.float32)
+    levels = [counts]
+    for k in range(ORDER - 1, 0, -1):
+        last = F.col("code").bitwiseAND(F.lit(-(1 << _TEXT_BITS) | (1 << 8 * k) - 1))
+        levels.append(levels[-1].groupBy(last.alias("code")).agg(F.count("*").alias("n")))
+    levels.reverse()
+    lower = None
+    for k, (level, cut) in enumerate(zip(levels, _discounts(levels))):
+        after = Window.partitionBy(F.col("code").bitwiseAND(F.lit(-256)))  # at most 256 rows
+        n, kinds = F.col("n"), ("ones", "twos", "more")
+        level = level.withColumns({"total": F.sum("n").over(after)} | {x: F.count_if(n == c if c < 3 else n >= c).over(after) for c, x in enumerate(kinds, 1)})
+        if lower is None:
+            level = level.withColumns({"low": F.lit(1 / 256), "low_other": F.lit(1 / 256)})
+        else:
+            last = F.col("code").bitwiseAND(F.lit(-(1 << _TEXT_BITS) | (1 << 8 * k) - 1))
+            level = level.withColumn("last", last).join(lower.select(F.col("code").alias("last"), F.col("p").alias("low"), F.col("p_other").alias("low_other")), "last")
+
+        def chance(n: Column, total: Column, seen: list[Column], low: Column) -> Column:
+            taken = F.when(n == 0, 0.0).when(n == 1, cut[1]).when(n == 2, cut[2]).otherwise(cut[3])
+            rest = sum((x * d for x, d in zip(seen, cut[1:])), F.lit(0.0))
+            return F.when(total > 0, (n - taken + rest * low) / total).otherwise(low)
+
+        is_ = lambda c: (n == c).cast("int")
+        seen = [F.col(x) for x in kinds]
+        others = [seen[0] - is_(1) + is_(2), seen[1] - is_(2) + is_(3), seen[2] - is_(3)]
+        low_other = F.when(n == 1, F.col("low_other")).otherwise(F.col("low"))
+        lower = level.select("code", chance(n, F.col("total"), seen, F.col("low")).alias("p"), chance(n - 1, F.col("total") - 1, others, low_other).alias("p_other"))
+    return lower
 
 
 _STATISTICS = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_bytes long, log_perplexity double"
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_bytes long, log_p double"
 )
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -134,53 +158,71 @@ def _repeated_words(hashes: np.ndarray, n: int) -> int:
     return int(marked(order[twice], n, len(hashes)).sum())
 
 
-def text_statistics(docs: DataFrame, text_col: str = "text", group_col: str = "lang", out_col: str = "stats", keep: list[str] | None = None, repeat_window: int = 8) -> DataFrame:
+def text_statistics(
+    docs: DataFrame, text_col: str = "text", group_col: str = "lang", out_col: str = "stats", keep: list[str] | None = None,
+    repeat_window: int = 8, block: int = BLOCK,
+) -> DataFrame:
     """Add a struct of word, symbol and repetition counts and the log perplexity of each whole text.
 
     Words are runs of anything but ASCII white space.  Null and empty texts
     count as no words and have no perplexity.
     """
-    counts = count_ngrams(docs, text_col, group_col)
-    sizes = {r.grp: r.n for r in counts.groupBy("grp").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "grp").limit(LANGUAGES).collect()}
-    shared = F.when(F.col("grp").isin(list(sizes)), F.concat(F.lit("="), "grp")).otherwise("")
-    rows = counts.groupBy(shared.alias("grp"), "code").agg(F.sum("n").alias("n")).toArrow() if sizes else None
-    model = {}
-    if rows is not None:
-        names, codes, n = (rows.column(c).to_numpy() for c in ("grp", "code", "n"))
-        for name in set(names):
-            own = np.flatnonzero(names == name)
-            own = own[np.argsort(codes[own])]
-            model[name] = codes[own], n[own]
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def start():
-        tables: dict[str, np.ndarray] = {}
-
-        def table(grp: str | None) -> np.ndarray:
-            name = f"={grp or ''}" if f"={grp or ''}" in sent.value else ""
-            if name not in tables:
-                tables[name] = log_probabilities(*sent.value[name])
-            return tables[name]
-
-        def compute(texts: pa.Array, part: pa.RecordBatch) -> dict:
-            words = Words(texts, NOT_SPACE)
-            hashes, out = words.hashes(), {f.split()[0]: [] for f in _STATISTICS.split(", ")}
-            for row, grp in enumerate(part.column(group_col).to_pylist()):
-                text = words.data[words.bounds[row] : words.bounds[row + 1]]
-                own = slice(words.first[row], words.first[row + 1])
-                lines = [x for x in text.tobytes().split(b"\n") if x.strip()]
-                out["n_words"].append(own.stop - own.start)
-                out["word_chars"].append(np.count_nonzero(NOT_SPACE[text] & ((text & 0xC0) != 0x80)))
-                out["n_symbols"].append(np.count_nonzero(_SYMBOLS[text]))
-                out["n_dup_lines"].append(len(lines) - len(set(lines)))
-                out["n_repeat_words"].append(_repeated_words(hashes[own], repeat_window))
-                out["n_bytes"].append(len(text))
-                out["log_perplexity"].append(-float(table(grp)[_codes(text)].mean()) if len(text) else None)
-            return out
-
-        return compute
-
-    return with_text_column(docs, text_col, out_col, _STATISTICS, start, keep, [group_col])
+    spark, paths = docs.sparkSession, [work_path(docs.sparkSession, "ngrams") for _ in range(2)]
+    count_ngrams(docs, text_col, group_col).write.parquet(paths[0])
+    probabilities(spark.read.parquet(paths[0])).select("code", F.log("p_other").cast("float").alias("log_p")).write.parquet(paths[1])
+    model = spark.read.parquet(paths[1])
+    blocks = max(1, -(-model.count() // block))
+    keep = [c for c in (docs.columns if keep is None else keep) if c != out_col]
+
+    def scorer(sent, earlier: bool):
+        def start():
+            known, log_p = sent.value
+
+            def compute(texts: pa.Array, part: pa.RecordBatch) -> dict:
+                groups, (_, bounds) = part.column(group_col).to_pylist(), utf8(texts)
+                out = dict(zip(names, part.column(out_col).flatten())) if earlier else _plain_statistics(texts, repeat_window)
+                total = np.array(out["log_p"], float) if earlier else np.zeros(len(texts))
+                for low, codes in _codes(texts, groups) if len(known) else ():
+                    slots = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+                    sums = np.concatenate([[0.0], np.cumsum(np.where(known[slots] == codes, log_p[slots], 0), dtype=float)])
+                    total += np.diff(sums[np.clip(bounds - low, 0, len(codes))])
+                return out | {"log_p": total}
+
+            return compute
+
+        return start
+
+    names, out = [f.split()[0] for f in _STATISTICS.split(", ")], docs
+    for k in range(blocks):
+        if k:  # so that executors hold one block at a time
+            path = work_path(spark, "scores")
+            out.write.parquet(path)
+            out = spark.read.parquet(path)
+        own = model.where(F.pmod(F.xxhash64("code"), F.lit(blocks)) == k).toArrow()  # about ``block`` rows
+        codes, log_p = (own.column(c).to_numpy() for c in ("code", "log_p"))
+        order = np.argsort(codes)
+        sent = spark.sparkContext.broadcast((codes[order], log_p[order]))
+        out = with_text_column(out, text_col, out_col, _STATISTICS, scorer(sent, k > 0), list(dict.fromkeys([*keep, text_col, group_col])), [group_col, *([out_col] if k else [])])
+    found = F.col(f"`{out_col}`")
+    perplexity = F.when(found.n_bytes > 0, -found.log_p / found.n_bytes)
+    return out.select(*(F.col(f"`{c}`") for c in keep), found.withField("log_perplexity", perplexity).dropFields("log_p").alias(out_col))
+
+
+def _plain_statistics(texts: pa.Array, repeat_window: int) -> dict[str, list]:
+    """All statistics but the sum of log probabilities."""
+    words = Words(texts, NOT_SPACE)
+    hashes, out = words.hashes(), {f.split()[0]: [] for f in _STATISTICS.split(", ")}
+    for row in range(len(texts)):
+        text = words.data[words.bounds[row] : words.bounds[row + 1]]
+        own = slice(words.first[row], words.first[row + 1])
+        lines = [x for x in text.tobytes().split(b"\n") if x.strip()]
+        out["n_words"].append(own.stop - own.start)
+        out["word_chars"].append(np.count_nonzero(NOT_SPACE[text] & ((text & 0xC0) != 0x80)))
+        out["n_symbols"].append(np.count_nonzero(_SYMBOLS[text]))
+        out["n_dup_lines"].append(len(lines) - len(set(lines)))
+        out["n_repeat_words"].append(_repeated_words(hashes[own], repeat_window))
+        out["n_bytes"].append(len(text))
+    return out
 
 
 def quality_verdicts(

@@ -1,8 +1,11 @@
 import random
+from collections import Counter, defaultdict
 
-import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from crashlens.llm.quality import ORDER, log_probabilities, quality_verdicts
+from crashlens.llm import quality
+from crashlens.llm.quality import ORDER, count_ngrams, probabilities, quality_verdicts, text_statistics
 from tests.llm.helpers import empty_documents, odd_documents, words
 
 
@@ -42,8 +45,39 @@ def test_perplexity_rejects_gibberish_and_keeps_prose(spark):
     assert len(kept) >= 78
 
 
-def test_probabilities_sum_to_one_after_every_context():
-    rng = np.random.default_rng(1)
-    codes = np.unique(rng.integers(0, 32**ORDER, 5000))
-    p = np.exp(log_probabilities(codes, rng.integers(1, 9, len(codes))).astype(float)).reshape(-1, 32)
-    assert np.allclose(p.sum(axis=1), 1, atol=1e-4)
+def _documents(spark):
+    rng = random.Random(8)
+    texts = [" ".join(words(rng, rng.randint(0, 40))) for _ in range(30)]
+    return spark.createDataFrame([(k, t or None, rng.choice(["en", "de", None])) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+
+
+def test_counts_equal_brute_force(spark):
+    docs = _documents(spark)
+    plain = Counter()
+    for r in docs.collect():
+        data = b" " * (ORDER - 1) + (r.text or "").encode()
+        plain.update((r.lang, data[k : k + ORDER]) for k in range(len(data) - ORDER + 1))
+    got = [(r.code & (1 << 8 * ORDER) - 1, r.n) for r in count_ngrams(docs).collect()]
+    assert sorted(got) == sorted((int.from_bytes(gram, "big"), n) for (_, gram), n in plain.items())
+
+
+def test_probabilities_without_one_occurrence(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_discounts", lambda levels: [[0.0, 0.5, 0.8, 1.1]] * len(levels))
+    counts = count_ngrams(_documents(spark)).cache()
+    found = {r.code: r for r in probabilities(counts).collect()}
+    after = defaultdict(float)
+    for code, r in found.items():
+        after[code >> 8] += r.p
+    assert 0 < min(r.p_other for r in found.values()) and max(after.values()) <= 1 + 1e-9
+    for times in (2, 3, 4):
+        code = counts.where(F.col("n") == times).agg(F.min("code")).first()[0]
+        fewer = counts.withColumn("n", F.col("n") - (F.col("code") == code).cast("int"))
+        assert probabilities(fewer).where(F.col("code") == code).first().p == pytest.approx(found[code].p_other)
+
+
+def test_model_in_blocks_gives_equal_perplexity(spark):
+    docs = _documents(spark)
+    whole, blocks = ({r.doc_id: r.stats for r in text_statistics(docs, **more).collect()} for more in ({}, {"block": 900}))
+    for k, stats in whole.items():
+        assert stats[:-1] == blocks[k][:-1]
+        assert stats.log_perplexity == pytest.approx(blocks[k].log_perplexity)
