@@ -125,9 +125,10 @@ def find_secrets(
     strings = found.select(F.explode("free.value").alias("value")).distinct()
     random = log_ratios(strings, markov_counts(samples)).where(F.col("ratio") > least_ratio)
     spans = lambda xs: F.transform(xs, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))
-    more = found.select(F.col("id").alias("of"), F.explode("free").alias("x")).join(random, F.xxhash64("x.value") == F.col("hash"), "left_semi")
+    of = F.xxhash64("id", "free")  # documents may share an id, so the id alone could gather many of them
+    more = found.select(of.alias("of"), F.explode("free").alias("x")).join(random, F.xxhash64("x.value") == F.col("hash"), "left_semi")
     more = more.groupBy("of").agg(F.collect_set("x").alias("more"))
-    joined = found.join(more, F.col("id").eqNullSafe(F.col("of")), "left").withColumn("more", F.coalesce("more", F.array().cast(found.schema["free"].dataType)))
+    joined = found.join(more, of == F.col("of"), "left").withColumn("more", F.coalesce("more", F.array().cast(found.schema["free"].dataType)))
     own = F.filter("free", lambda x: F.array_contains("more", x))
     order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])
     return joined.select(F.col("id").alias(id_col), F.array_sort(spans(F.concat("base", own)), order).alias("spans"))

@@ -43,6 +43,7 @@ def test_random_strings_are_told_from_long_words(spark):
     usual = "counter reader number_of_lines maximum_size internationalisation connection_settings partition".split()
     samples = spark.createDataFrame([(make(), True) for _ in range(300)] + [(w, False) for w in usual] * 20, "value string, random boolean")
     key = make()
-    docs = spark.createDataFrame([(1, f"see {key} here"), (2, "see internationalisation_settings here")], "doc_id long, text string")
-    got = {r.doc_id: [(x.start, x.end) for x in r.spans] for r in find_secrets(docs, samples=samples).collect()}
-    assert got == {1: [(4, 36)], 2: []}
+    texts = [(1, f"see {key} here"), (2, "see internationalisation_settings here"), (None, key), (None, f" {key}"), (None, "none"), (None, key)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = [(r.doc_id, [(x.start, x.end) for x in r.spans]) for r in find_secrets(docs, samples=samples).collect()]
+    assert sorted(got, key=str) == sorted([(1, [(4, 36)]), (2, []), (None, [(0, 32)]), (None, [(1, 33)]), (None, []), (None, [(0, 32)])], key=str)
