@@ -69,8 +69,8 @@ def test_probabilities_without_one_occurrence(spark, monkeypatch):
     for code, r in found.items():
         after[code >> 8] += r.p
     assert 0 < min(r.p_other for r in found.values()) and max(after.values()) <= 1 + 1e-9
-    for times in (2, 3, 4):
-        code = counts.where(F.col("n") == times).agg(F.min("code")).first()[0]
+    chosen = counts.agg(*(F.min(F.when(F.col("n") == times, F.col("code"))) for times in (2, 3)), F.max_by("code", "n")).first()
+    for code in chosen:
         fewer = counts.withColumn("n", F.col("n") - (F.col("code") == code).cast("int"))
         assert probabilities(fewer).where(F.col("code") == code).first().p == pytest.approx(found[code].p_other)
 
