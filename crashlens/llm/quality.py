@@ -39,6 +39,8 @@ BLOCK = 8_000_000
 WIDTH = 5.0
 #: Least half-width of a band in log perplexity: long texts of one genre can be very alike.
 LEAST_WIDTH = 0.05
+#: Tasks that the documents of one language are dealt to when they meet its band.
+SALTS = 256
 
 _TEXT_BITS = 8 * ORDER
 _CHUNK = 1 << 20
@@ -225,6 +227,12 @@ def _plain_statistics(texts: pa.Array, repeat_window: int) -> dict[str, list]:
     return out
 
 
+def _with_language(rows: DataFrame, languages: DataFrame) -> DataFrame:
+    """Left join on ``grp`` where one language may hold most of the rows."""
+    every = languages.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.pmod(F.xxhash64("id", "n_bytes", "log_perplexity"), F.lit(SALTS)).cast("int")).join(every, ["grp", "salt"], "left")
+
+
 def quality_verdicts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_col: str = "lang",
     least_words: int = 20, most_repeated_percent: int = 30, width: float = WIDTH, least_width: float = LEAST_WIDTH,
@@ -245,10 +253,10 @@ def quality_verdicts(
     sound, root = scored.where(~F.col("base_failed")), F.sqrt(F.greatest("n_words", F.lit(1)))
     middle = sound.groupBy("grp").agg(F.percentile_approx("log_perplexity", 0.5, 1000).alias("middle"))
     away = F.abs(F.col("log_perplexity") - F.col("middle")) * root
-    spread = sound.join(middle, "grp").groupBy("grp", "middle").agg((1.4826 * F.percentile_approx(away, 0.5, 1000)).alias("spread"))
+    spread = _with_language(sound, middle).groupBy("grp", "middle").agg((1.4826 * F.percentile_approx(away, 0.5, 1000)).alias("spread"))
     half = F.greatest(F.lit(least_width), width * F.col("spread") / root)
     inside = F.col("log_perplexity").between(F.col("lower"), F.col("upper"))
-    banded = scored.join(spread, "grp", "left").withColumns({"lower": F.col("middle") - half, "upper": F.col("middle") + half})
+    banded = _with_language(scored, spread).withColumns({"lower": F.col("middle") - half, "upper": F.col("middle") + half})
     return banded.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"), "log_perplexity", "lower", "upper",
