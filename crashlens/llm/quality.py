@@ -1,11 +1,11 @@
 """Rule-based quality filter: plain text statistics and character perplexity.
 
 The perplexity comes from a modified Kneser-Ney model of byte 5-grams for each
-language.  Spark counts the n-grams of all documents and works out their
+language.  Spark counts the n-grams of all distinct texts and works out their
 probabilities with joins and aggregations, so the model grows with the corpus
 and is never in one place.  Each occurrence is judged by the counts of all
-others: a string that is found nowhere else is as unlikely as it would be in a
-new text.
+others: a string that is found in no other text is as unlikely as it would be
+in a new one.
 
 For scoring, the model is sent to the executors as sorted arrays of n-gram
 hashes with their probabilities, in blocks of at most ``block`` entries.  Each
@@ -13,9 +13,12 @@ block costs one more pass over the documents and no shuffle.
 
 A document is rejected if its log perplexity lies outside its language's
 band: ``width`` robust standard deviations around the median over all
-documents of that language that pass the plain rules.  The mean over a long
-text varies less than over a short one, so the deviation is measured, and
+distinct texts of that language that pass the plain rules.  The mean over a
+long text varies less than over a short one, so the deviation is measured, and
 the band drawn, in proportion to one over the root of the number of words.
+
+Exact copies count once in the model and in the band.  Otherwise a text with
+many copies would pass for the usual one, and the rest of its language fail.
 """
 
 from __future__ import annotations
@@ -72,7 +75,7 @@ def _codes(texts: pa.Array, groups: list[str | None]) -> Iterator[tuple[int, np.
 
 
 def count_ngrams(docs: DataFrame, text_col: str = "text", group_col: str = "lang") -> DataFrame:
-    """Rows (code, n): how often each n-gram of a group occurs, over all texts."""
+    """Rows (code, n): how often each n-gram of a group occurs, over its distinct texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -92,8 +95,8 @@ def count_ngrams(docs: DataFrame, text_col: str = "text", group_col: str = "lang
             yield rows(held)
 
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(group_col).cast("string").alias("grp"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    texts = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("")).alias("grp"), F.col(text_col).cast("string").alias("text"))
+    return texts.distinct().mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 def _discounts(levels: list[DataFrame]) -> list[list[float]]:
@@ -230,7 +233,7 @@ def _plain_statistics(texts: pa.Array, repeat_window: int) -> dict[str, list]:
 def _with_language(rows: DataFrame, languages: DataFrame) -> DataFrame:
     """Left join on ``grp`` where one language may hold most of the rows."""
     every = languages.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.withColumn("salt", F.pmod(F.xxhash64("id", "n_bytes", "log_perplexity"), F.lit(SALTS)).cast("int")).join(every, ["grp", "salt"], "left")
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")).join(every, ["grp", "salt"], "left")
 
 
 def quality_verdicts(
@@ -246,11 +249,13 @@ def quality_verdicts(
     and band.  Repeated rows get the same verdict.
     """
     spark = docs.sparkSession
-    stats = text_statistics(docs, text_col, group_col, "stats", [id_col, group_col])
+    group, text = F.coalesce(F.col(group_col).cast("string"), F.lit("")), F.col(text_col).cast("string")
+    docs = docs.select(F.col(id_col).alias("id"), group.alias("grp"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     path = work_path(spark, "quality")
-    stats.select(F.col(id_col).alias("id"), F.coalesce(F.col(group_col).cast("string"), F.lit("")).alias("grp"), "stats.*").write.parquet(path)
+    text_statistics(docs, "text", "grp", "stats", ["id", "grp", "text_hash"]).select("id", "grp", "text_hash", "stats.*").write.parquet(path)
     scored = spark.read.parquet(path).withColumn("base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")))
-    sound, root = scored.where(~F.col("base_failed")), F.sqrt(F.greatest("n_words", F.lit(1)))
+    sound = scored.where(~F.col("base_failed")).groupBy("grp", "text_hash").agg(*(F.min(c).alias(c) for c in ("n_words", "log_perplexity")))
+    root = F.sqrt(F.greatest("n_words", F.lit(1)))
     middle = sound.groupBy("grp").agg(F.percentile_approx("log_perplexity", 0.5, 1000).alias("middle"))
     away = F.abs(F.col("log_perplexity") - F.col("middle")) * root
     spread = _with_language(sound, middle).groupBy("grp", "middle").agg((1.4826 * F.percentile_approx(away, 0.5, 1000)).alias("spread"))

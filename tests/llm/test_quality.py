@@ -45,6 +45,18 @@ def test_perplexity_rejects_gibberish_and_keeps_prose(spark):
     assert len(kept) >= 78
 
 
+def test_copies_of_one_text_do_not_narrow_the_band(spark):
+    rng = random.Random(7)
+    usual = [" ".join(rng.choices("the storm moved over old hills and slow rivers before night fell".split(), k=150)) for _ in range(40)]
+    copied = " ".join(rng.choices("a quiet market town sold fresh bread near its small harbour".split(), k=150))
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(usual + [copied] * 60)], "doc_id long, text string, lang string")
+    rows = quality_verdicts(docs, most_repeated_percent=100).collect()
+    assert len(rows) == 100
+    assert sum(r.kept for r in rows if r.doc_id < 40) >= 38
+    once = docs.where("doc_id <= 40")
+    assert sorted(count_ngrams(docs).collect()) == sorted(count_ngrams(once).collect())
+
+
 def _documents(spark):
     rng = random.Random(8)
     texts = [" ".join(words(rng, rng.randint(0, 40))) for _ in range(30)]
