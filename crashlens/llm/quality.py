@@ -39,7 +39,8 @@ from crashlens.session import work_path
 ORDER = 5
 #: N-grams that an executor looks up at once, at most.
 BLOCK = 8_000_000
-WIDTH = 5.0
+#: Narrowest in half steps that kept 95% of the good texts in labelled samples without large groups of near copies.
+WIDTH = 3.0
 #: Least half-width of a band in log perplexity: long texts of one genre can be very alike.
 LEAST_WIDTH = 0.05
 #: Tasks that the documents of one language are dealt to when they meet its band.

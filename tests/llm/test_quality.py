@@ -45,6 +45,15 @@ def test_perplexity_rejects_gibberish_and_keeps_prose(spark):
     assert len(kept) >= 78
 
 
+def test_littered_prose_is_rejected(spark):
+    rng = random.Random(9)
+    usual = [" ".join(rng.choices("the storm moved over old hills and slow rivers before night fell".split(), k=150)) for _ in range(80)]
+    littered = usual[0].replace(" ", "#$% ", 1)  # corrupted text, made up for this test
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*usual, littered])], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality_verdicts(docs, most_repeated_percent=100, least_width=0).where("kept").collect()}
+    assert kept == set(range(80))
+
+
 def test_copies_of_one_text_do_not_narrow_the_band(spark):
     rng = random.Random(7)
     usual = [" ".join(rng.choices("the storm moved over old hills and slow rivers before night fell".split(), k=150)) for _ in range(40)]
