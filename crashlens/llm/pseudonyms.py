@@ -6,6 +6,9 @@ the count of valid values and permuted by a keyed Feistel network, which gives
 another valid value in the same format.  Equal values get equal pseudonyms in
 every document, different ones stay different, and who has the key can undo
 the permutation.
+
+Phone numbers written with +1 are replaced even if no such number can be
+dialled: the country code leaves no doubt what they are.
 """
 
 from __future__ import annotations
@@ -86,11 +89,17 @@ def _card(m: re.Match, key: bytes, undo: bool) -> str | None:
 
 def _phone(m: re.Match, key: bytes, undo: bool) -> str | None:
     digits = re.sub(r"[^0-9]", "", m[0])
-    country, own = digits[:-10], digits[-10:]
-    if own[0] < "2" or own[3] < "2":
+    country, area, exchange, line = digits[:-10], int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])
+    if area >= 200 and exchange >= 200:
+        area, exchange, line = _mixed([(area - 200, 800), (exchange - 200, 800), (line, 10_000)], key, undo)
+        area, exchange = area + 200, exchange + 200
+    elif m[0].startswith("+"):  # stays outside the dialling plan: 200 areas with any exchange, 800 with 200 exchanges
+        place = 1000 * area + exchange if area < 200 else 200_000 + 200 * (area - 200) + exchange
+        place, line = _mixed([(place, 360_000), (line, 10_000)], key, undo)
+        area, exchange = divmod(place, 1000) if place < 200_000 else (200 + (place - 200_000) // 200, place % 200)
+    else:
         return None
-    area, exchange, line = _mixed([(int(own[:3]) - 200, 800), (int(own[3:6]) - 200, 800), (int(own[6:]), 10_000)], key, undo)
-    return _refill(m[0], f"{country}{area + 200}{exchange + 200}{line:04}")
+    return _refill(m[0], f"{country}{area:03}{exchange:03}{line:04}")
 
 
 def _social(m: re.Match, key: bytes, undo: bool) -> str | None:

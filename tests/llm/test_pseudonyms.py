@@ -32,6 +32,18 @@ def test_format_stays_and_the_key_undoes_it():
     assert pseudonymise(text, b"other")[0] != new
 
 
+def test_phone_numbers_with_country_code_outside_the_dialling_plan():
+    # Made-up numbers: no area code or exchange starts with 0 or 1.
+    for area, exchange in [("017", "555"), ("199", "999"), ("000", "000"), ("200", "199"), ("415", "055"), ("999", "000")]:
+        text = f"+1 ({area}) {exchange}-7713 or +1 {area}-{exchange}-7713"
+        new, found = pseudonymise(text, b"key")
+        first, second = new.split(" or ")
+        assert found["phone"] == 2 and f"({area}) {exchange}-7713" not in new
+        assert [c for c in first if c.isdigit()] == [c for c in second if c.isdigit()]
+        assert first[4] < "2" or first[9] < "2"
+        assert pseudonymise(new, b"key", undo=True) == (text, found)
+
+
 def test_equal_values_stay_linked(spark):
     docs = odd_documents(spark, ["call +1 (415) 555-0134 now", "or +1 (415) 555-0134, 4111111111111111"])
     rows = {r.doc_id: r for r in with_pseudonyms(docs, b"key", out_col="found").collect()}
