@@ -68,53 +68,15 @@ def ingest_units(
     return _start(writer, available_now, processing_time).start()
 
 
-def _merged(parts: list[DataFrame]) -> DataFrame:
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return latest_versions(rows, UNIT_KEY, "EXTRACT_TS")
-
-
-def _base_and_deltas(spark: SparkSession, table_dir: str, upto: int | None = None) -> tuple[int, list[int]]:
-    bases = [v for v in completed_versions(spark, f"{table_dir}/base") if upto is None or v < upto]
-    base = bases[-1] if bases else -1
-    deltas = [
-        v
-        for v in completed_versions(spark, f"{table_dir}/delta")
-        if v > base and (upto is None or v <= upto)
-    ]
-    return base, deltas
-
-
-def _read_parts(spark: SparkSession, table_dir: str, base: int, deltas: list[int]) -> list[DataFrame]:
-    parts = [spark.read.schema(UNITS).parquet(version_path(f"{table_dir}/base", base))] if base >= 0 else []
-    if deltas:
-        paths = [version_path(f"{table_dir}/delta", v) for v in deltas]
-        parts.append(spark.read.schema(UNITS).parquet(*paths))
-    return parts
-
-
-def merge_batch_into_current(
-    spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int, compact_every: int = 8
-) -> None:
-    """Upsert one batch of units rows into the current-state table.
-
-    A new unit key is inserted; an existing key's row is replaced only by a
-    row with a greater ``EXTRACT_TS`` (equal ``EXTRACT_TS`` means an equal
-    row), so late re-deliveries of old versions change nothing.
-
-    The table is kept merge-on-read: the batch's own latest rows are
-    written as delta ``batch_id`` (work proportional to the batch, not to
-    the table), and once ``compact_every`` deltas have accumulated they
-    are folded into a new base snapshot.  Every folder is named by batch
-    id and replaced whole, so a replayed batch rewrites the same folders.
+def merge_batch_into_current(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Add one batch of units rows to the current-state table.
+
+    The batch's own latest rows are written as plain Parquet to a folder
+    named by batch id, which a replayed batch writes again.  Which row is a
+    unit's current one is decided on reading.
     """
-    delta = latest_versions(batch.select(*UNITS.fieldNames()), UNIT_KEY, "EXTRACT_TS")
-    write_version(delta.sortWithinPartitions(*UNIT_KEY), f"{table_dir}/delta", batch_id)
-    base, deltas = _base_and_deltas(spark, table_dir, upto=batch_id)
-    if len(deltas) >= compact_every:
-        compacted = _merged(_read_parts(spark, table_dir, base, deltas))
-        write_version(compacted.sortWithinPartitions(*UNIT_KEY), f"{table_dir}/base", batch_id)
+    latest = latest_versions(batch.select(*UNITS.fieldNames()), UNIT_KEY, "EXTRACT_TS")
+    write_version(latest, f"{table_dir}/delta", batch_id)
 
 
 def merge_units(
@@ -125,7 +87,6 @@ def merge_units(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    compact_every: int = 8,
 ) -> StreamingQuery:
     """Keep a current-state units table, one row per unit key, as extracts arrive.
 
@@ -135,21 +96,22 @@ def merge_units(
     arrivals = read_arrivals(spark, source_dir, UNITS, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch_into_current(spark, batch, table_dir, batch_id, compact_every)
+        merge_batch_into_current(spark, batch, table_dir, batch_id)
 
     writer = arrivals.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _start(writer, available_now, processing_time).start()
 
 
 def current_units(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-state units table written by :func:`merge_units`.
+    """The current-state units table written by :func:`merge_units`: one row per unit key.
 
-    The newest base snapshot, merged with the deltas written after it.
+    The row with the greatest ``EXTRACT_TS`` wins (equal ``EXTRACT_TS`` means
+    an equal row), so late re-deliveries of old versions change nothing.
+    Snapshots below ``base``, which older tables have, are read as well: their
+    earlier batches may have been deleted.
     """
-    base, deltas = _base_and_deltas(spark, table_dir)
-    parts = _read_parts(spark, table_dir, base, deltas)
-    if not parts:
+    folders = f"{table_dir}/base", f"{table_dir}/delta"
+    paths = [version_path(folder, v) for folder in folders for v in completed_versions(spark, folder)]
+    if not paths:
         return spark.createDataFrame([], UNITS)
-    if not deltas:
-        return parts[0]
-    return _merged(parts)
+    return latest_versions(spark.read.schema(UNITS).parquet(*paths), UNIT_KEY, "EXTRACT_TS")

@@ -142,10 +142,9 @@ def test_analyses_agree_with_duckdb_on_random_tables(spark, folder, units, perso
 @given(
     rows=st.lists(unit_row, min_size=1, max_size=16),
     cuts=st.lists(st.integers(0, 16), max_size=4),
-    compact_every=st.integers(1, 3),
     replay=st.booleans(),
 )
-def test_merge_equals_latest_versions_for_any_batching(spark, tmp_path_factory, rows, cuts, compact_every, replay):
+def test_merge_equals_latest_versions_for_any_batching(spark, tmp_path_factory, rows, cuts, replay):
     from crashlens.operators import latest_versions
     from crashlens.schemas import UNIT_KEY
     from crashlens.streaming.ingest import current_units, merge_batch_into_current
@@ -155,8 +154,8 @@ def test_merge_equals_latest_versions_for_any_batching(spark, tmp_path_factory,
     bounds = sorted({0, len(rows), *[min(c, len(rows)) for c in cuts]})
     for batch_id, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
         batch = _frame(spark, rows[lo:hi], UNITS)
-        merge_batch_into_current(spark, batch, table, batch_id, compact_every)
+        merge_batch_into_current(spark, batch, table, batch_id)
         if replay:
-            merge_batch_into_current(spark, batch, table, batch_id, compact_every)
+            merge_batch_into_current(spark, batch, table, batch_id)
     expected = latest_versions(_frame(spark, rows, UNITS), UNIT_KEY, "EXTRACT_TS")
     assert_same_rows(current_units(spark, table).collect(), expected.collect())

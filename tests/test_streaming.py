@@ -1,6 +1,7 @@
 """Streaming jobs: stop and restart give the batch answer, nothing twice."""
 
 import datetime
+from pathlib import Path
 
 import pytest
 
@@ -82,13 +83,22 @@ def test_merge_keeps_latest_version_across_restarts(spark, scratch, all_units):
     assert got == {1: "FORDX", 2: "KIA"}
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 100])
-def test_merge_replayed_batches_and_compaction_give_latest_versions(spark, scratch, all_units, compact_every):
+def test_merge_replayed_batches_give_latest_versions(spark, scratch, all_units):
     table = f"{scratch}/table"
     for batch_id, night in enumerate(NIGHTS):
         batch = spark.createDataFrame(night, UNITS)
-        I.merge_batch_into_current(spark, batch, table, batch_id, compact_every)
-        I.merge_batch_into_current(spark, batch, table, batch_id, compact_every)
+        I.merge_batch_into_current(spark, batch, table, batch_id)
+        I.merge_batch_into_current(spark, batch, table, batch_id)
+    expected = latest_versions(all_units, UNIT_KEY, "EXTRACT_TS")
+    assert_same_rows(I.current_units(spark, table).collect(), expected.collect())
+
+
+def test_merge_writes_only_the_batches_and_reads_older_snapshots(spark, scratch, all_units):
+    table, night = f"{scratch}/table", spark.createDataFrame(NIGHTS[-1], UNITS)
+    for batch_id in range(8):
+        I.merge_batch_into_current(spark, night, table, batch_id)
+    assert [x.name for x in Path(table).iterdir()] == ["delta"]
+    all_units.write.parquet(f"{table}/base/v=000000000003")
     expected = latest_versions(all_units, UNIT_KEY, "EXTRACT_TS")
     assert_same_rows(I.current_units(spark, table).collect(), expected.collect())
 
