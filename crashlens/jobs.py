@@ -20,6 +20,7 @@ from crashlens.plans import conformed as C
 from crashlens.plans import outcomes as O
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
+from crashlens.plans import records as H
 from crashlens.plans import report as R
 from crashlens.plans import steps as S
 from crashlens.schemas import UNIT_KEY, UNITS
@@ -469,3 +470,26 @@ def publish_shared_folders(spark: SparkSession, folder: str) -> DataFrame:
     folders = [(t.path.rsplit("/", 1)[1], t.output_name) for t in validate_targets(targets, results)]
     names = spark.createDataFrame(folders, "folder_name string, output_name string")
     return names.join(published_counts(spark, targets, results), "output_name").select("folder_name", "output_name", "format", "row_count")
+
+
+# -- whole records ----------------------------------------------------------
+
+def unit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history of every unit record as a table."""
+    history, path = H.unit_history(_units(spark, folder)), work_path(spark, "unit_history")
+    write_table(history, path, "parquet")
+    return read_written(spark, path, "parquet", history.schema)
+
+
+def standardised_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all six tables with uniform labels and report how each label was mapped."""
+    names = ("units", "primary_person", "charges", "damages", "endorse", "restricts")
+    return H.standardise_tables(spark, {name: _t(spark, folder, name) for name in names}, work_path(spark, "standardised"))
+
+
+def unit_case_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one nested case file per unit as JSON Lines."""
+    tables = (_t(spark, folder, name) for name in ("units", "primary_person", "charges", "endorse", "restricts"))
+    files, path = H.unit_case_files(*tables), work_path(spark, "case_files")
+    write_table(files, path, "json")
+    return read_written(spark, path, "json", files.schema)

@@ -19,13 +19,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.sources.csv import CSV_DIALECT, read_csv_typed
+from crashlens.sources.csv import CSV_DIALECT, LONE_NULL, escape_lone_column, read_csv_typed
 
 FORMATS = ("csv", "parquet", "orc", "json")
 
-#: NULL in a CSV file of one column.
-LONE_NULL = "\\N"
-
 log = logging.getLogger(__name__)
 
 
@@ -33,7 +30,7 @@ def _writer(df: DataFrame, fmt: str):
     w = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         w = w.options(**CSV_DIALECT).option("header", "true")
-        if len(df.columns) == 1:  # a line with nothing on it would not be read back
+        if len(df.columns) == 1:
             w = w.option("nullValue", LONE_NULL)
     elif fmt == "json":
         w = w.option("timestampFormat", CSV_DIALECT["timestampFormat"]).option("ignoreNullFields", "true")
@@ -56,6 +53,8 @@ def write_table(df: DataFrame, path: str, fmt: str, single_file: bool = False) -
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
     if single_file:
         df = df.repartition(1)
+    if fmt == "csv":
+        df = escape_lone_column(df)
     obs = Observation()
     _writer(df.observe(obs, F.count(F.lit(1)).alias("rows")), fmt).save(path)
     return int(obs.get["rows"])
@@ -63,12 +62,8 @@ def write_table(df: DataFrame, path: str, fmt: str, single_file: bool = False) -
 
 def read_written(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_table` back with declared types."""
-    if fmt == "csv" and len(schema) == 1:
-        field = schema.fields[0]
-        text = read_csv_typed(spark, path, T.StructType([T.StructField(field.name, T.StringType())]))
-        return text.select(F.nullif(F.col(f"`{field.name}`"), F.lit(LONE_NULL)).cast(field.dataType).alias(field.name))
     if fmt == "csv":
-        return read_csv_typed(spark, path, schema)
+        return read_csv_typed(spark, path, schema, multi_line=True)
     if fmt == "json":
         return (
             spark.read.schema(schema)
@@ -223,7 +218,7 @@ def published_counts(spark: SparkSession, targets: Mapping[str, object], results
     result = None
     for target in validate_targets(targets, results):
         if target.format == "csv":
-            df = read_csv_untyped(spark, target.path, header=True)
+            df = read_csv_untyped(spark, target.path, header=True, multi_line=True)
         else:
             df = spark.read.format(target.format).load(target.path)
         one = df.agg(F.count(F.lit(1)).alias("row_count")).select(

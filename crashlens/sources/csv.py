@@ -6,7 +6,12 @@ doubled (RFC 4180); surrounding white space is kept; timestamps carry
 microseconds and a zone offset.  A NULL is written as an empty unquoted
 field and an empty string as ``""``.  Spark would read both back as NULL,
 so readers map a quoted empty field to a marker first and turn the marker
-back into an empty string.
+back into an empty string.  In a file of one column a NULL would be a line
+with nothing on it, which readers skip, so there it is written as ``\\N``.
+
+A value may hold line breaks.  Reading it back needs ``multi_line``, which
+reads every file whole in one task; files written by many tasks are still
+read in parallel.
 
 No reader infers types unless asked to: inference is a full extra pass
 over the input and loses leading zeros of digit strings.  Columns are bound by the header's
@@ -37,22 +42,36 @@ CSV_DIALECT = {
 _EMPTY_MARK = "\u0000"
 _CORRUPT = "_corrupt_record"
 
+#: NULL in a file of one column.
+LONE_NULL = "\\N"
+
+
+def escape_lone_column(df: DataFrame) -> DataFrame:
+    """``df`` for a file of one column: a text that reads like its NULL gets one more backslash."""
+    field = df.schema.fields[0]
+    if len(df.columns) > 1 or not isinstance(field.dataType, T.StringType):
+        return df
+    text = F.col(f"`{field.name}`")
+    return df.select(F.when(text.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text).alias(field.name))
+
 
-def _reader(spark: SparkSession, multi_line: bool):
+def _reader(spark: SparkSession, multi_line: bool, columns: int):
     return (
         spark.read.options(**CSV_DIALECT)
         .option("emptyValue", _EMPTY_MARK)
+        .option("nullValue", LONE_NULL if columns == 1 else CSV_DIALECT["nullValue"])
         .option("multiLine", str(multi_line).lower())
     )
 
 
-def _restore_empty(df: DataFrame) -> DataFrame:
-    """Turn the empty-field marker back into the empty string it stands for."""
+def _restore_texts(df: DataFrame) -> DataFrame:
+    """Turn the marker of empty fields into empty strings, and undo :func:`escape_lone_column`."""
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType) and field.name != _CORRUPT:
-            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+            text = F.when(c.rlike(r"\A\\\\+N\z"), F.substring(c, 2, 1 << 30)).otherwise(c) if len(df.columns) == 1 else c
+            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(text)
         cols.append(c.alias(field.name))
     return df.select(*cols)
 
@@ -100,14 +119,14 @@ def read_csv_typed(
         raise ValueError(f"header lacks declared columns {lacking}: {header}")
     parse = _schema_in_header_order(header, declared)
     raw = (
-        _reader(spark, multi_line)
+        _reader(spark, multi_line, len(header))
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .schema(parse)
         .csv(path)
     )
-    return conform(_restore_empty(raw), declared, required)
+    return conform(_restore_texts(raw), declared, required)
 
 
 def read_csv_untyped(
@@ -126,13 +145,14 @@ def read_csv_untyped(
     guesses (an all-digit ZIP column becomes a number); declared types
     (:func:`read_csv_typed`) avoid both.
     """
+    columns = len(spark.read.options(**CSV_DIALECT).csv(path).columns)  # from the first line
     raw = (
-        _reader(spark, multi_line)
+        _reader(spark, multi_line, columns)
         .option("header", str(header).lower())
         .option("inferSchema", str(infer_types).lower())
         .csv(path)
     )
-    return _restore_empty(raw)
+    return _restore_texts(raw)
 
 
 @dataclass
@@ -173,7 +193,7 @@ def read_csv_with_quarantine(
     parse = _schema_in_header_order(header, declared)
     parse = T.StructType([*parse.fields, T.StructField(_CORRUPT, T.StringType(), True)])
     raw = (
-        _reader(spark, multi_line=False)
+        _reader(spark, False, len(header))
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
@@ -185,7 +205,7 @@ def read_csv_with_quarantine(
     staged = spark.read.parquet(staging_path)
     bad = staged.where(F.col(_CORRUPT).isNotNull()).select(F.col(_CORRUPT).alias("value"))
     bad.write.mode("overwrite").text(quarantine_path)
-    good = _restore_empty(staged.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT))
+    good = _restore_texts(staged.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT))
     rows = conform(good, declared)
     counts = staged.agg(
         F.count_if(F.col(_CORRUPT).isNull()).alias("loaded"),

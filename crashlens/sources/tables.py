@@ -47,23 +47,28 @@ def load_source_with_width(
     """Load one configured source, with the number of columns the source carries.
 
     ``spec`` is a path, or a mapping with ``path`` and optionally
-    ``format``.  Without a format, the path's extension decides and plain
+    ``format`` and, for CSV, ``multi_line``.  Without a format, the path's extension decides and plain
     paths are read as headed CSV.  A known table name is conformed to its
     declared schema; any other name, and an endorsement or restriction
     table whose columns differ from the declared ones, is loaded with the
     columns it carries (CSV as strings, since nothing is inferred).  The width is the
     number of columns in the source itself (the header, for CSV), before
     any conforming.
+
+    Quoted CSV values may hold line breaks, so each file is read whole in
+    one task.  Set ``multi_line`` to false where no value holds any, and
+    large files are split over many tasks.
     """
     path, fmt = spec if isinstance(spec, str) else spec["path"], source_format(spec)
     declared = schema_of(name)
+    multi_line = isinstance(spec, str) or bool(spec.get("multi_line", True))
     if fmt == "csv":
         if declared is not None:
             header = read_csv_header(spark, path)
             if name in LOOSE_TABLES and not _carries(header, declared):
-                return read_csv_untyped(spark, path, header=True), len(header)
-            return read_csv_typed(spark, path, declared, required=REQUIRED_COLUMNS.get(name)), len(header)
-        df = read_csv_untyped(spark, path, header=True)
+                return read_csv_untyped(spark, path, header=True, multi_line=multi_line), len(header)
+            return read_csv_typed(spark, path, declared, multi_line, REQUIRED_COLUMNS.get(name)), len(header)
+        df = read_csv_untyped(spark, path, header=True, multi_line=multi_line)
         return df, len(df.columns)
     if fmt == "json":
         reader = spark.read.option("timestampFormat", CSV_DIALECT["timestampFormat"])

@@ -14,6 +14,7 @@ from crashlens.plans import conformed as C
 from crashlens.plans import outcomes as O
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
+from crashlens.plans import records as H
 from crashlens.plans import steps as S
 
 from .helpers import assert_same_rows, duck
@@ -73,6 +74,9 @@ CASES = {
     "death_count_mismatches": (jobs.death_count_mismatches, O.DEATH_COUNT_MISMATCHES_SQL),
     "collision_partner_outcomes": (jobs.collision_partner_outcomes, O.COLLISION_PARTNER_OUTCOMES_SQL),
     "publish_shared_folders": (jobs.publish_shared_folders, jobs.PUBLISH_SHARED_FOLDERS_SQL),
+    "unit_history": (jobs.unit_history, H.UNIT_HISTORY_SQL),
+    "standardised_tables": (jobs.standardised_tables, H.STANDARDISED_TABLES_SQL),
+    "unit_case_files": (jobs.unit_case_files, H.UNIT_CASE_FILES_SQL),
     "crash_report": (jobs.crash_report, jobs.CRASH_REPORT_SQL),
     "crash_report_corrected": (jobs.crash_report_corrected, jobs.CRASH_REPORT_CORRECTED_SQL),
     "crash_report_on_latest": (jobs.crash_report_on_latest, jobs.CRASH_REPORT_ON_LATEST_SQL),

@@ -4,6 +4,7 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.schemas import UNITS
@@ -11,6 +12,7 @@ from crashlens.sinks import publish, read_written, validate_targets, write_table
 from crashlens.sources import (
     CSV_DIALECT,
     ingest_manifest,
+    load_source,
     read_csv_typed,
     read_csv_untyped,
     read_csv_with_quarantine,
@@ -230,3 +232,17 @@ def test_shared_folders_and_entries_without_a_result(spark, scratch):
     targets = _targets(scratch, note="monthly", output_1={"file_name": "x"}, output_2={"file_name": "x"}, output_11={"format": "avro"})
     rows = publish(spark, {"output_1": one, "output_2": two}, targets).collect()
     assert [(r.output_name, r.row_count) for r in rows] == [("output_2", 2)]
+
+
+def test_csv_keeps_line_breaks_quotes_and_texts_that_look_like_null(spark, tmp_path):
+    texts = ["a\nb", "a\r\nb", "\r", "say \"no\"\n", "\\N", "\\\\N", "\\", "", None, ",", " \n "]
+    for columns in ("CHARGE string", "CHARGE string, CRASH_ID long"):
+        df = spark.createDataFrame([(x, 1)[: columns.count(",") + 1] for x in texts], columns)
+        expected = sorted(map(str, df.collect()))
+        folder = f"{tmp_path}/{columns.count(',')}"
+        write_table(df, f"{folder}/written", "csv")
+        assert sorted(map(str, read_written(spark, f"{folder}/written", "csv", df.schema).collect())) == expected
+        targets = {"output_dir": folder, "output_1": {"format": "csv", "file_name": "published"}}
+        publish(spark, {"output_1": df}, targets)
+        loaded = load_source(spark, "notes", {"path": f"{folder}/published", "format": "csv"})
+        assert sorted(map(str, loaded.select(*(F.col(c).cast(t) for c, t in df.dtypes)).collect())) == expected
