@@ -17,6 +17,7 @@ from crashlens.llm.pieces import encode_texts
 from crashlens.llm.pseudonyms import with_pseudonyms
 from crashlens.llm.quality import quality_verdicts
 from crashlens.llm.credentials import KINDS, find_secrets
+from crashlens.llm.search import search
 from crashlens.llm.similar import near_duplicates
 from crashlens.llm.shards import byte_balanced_shards
 from crashlens.llm.toxicity import score_toxicity
@@ -116,3 +117,8 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None =
     key = key or spark.conf.get("spark.crashlens.pseudonymKey", "a public key for trials")
     made = with_pseudonyms(_table(spark, folder, "documents").select("doc_id", "text"), key.encode())
     return made.select("doc_id", "text", "replaced.*")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by the words they share."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

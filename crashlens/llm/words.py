@@ -74,6 +74,24 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False, most: int | None = None) -> np.ndarray:
+    """A 64-bit hash of each run of bytes, or of its first ``most``.  The runs are in order and do not overlap."""
+    values = _FOLDED_VALUE if fold_case else _BYTE_VALUE
+    out, k, n = np.empty(len(starts), np.uint64), 0, len(starts)
+    while k < n:
+        low = starts[k]
+        stop = max(k + 1, int(np.searchsorted(ends, low + _BLOCK, "right")))
+        size = int(ends[stop - 1] - low)
+        up, down = (_UP, _DOWN) if size <= len(_UP) else (_powers(_BASE, size), _powers(_INVERSE, size))
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(values[data[low : low + size]] * up[:size], out=sums[1:])
+        a, b = starts[k:stop] - low, ends[k:stop] - low
+        b = b if most is None else np.minimum(b, a + most)
+        out[k:stop] = (sums[b] - sums[a]) * down[a]
+        k = stop
+    return mix(out)
+
+
 class Words:
     """Words of a column of texts.
 
@@ -95,20 +113,7 @@ class Words:
 
     def hashes(self, fold_case: bool = False, most: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first ``most`` bytes, with A-Z read as a-z if asked."""
-        values = _FOLDED_VALUE if fold_case else _BYTE_VALUE
-        out, k, n = np.empty(len(self.starts), np.uint64), 0, len(self.starts)
-        while k < n:
-            low = self.starts[k]
-            stop = max(k + 1, int(np.searchsorted(self.ends, low + _BLOCK, "right")))
-            size = int(self.ends[stop - 1] - low)
-            up, down = (_UP, _DOWN) if size <= len(_UP) else (_powers(_BASE, size), _powers(_INVERSE, size))
-            sums = np.zeros(size + 1, np.uint64)
-            np.cumsum(values[self.data[low : low + size]] * up[:size], out=sums[1:])
-            a, b = self.starts[k:stop] - low, self.ends[k:stop] - low
-            b = b if most is None else np.minimum(b, a + most)
-            out[k:stop] = (sums[b] - sums[a]) * down[a]
-            k = stop
-        return mix(out)
+        return run_hashes(self.data, self.starts, self.ends, fold_case, most)
 
 
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
