@@ -21,8 +21,8 @@ from crashlens.llm.words import run_hashes, with_text_column
 
 #: Hashes in a fingerprint.  The likeness of two has a standard error of at most 0.05.
 HASHES = 128
-#: Phrases after which the dictionary starts anew, so that very long texts need no more memory.
-DICTIONARY = 1 << 18
+#: Bytes after which the dictionary starts anew, so that very long texts need no more memory.
+BLOCK = 1 << 20
 
 _DIGITS = 8
 
@@ -30,37 +30,46 @@ _DIGITS = 8
 class Parse:
     """A parse that can be copied and carried on, so that texts which start alike share the work."""
 
-    def __init__(self, dictionary: int = DICTIONARY):
-        self.dictionary, self.known, self.node, self.ends, self.at = dictionary, {}, 0, [], 0
+    def __init__(self, block: int = BLOCK):
+        self.block, self.at = block, 0
+        #: The phrases so far in order, the bytes after the last one, and the sizes of phrases that are forgotten.
+        self.known: dict[str, None] = {}
+        self.rest, self.sizes = "", []
 
     def copy(self) -> Parse:
-        other = Parse(self.dictionary)
-        other.known, other.node, other.ends, other.at = self.known.copy(), self.node, self.ends.copy(), self.at
+        other = Parse(self.block)
+        other.known, other.rest, other.sizes, other.at = self.known.copy(), self.rest, self.sizes.copy(), self.at
         return other
 
     def read(self, text: bytes) -> Parse:
         """Go on with more bytes of the text."""
-        known, node, ends, dictionary = self.known, self.node, self.ends, self.dictionary
-        for end, byte in enumerate(text, self.at + 1):
-            step = node << 8 | byte
-            node = known.get(step, 0)
-            if not node:
-                ends.append(end)
-                known[step] = len(known) + 1
-                if len(known) == dictionary:
-                    known.clear()
-        self.node, self.at = node, self.at + len(text)
+        known, now, low = self.known, self.rest, 0
+        while low < len(text):
+            high = low + self.block - self.at % self.block
+            for byte in text[low:high].decode("latin-1"):  # a character for each byte
+                now += byte
+                if now not in known:
+                    known[now] = None
+                    now = ""
+            self.at, low = self.at + len(text[low:high]), high
+            if self.at % self.block == 0:
+                self.sizes += map(len, known)
+                known.clear()
+        self.rest = now
         return self
 
     def bounds(self) -> np.ndarray:
         """Where the phrases begin and end.  The last one may repeat an earlier phrase."""
-        return np.array([0, *self.ends, *([self.at] if self.node else [])])
+        own = np.fromiter(map(len, self.known), np.int64, len(self.known))
+        return np.cumsum(np.concatenate([[0], np.array(self.sizes, np.int64), own, [len(self.rest)] if self.rest else []]), dtype=np.int64)
 
 
 def _digits(text: bytes, parse: Parse, hashes: int) -> str:
     bounds = parse.bounds()
     found = run_hashes(np.frombuffer(text, np.uint8), bounds[:-1], bounds[1:])
-    return np.unique((found >> np.uint64(32)).astype(np.uint32))[:hashes].astype(">u4").tobytes().hex()
+    ordered = np.sort((found >> np.uint64(32)).astype(np.uint32))
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)]
+    return ordered[new][:hashes].astype(">u4").tobytes().hex()
 
 
 def _same_start(a: bytes, b: bytes) -> int:

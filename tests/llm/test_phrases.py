@@ -24,7 +24,7 @@ def test_phrases_equal_a_parse_with_sets():
         bounds = Parse().read(text).bounds().tolist()
         assert {text[a:b] for a, b in zip(bounds, bounds[1:])} == _phrases(text)
         assert bounds[-1] == len(text)
-    assert Parse(2).read(b"aaaaaa").bounds().tolist() == [0, 1, 3, 4, 6]  # a, aa, and again
+    assert Parse(3).read(b"aaaaaa").bounds().tolist() == [0, 1, 3, 4, 6]  # a, aa, and again
 
 
 def test_texts_parsed_together_equal_texts_parsed_alone():
@@ -34,6 +34,8 @@ def test_texts_parsed_together_equal_texts_parsed_alone():
         texts = [text, *(text[: rng.randint(0, len(text))] + " ".join(words(rng, rng.randint(0, 20))).encode() for _ in range(3)), b"", text]
         rng.shuffle(texts)
         assert fingerprints(texts) == [fingerprints([x])[0] for x in texts]
+    cut = Parse(64).read(text[:100]).copy().read(text[100:])
+    assert cut.bounds().tolist() == Parse(64).read(text).bounds().tolist()
 
 
 def test_likeness_estimates_the_share_of_common_phrases(spark):
