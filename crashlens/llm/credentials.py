@@ -6,14 +6,15 @@ Markov models, one of random strings and one of ordinary words and
 identifiers: a string is reported if the log-likelihood ratio of the first
 to the second exceeds a threshold.
 
-The models learn from labelled samples: strings that the patterns found are
-random, words of ordinary text are not.  All of it is built from DataFrame
-functions.
+The models learn from labelled samples of the characters that candidates
+have: keys, made from hash values or found by the patterns, and ordinary
+strings, which are words of the texts joined the way paths, slugs and
+identifiers are, and rules.  All of it is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.session import work_path
@@ -31,31 +32,49 @@ SAMPLE_STRINGS = 20_000
 SAMPLE_DOCS = 2_000
 #: Least log-likelihood ratio of a string that is reported.
 LEAST_RATIO = 10.0
-_ALPHABET = 69
+#: How ordinary strings join words; the last one also capitalises them.
+JOINTS = ("-", "/", "_", "+", "=", "")
+#: Characters that rules consist of, and how many of each a sample holds.
+RULES, RULE = "-=_+/x0", 20_000
+_ALPHABET = 66
+#: By kind: pattern, the group that is the value, and how many characters the value has at least.
+_PATTERNS = ((ASSIGN, 2, 6), (ACCESS, 0, 20), (HEX, 0, 24), (CANDIDATE, 0, 20))
 #: Weight of a character's overall share in its share after another one.
 _PRIOR = 10
 
 
-def _matches(text: Column, pattern: str, kind: str, least: int, group: int = 0) -> Column:
-    """Array of (start, end, kind, value) of all matches whose ``group`` has ``least`` characters.
+def _pieces(text: Column) -> Column:
+    """Array of (kind, at, gap, size, value): each match in order, with the length of the text before it.
 
-    Spark returns matches without positions, so these are summed from the
-    lengths of the matches and of the pieces between them.
+    Spark returns matches without positions; :func:`_spans` sums these lengths.
     """
-    whole, value = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), lambda x: F.length(x)).alias("gap"), F.transform(whole, lambda x: F.length(x)).alias("size"), value.alias("value"))
-    kind_of = "struct<at:int,found:array<struct<start:int,end:int,kind:int,value:string>>>"
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:int,value:string>>").alias("found")).cast(kind_of)
+    none = F.array().cast("array<struct<kind:int,at:int,gap:int,size:int,value:string>>")
+    every = []
+    for kind, (pattern, group, _) in enumerate(_PATTERNS):
+        whole, value = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+        parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
+        named = F.transform(parts, lambda x, i: F.struct(F.lit(kind).alias("kind"), i.alias("at"), F.length(x["gap"]).alias("gap"), F.length(x["whole"]).alias("size"), x["value"].alias("value")))
+        every.append(F.when(F.coalesce(text.rlike(pattern), F.lit(False)), F.filter(named, lambda x: x["size"].isNotNull())).otherwise(none))
+    return F.concat(*every)
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        end = start + F.coalesce(x["size"], F.lit(0))
-        new = F.struct(start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"), x["value"].alias("value"))
-        found = F.when(F.length(x["value"]) >= least, F.concat(done["found"], F.array(new))).otherwise(done["found"])
-        return F.struct(end.alias("at"), found.alias("found")).cast(kind_of)
 
-    none = F.array().cast("array<struct<start:int,end:int,kind:int,value:string>>")
-    return F.when(F.coalesce(text.rlike(pattern), F.lit(False)), F.aggregate(parts, state, step, lambda done: done["found"])).otherwise(none)
+def _spans(found: DataFrame) -> DataFrame:
+    """Rows (of, start, end, kind, value) of all long enough matches, without random candidates that overlap another kind.
+
+    ``found`` has a row (of, pieces) for each text, so a window holds the
+    matches of one text.
+    """
+    each = found.where(F.size("pieces") > 0).dropDuplicates(["of"]).select("of", F.explode("pieces").alias("x")).select("of", "x.*")
+    own = Window.partitionBy("of", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    placed = each.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(own).cast("int")).withColumn("start", F.col("end") - F.col("size"))
+    least = F.element_at(F.array(*(F.lit(n) for _, _, n in _PATTERNS)), F.col("kind") + 1)
+    placed = placed.where(F.length("value") >= least).select("of", "start", "end", "kind", "value")
+    random, before = F.col("kind") == KINDS.index("random"), lambda *order: Window.partitionBy("of").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    furthest = F.max(F.when(~random, F.col("end"))).over(before("start", "kind"))
+    nearest = F.min(F.when(~random, F.col("start"))).over(before(F.desc("start"), F.desc("kind")))
+    seen = placed.withColumns({"furthest": furthest, "nearest": nearest})
+    hit = (F.coalesce("furthest", "start") > F.col("start")) | (F.coalesce("nearest", "end") < F.col("end"))
+    return seen.where(~(random & hit)).drop("furthest", "nearest")
 
 
 def _pairs(strings: DataFrame, label: Column) -> DataFrame:
@@ -91,6 +110,32 @@ def log_ratios(strings: DataFrame, counts: tuple[DataFrame, DataFrame]) -> DataF
     return pairs.groupBy(F.col("label").alias("hash")).agg(F.sum(F.col("n") * (F.log(chance[0]) - F.log(chance[1]))).alias("ratio"))
 
 
+def made_keys(spark: SparkSession, n: int) -> DataFrame:
+    """Rows (value) of ``n`` random strings: both kinds of base 64, letters and digits, hexadecimal, and capitals and digits."""
+    digest = F.sha2(F.col("id").cast("string").cast("binary"), 512)
+    base64 = F.base64(F.unhex(digest))
+    plain = F.translate(base64, "+/=", "")
+    kinds = [F.translate(base64, "=", ""), F.translate(base64, "+/=", "-_"), plain, F.substring(digest, 1, 64), F.upper(plain)]
+    return spark.range(n).select(F.element_at(F.array(*kinds), (F.col("id") % len(kinds) + 1).cast("int")).alias("value"))
+
+
+def ordinary_strings(texts: DataFrame) -> DataFrame:
+    """Distinct rows (value) of neighbouring words of ``text``, joined in each of the usual ways.
+
+    Words of 20 characters or more are left out, since they may be keys.
+    """
+    short = F.filter(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9]+"), F.lit(0)), lambda w: F.length(w) < 20)
+    words = texts.select(short.alias("words")).where(F.size("words") > 0)
+
+    def joined(i: Column) -> Column:
+        some = F.slice("words", i * 4 + 1, F.lit(4))
+        ways = [F.array_join(some, x) for x in JOINTS[:-1]] + [F.array_join(F.transform(some, lambda w: F.initcap(w)), JOINTS[-1])]
+        return F.element_at(F.array(*ways), (i % len(JOINTS) + 1).cast("int"))
+
+    every = F.sequence(F.lit(0), ((F.size("words") - 1) / 4).cast("int"))
+    return words.select(F.explode(F.transform(every, joined)).alias("value")).distinct()
+
+
 def find_secrets(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_ratio: float = LEAST_RATIO,
     sample_strings: int = SAMPLE_STRINGS, sample_docs: int = SAMPLE_DOCS, samples: DataFrame | None = None,
@@ -103,32 +148,30 @@ def find_secrets(
     ``samples`` (value, random) replaces the strings taken from ``docs``.
     """
     spark = docs.sparkSession
-    text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    base = F.array_sort(F.concat(_matches(text, ASSIGN, "assign", 6, 2), _matches(text, ACCESS, "access", 20), _matches(text, HEX, "hex", 24)))
-    found = texts.select("id", base.alias("base"), _matches(text, CANDIDATE, "random", 20).alias("candidates"))
-    free = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    path = work_path(spark, "secrets")
-    found.select("id", "base", free.alias("free")).write.parquet(path)
+    path = work_path(spark, "matches")
+    texts.select("id", F.xxhash64("id", "text").alias("of"), _pieces(F.coalesce("text", F.lit(""))).alias("pieces")).write.parquet(path)
     found = spark.read.parquet(path)
+    path = work_path(spark, "spans")
+    _spans(found).write.parquet(path)
+    spans = spark.read.parquet(path)
+    random = F.col("kind") == KINDS.index("random")
 
     if samples is None:
         by_hash = F.xxhash64("value")
-        secret = found.select(F.explode("base").alias("x")).select("x.value").distinct().orderBy(by_hash).limit(sample_strings)
-        words = F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_]{4,}"), F.lit(0)))
+        secret = spans.where(~random & (F.length("value") >= 20)).select("value").distinct().orderBy(by_hash).limit(sample_strings)
         chosen = texts.select(F.xxhash64("id").alias("chosen")).distinct().orderBy("chosen").limit(sample_docs)
         some = texts.join(F.broadcast(chosen), F.xxhash64("id") == F.col("chosen"), "left_semi")  # at most ``sample_docs`` hashes
-        usual = some.select(words.alias("value")).distinct().join(secret, "value", "left_anti").orderBy(by_hash).limit(sample_strings)
+        usual = ordinary_strings(some).join(secret, "value", "left_anti").orderBy(by_hash).limit(sample_strings)
+        rules = spark.range(1).select(F.explode(F.array(*(F.repeat(F.lit(c), F.lit(RULE)) for c in RULES))).alias("value"))
+        secret, usual = secret.union(made_keys(spark, sample_strings)), usual.union(rules)
         path = work_path(spark, "samples")
         secret.withColumn("random", F.lit(True)).unionByName(usual.withColumn("random", F.lit(False))).write.parquet(path)
         samples = spark.read.parquet(path)
-    strings = found.select(F.explode("free.value").alias("value")).distinct()
-    random = log_ratios(strings, markov_counts(samples)).where(F.col("ratio") > least_ratio)
-    spans = lambda xs: F.transform(xs, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))
-    of = F.xxhash64("id", "free")  # documents may share an id, so the id alone could gather many of them
-    more = found.select(of.alias("of"), F.explode("free").alias("x")).join(random, F.xxhash64("x.value") == F.col("hash"), "left_semi")
-    more = more.groupBy("of").agg(F.collect_set("x").alias("more"))
-    joined = found.join(more, of == F.col("of"), "left").withColumn("more", F.coalesce("more", F.array().cast(found.schema["free"].dataType)))
-    own = F.filter("free", lambda x: F.array_contains("more", x))
-    order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])
-    return joined.select(F.col("id").alias(id_col), F.array_sort(spans(F.concat("base", own)), order).alias("spans"))
+    strings = spans.where(random).select("value").distinct()
+    likely = log_ratios(strings, markov_counts(samples)).where(F.col("ratio") > least_ratio)
+    more = spans.where(random).join(likely, F.xxhash64("value") == F.col("hash"), "left_semi")
+    kept = spans.where(~random).union(more).groupBy("of").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("kept"))
+    in_order = F.transform("kept", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))
+    listed = F.coalesce(in_order, F.array().cast("array<struct<start:int,end:int,kind:int>>"))
+    return found.select("id", "of").join(kept, "of", "left").select(F.col("id").alias(id_col), listed.alias("spans"))

@@ -47,3 +47,37 @@ def test_random_strings_are_told_from_long_words(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     got = [(r.doc_id, [(x.start, x.end) for x in r.spans]) for r in find_secrets(docs, samples=samples).collect()]
     assert sorted(got, key=str) == sorted([(1, [(4, 36)]), (2, []), (None, [(0, 32)]), (None, [(1, 33)]), (None, []), (None, [(0, 32)])], key=str)
+
+
+def test_ordinary_long_strings_are_told_from_keys(spark):
+    rng = random.Random(12)
+    prose = """The index of the manual lists every package with its version, and readers find the source code, test data and
+    settings in the usual folders.  A local user may share a document, change the default name or remove old files.  News articles
+    about the winter market were read by many people in the town, while the quick brown fox jumps over the lazy dog on page 2024."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters + more, k=rng.randint(24, 60))) for more in ("", "-_", "+/") for _ in range(40)]
+    usual = ["-" * 40, "=" * 40, "_" * 25, "-=" * 20, "/usr/share/doc/packages/readme", "the-quick-brown-fox-jumps-over", "https://news.example.org/2024/05/17/winter-market-opens-in-the-old-town?page=2",
+             "maximum_number_of_open_connections", "src/main/resources/settings/default", "InternationalisationServiceFactory", "user=reader+name=example+page=12", "2024-05-17/2024-06-18/2024-07-19"]
+    texts = [*(f"see {x} here" for x in keys + usual), *(" ".join(rng.sample(prose.split(), 60)) for _ in range(200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id for r in find_secrets(docs).collect() if r.spans}
+    assert len(found & set(range(len(keys)))) >= 0.9 * len(keys)
+    assert [texts[k] for k in sorted(found) if k >= len(keys)] == []
+
+
+def test_matches_inside_others_are_not_reported_twice(spark):
+    key = "Zk3vQ9xT7bLw2Rf8Yp5sHd6N"
+    texts = [f"token={key} {key}", f"{key}-token={key}", f"{'ab12' * 6} x{'ab12' * 6}Q"]
+    rows = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for r, text in zip(rows, texts):
+        base = [x for x in r.spans if KINDS[x.kind] != "random"]
+        more = [x for x in r.spans if KINDS[x.kind] == "random"]
+        assert base and not any(a.start < b.end and b.start < a.end for a in more for b in base)
+    assert [(x.start, x.end) for x in rows[0].spans] == [(0, 30), (31, 55)]
+
+
+def test_a_text_of_very_many_hashes(spark):
+    rng = random.Random(1)
+    text = "\n".join("".join(rng.choices("0123456789abcdef", k=32)) for _ in range(50_000))
+    spans = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    assert [(x.start, x.end) for x in spans] == [(33 * k, 33 * k + 32) for k in range(50_000)]
