@@ -92,12 +92,13 @@ def labelled_words(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
     def start():
         return lambda texts, _: {"words": pa.array([r.view(np.int64) for r in distinct_words(texts)], pa.list_(pa.int64()))}
 
-    names = ["id", *(f"y{k}" for k in range(len(categories)))]
+    texts = texts.withColumn("place", F.xxhash64("id"))
+    names = ["id", "place", *(f"y{k}" for k in range(len(categories)))]
     found = with_text_column(texts, "text", "found", "words array<long>", start, names).select(*names, "found.words").toArrow()
-    order = np.argsort([hash(x) for x in found.column("id").to_pylist()], kind="stable")
+    order = np.argsort(found.column("place").to_numpy(), kind="stable")
     words = found.column("words").combine_chunks()
     rows = [words[int(i)].values.to_numpy().view(np.uint64) for i in order]
-    return rows, np.column_stack([found.column(c).to_numpy()[order] for c in names[1:]])
+    return rows, np.column_stack([found.column(c).to_numpy()[order] for c in names[2:]])
 
 
 def score_toxicity(

@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.logistic import SparseRows, chances, fit_logistic
+from crashlens.llm.url_labels import labelled_urls
 from crashlens.llm.words import mix, utf8, with_text_column
 
 #: Lengths of the n-grams and the number of hash slots they share.
 LENGTHS, SLOTS = (3, 4, 5), 1 << 16
+#: Penalty on the weights, chosen on held-out addresses of the default labels.
+PENALTY = 0.1
 #: Labelled addresses that the model is fitted on, at most.
 SAMPLE = 10_000
 
@@ -65,7 +68,7 @@ def fit_urls(labelled: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, flo
     rows = labelled.select(F.col("address").cast("string"), F.col("blocked").cast("int")).dropna().distinct()
     rows = rows.orderBy(F.xxhash64("address"), "address", "blocked").limit(sample).toArrow()
     slots = SparseRows(_slots(rows.column("address").combine_chunks())) if rows.num_rows else SparseRows([])
-    weights, _, bias = fit_logistic(slots, rows.column("blocked").to_numpy().astype(float), SLOTS)
+    weights, _, bias = fit_logistic(slots, rows.column("blocked").to_numpy().astype(float), SLOTS, l2=PENALTY)
     return weights, bias
 
 
@@ -74,8 +77,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: Dat
 
     ``rules`` are (host with start of path, ``allow`` or ``block``); the
     longest that fits decides.  Otherwise the page is blocked if the model
-    gives it a probability over one half.  Without ``labelled`` (address,
-    blocked), the model learns from the addresses that the rules decide.
+    gives it a probability over one half.  The model learns from ``labelled``
+    (address, blocked), by default the table of :mod:`crashlens.llm.url_labels`.
     Null urls and those without ``://`` have an empty host and path, fit no
     rule and are judged by the model's bias alone.  Repeated rows are judged
     alike.
@@ -84,9 +87,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: Dat
     parsed = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     parsed = parsed.select("*", rule.alias("rule"), verdict.alias("decided"), F.concat("host", "path").alias("address"))
-    if labelled is None:
-        labelled = parsed.where(F.col("decided").isNotNull()).select("address", (F.col("decided") == "block").cast("int").alias("blocked"))
-    weights, bias = fit_urls(labelled, sample)
+    weights, bias = fit_urls(labelled_urls(pages.sparkSession) if labelled is None else labelled, sample)
 
     def start():
         return lambda addresses, _: {"p": chances(SparseRows(_slots(addresses)).sums(weights) + bias).tolist()}
