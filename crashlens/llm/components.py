@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.joins import join_counted
 from crashlens.session import shared_dir
 
 
@@ -14,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node links its larger
     neighbours to the smallest one it knows, then its smaller neighbours.
     Every step keeps at most as many edges as before, so a node with very
-    many neighbours costs no more than its edges.  The edges are written to
+    many neighbours costs no more than its edges, which stay dealt over many
+    tasks.  The edges are written to
     the shared checkpoint folder after each round.
     """
     shared_dir(edges.sparkSession)
@@ -22,10 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("x"))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
+        large = join_counted(both, least, "a", "n").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        small = join_counted(large, least, "a", "n").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("x"))
         edges = small.select("x.a", F.col("x.m").alias("b")).where("a != b").distinct().checkpoint()
         now = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
         if now == state:

@@ -25,12 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.joins import join_counted
 from crashlens.session import work_path
 
 #: Turns that a round strips, at most.
 STRIDE = 16
-#: A node counts as a frequent parent if it has more than one in so many nodes as children: there are no more such parents.
-FREQUENT = 1000
 #: Ids that differ only in so many lower bits are joined into one piece before they are hashed.
 _PIECE_BITS = 10
 
@@ -117,19 +116,6 @@ def _peel(stubs: DataFrame, low: int, stride: int) -> DataFrame:
     )
 
 
-def _with_parent(nodes: DataFrame) -> DataFrame:
-    """Add ``parent_first``, the first conversation of each node's parent.
-
-    Children of frequent parents find them in a broadcast of at most
-    ``FREQUENT`` rows; the others meet in a join without hot keys.
-    """
-    total = nodes.count()
-    parents = nodes.select(F.col("key").alias("parent"), F.col("first").alias("parent_first"), (F.col("children") * FREQUENT > total).alias("frequent"))
-    frequent = F.broadcast(parents.where("frequent").drop("frequent"))
-    rest = nodes.join(frequent, "parent", "left_anti").join(parents.where("not frequent").drop("frequent"), "parent", "left")
-    return nodes.join(frequent, "parent").unionByName(rest)
-
-
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None, stride: int = STRIDE) -> DataFrame:
     """One row for each distinct sequence of first turns, the empty one included.
 
@@ -190,6 +176,8 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     found.append(root.select(_key(none).alias("key"), F.lit(None).cast("array<bigint>").alias("parent"), F.lit(0).alias("depth"), "n", "first", "end", "children", F.greatest("leaves", F.lit(1)).alias("leaves"), "saved"))
     path = work_path(spark, "trie")
     reduce(DataFrame.unionByName, found).write.parquet(path)
-    named = _with_parent(spark.read.parquet(path)).join(_hash_ids(members).withColumnRenamed("first", "end"), "end", "left")
+    nodes = spark.read.parquet(path)
+    parents = nodes.where("children > 0").select(F.col("key").alias("parent"), F.col("first").alias("parent_first"), F.col("children").alias("among"))
+    named = join_counted(nodes, parents, "parent", "among", "left").join(_hash_ids(members).withColumnRenamed("first", "end"), "end", "left")
     as_long = {"conv_id": "first", "depth": "depth", "parent_conv_id": "parent_first", "n_convs": "n", "n_children": "children", "n_leaves": "leaves", "saved_tokens": "saved"}
     return named.select(*(F.col(c).cast("long").alias(name) for name, c in as_long.items()), F.coalesce("ids_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"))
