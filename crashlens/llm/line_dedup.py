@@ -6,11 +6,14 @@ reach ``least_words`` words form a window, and the line with the smallest
 hash in it is its fingerprint.  A repeated passage holds the same windows as
 its first copy, so it shares their fingerprints with it, at the same places.
 
-Each window is joined to the earliest place in the corpus with an equal
-window.  From the fingerprint the match is extended line by line in both
-directions, and the matching lines go from the later place.  A window
-matches one place only, however often the passage occurs, so the work grows
-with the text and not with the square of the copies.
+Only lines that are some window's fingerprint are kept, each with the windows
+it stands for.  Those whose line is the fingerprint of no other place are
+dropped, which in ordinary text is most of them.  The windows of the rest are
+joined to the earliest place in the corpus with an equal window.  From the
+fingerprint the match is extended line by line in both directions, and the
+matching lines go from the later place.  A window matches one place only,
+however often the passage occurs, so the work grows with the text and not
+with the square of the copies.
 
 Lines travel as hashes; only the last step moves texts.  All of it is built
 from DataFrame functions.
@@ -21,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.joins import join_counted
 from crashlens.session import work_path
 
 LEAST_WORDS = 50
@@ -35,10 +39,12 @@ def _same_from_start(a: Column, b: Column) -> Column:
     return F.when(first_other == 0, F.size(a)).otherwise(first_other - 1).cast("int")
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """Rows (key, runs): the runs of lines that repeat an earlier passage, for each document with any.
+def line_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """Rows (key, id, own, windows): the lines that are fingerprints.
 
-    ``key`` is the hash of id and text; ``runs`` holds (first, last) line numbers.
+    ``key`` is the hash of id and text.  ``own`` has the line's hash and
+    number, and the lines before and after it as far as windows reach.
+    ``windows`` are the hashes of the windows it is the fingerprint of.
     """
     lines = F.transform(
         F.split(F.coalesce(F.col("text"), F.lit("")), _NEXT_LINE, -1),
@@ -62,12 +68,27 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     behind = Window.partitionBy("key").orderBy("end").rangeBetween(1 - least_words, 0)
     none = F.array().cast("array<bigint>")
     rows = rows.withColumn("behind", F.reverse(F.collect_list("h").over(behind))).withColumn("ahead", F.collect_list("h").over(ahead))
-    place = F.struct("line", F.coalesce(F.lag("behind").over(by_start), none).alias("before"), F.coalesce(F.lead("ahead").over(by_start), none).alias("after"))
+    place = F.struct("h", "line", F.coalesce(F.lag("behind").over(by_start), none).alias("before"), F.coalesce(F.lead("ahead").over(by_start), none).alias("after"))
     rows = rows.withColumns({"reach": F.max("end").over(ahead), "place": place})
     windows = rows.withColumn("own", F.min_by("place", F.struct("h", "line")).over(ahead)).where(F.col("reach") - F.col("start") >= least_words)
-    windows = windows.select("key", "id", "line", F.xxhash64("ahead").alias("window"), "own")
-    firsts = windows.groupBy("window").agg(F.min(F.struct("id", "key", "line", "own")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(firsts, "window").where("key != first.key or line != first.line")
+    return windows.groupBy("key", "id", "own").agg(F.collect_list(F.xxhash64("ahead")).alias("windows"))
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """Rows (key, runs): the runs of lines that repeat an earlier passage, for each document with any.
+
+    ``key`` is the hash of id and text; ``runs`` holds (first, last) line numbers.
+    """
+    spark = docs.sparkSession
+    path = work_path(spark, "fingerprints")
+    line_fingerprints(docs, id_col, text_col, least_words).withColumn("h", F.col("own.h")).write.parquet(path)
+    marks = spark.read.parquet(path)
+    again = marks.groupBy("h").agg(F.count("*").alias("among")).where("among > 1")
+    path = work_path(spark, "windows")
+    join_counted(marks, again, "h", "among").select("key", "id", "own", F.explode("windows").alias("window")).write.parquet(path)
+    windows = spark.read.parquet(path)
+    firsts = windows.groupBy("window").agg(F.min(F.struct("id", "key", "own")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = join_counted(windows, firsts, "window", "n").where("key != first.key or own.line != first.own.line")
     first, last = F.col("own.line") - _same_from_start(F.col("own.before"), F.col("first.own.before")), F.col("own.line") + _same_from_start(F.col("own.after"), F.col("first.own.after"))
     return later.select("key", F.struct(first.alias("first"), last.alias("last")).alias("run")).groupBy("key").agg(F.collect_set("run").alias("runs"))
 

@@ -1,6 +1,6 @@
 import random
 
-from crashlens.llm.line_dedup import remove_repeated_passages
+from crashlens.llm.line_dedup import line_fingerprints, remove_repeated_passages
 from tests.llm.helpers import empty_documents, odd_documents, words
 
 
@@ -48,3 +48,14 @@ def test_a_copy_becomes_empty(spark):
     text = "\n".join(" ".join(words(random.Random(k), 30)) for k in range(4))
     out = remove_repeated_passages(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")).orderBy("doc_id").collect()
     assert [(r.text, r.removed_lines) for r in out] == [(text, 0), ("", 4)]
+
+
+def test_few_lines_are_fingerprints_and_every_window_has_one(spark):
+    rng = random.Random(7)
+    texts = ["\n".join(" ".join(words(rng, 10)) for _ in range(60)) for _ in range(20)]
+    marks = line_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sum(len(r.windows) for r in marks) == 20 * 56  # a window has five lines
+    assert len(marks) < 0.45 * 20 * 60
+    for doc in range(20):
+        places = sorted(r.own.line for r in marks if r.id == doc)
+        assert max(b - a for a, b in zip([-1, *places], [*places, 60])) <= 5
