@@ -1,10 +1,9 @@
 """Results maintained as extracts stream in.
 
-Both jobs keep their running aggregate in Spark's state store, so a
-micro-batch touches only the groups its rows fall into, and the checkpoint
-makes a restart resume without counting anything twice.  After each
-micro-batch the whole (small) result is written as a new version of the
-result table (see :mod:`crashlens.streaming.versioned`).
+Each micro-batch stores the rows that no earlier one brought, adds their
+sums to the result of the batch before, and writes the whole (small) result
+as a new version (see :mod:`crashlens.streaming.versioned`).  A batch that runs
+again starts from the same earlier result, so nothing counts twice.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from crashlens.functions import mentions_speed
 from crashlens.functions.time import utc_day
 from crashlens.operators import latest_versions
 from crashlens.schemas import CHARGES, UNIT_KEY, UNITS
-from crashlens.streaming.ingest import _start, read_arrivals
-from crashlens.streaming.versioned import read_current, write_version
+from crashlens.streaming.ingest import UNIT_VERSION, _start, read_arrivals
+from crashlens.streaming.versioned import read_current, store_new_rows, write_version
 
 DAILY_CASUALTIES = T.StructType(
     [
@@ -39,11 +38,12 @@ SPEEDING_BY_MAKE = T.StructType(
 )
 
 
-def _publish_versions(table_dir: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, table_dir, batch_id)
-
-    return publish
+def _add_to_result(fresh: DataFrame, table_dir: str, batch_id: int, schema: T.StructType, group: list[str]) -> None:
+    """Write the result of the batch before plus the sums of ``fresh`` as the next version."""
+    spark = fresh.sparkSession
+    both = read_current(spark, table_dir, schema, before=batch_id).unionByName(fresh)
+    sums = [F.sum(c).alias(c) for c in schema.fieldNames() if c not in group]
+    write_version(both.groupBy(*group).agg(*sums), table_dir, batch_id)
 
 
 def daily_casualties_by_state(
@@ -59,24 +59,20 @@ def daily_casualties_by_state(
 
     Rows equal in every column count once; rows without a crash time are
     left out.  A row arriving months after its crash still counts on its
-    crash day: the aggregate is keyed by the crash day, not by arrival, and
-    its state (one row per day and state) is kept whole.
+    crash day.
     """
     arrivals = read_arrivals(spark, source_dir, UNITS, max_files_per_trigger)
-    rows = (
-        arrivals.dropDuplicates(UNITS.fieldNames())
-        .where(F.col("CRASH_TS").isNotNull())
-    )
-    daily = rows.groupBy(utc_day("CRASH_TS").alias("CRASH_DAY"), "VEH_LIC_STATE_ID").agg(
-        F.count(F.lit(1)).alias("UNIT_ROWS"),
-        F.coalesce(F.sum("TOT_INJRY_CNT"), F.lit(0)).cast("bigint").alias("INJURIES"),
-        F.coalesce(F.sum("DEATH_CNT"), F.lit(0)).cast("bigint").alias("DEATHS"),
-    )
-    writer = (
-        daily.writeStream.outputMode("complete")
-        .foreachBatch(_publish_versions(table_dir))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where("CRASH_TS IS NOT NULL").select(*UNIT_VERSION, "CRASH_TS", "VEH_LIC_STATE_ID", "TOT_INJRY_CNT", "DEATH_CNT")
+        fresh = store_new_rows(spark, rows, f"{table_dir}/rows", batch_id, UNIT_VERSION)
+        daily = fresh.select(
+            utc_day("CRASH_TS").alias("CRASH_DAY"), "VEH_LIC_STATE_ID", F.lit(1).cast("long").alias("UNIT_ROWS"),
+            F.coalesce("TOT_INJRY_CNT", F.lit(0)).cast("long").alias("INJURIES"), F.coalesce("DEATH_CNT", F.lit(0)).cast("long").alias("DEATHS"),
+        )
+        _add_to_result(daily, table_dir, batch_id, DAILY_CASUALTIES, ["CRASH_DAY", "VEH_LIC_STATE_ID"])
+
+    writer = arrivals.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
     return _start(writer, available_now, processing_time).start()
 
 
@@ -106,21 +102,13 @@ def speeding_charges_by_make(
     match a unit.
     """
     arrivals = read_arrivals(spark, charges_dir, CHARGES, max_files_per_trigger)
-    speeding = (
-        arrivals.dropDuplicates(CHARGES.fieldNames())
-        .where(mentions_speed())
-        .select(*UNIT_KEY)
-    )
-    per_make = (
-        speeding.join(unit_makes, UNIT_KEY)
-        .groupBy("VEH_MAKE_ID")
-        .agg(F.count(F.lit(1)).alias("SPEEDING_CHARGES"))
-    )
-    writer = (
-        per_make.writeStream.outputMode("complete")
-        .foreachBatch(_publish_versions(table_dir))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        fresh = store_new_rows(spark, batch.where(mentions_speed()), f"{table_dir}/rows", batch_id, CHARGES.fieldNames())
+        per_make = fresh.join(unit_makes, UNIT_KEY).select("VEH_MAKE_ID", F.lit(1).cast("long").alias("SPEEDING_CHARGES"))
+        _add_to_result(per_make, table_dir, batch_id, SPEEDING_BY_MAKE, ["VEH_MAKE_ID"])
+
+    writer = arrivals.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
     return _start(writer, available_now, processing_time).start()
 
 

@@ -7,9 +7,9 @@ Spark replays an unfinished micro-batch, and both sinks make a replay
 harmless.
 
 Re-delivered rows are exact copies, ``EXTRACT_TS`` included.  An extract may
-arrive at any time after newer ones, so nothing is dropped for being late:
-the de-duplication state keeps every row seen, on disk with the RocksDB
-state store.
+arrive at any time after newer ones, so nothing is dropped for being late.
+Repeats are found in the stored rows of the same extract days; the streams
+themselves keep no state.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.operators import latest_versions
 from crashlens.schemas import UNIT_KEY, UNITS
-from crashlens.streaming.versioned import completed_versions, version_path, write_version
+from crashlens.streaming.versioned import completed_versions, read_batches, store_new_rows, version_path, write_version
+
+#: Rows of ``units`` that are equal in these columns are copies of each other.
+UNIT_VERSION = [*UNIT_KEY, "EXTRACT_TS"]
 
 
 def read_arrivals(
@@ -49,25 +52,29 @@ def ingest_units(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append arriving units rows to a Parquet table, dropping rows already ingested.
-
-    A row equal in every column to one ingested before, in this or an
-    earlier micro-batch, is dropped.  The file sink commits each batch to
-    its metadata log exactly once, so a restart neither loses nor repeats
-    rows.  With ``available_now`` the query processes what has arrived and
-    stops; otherwise it keeps running on ``processing_time``.
+    """Append arriving units rows to a table, dropping rows already ingested.
+
+    A row equal to one ingested before, in this or an earlier micro-batch, is
+    dropped (see :func:`~crashlens.streaming.versioned.store_new_rows`).  Each
+    batch has its own folder, which a batch that runs again replaces, so a
+    restart neither loses nor repeats rows.  Read the table with
+    :func:`ingested_units`.  With ``available_now`` the query processes what
+    has arrived and stops; otherwise it keeps running on ``processing_time``.
     """
     arrivals = read_arrivals(spark, source_dir, UNITS, max_files_per_trigger)
-    fresh = arrivals.dropDuplicates(UNITS.fieldNames())
-    writer = (
-        fresh.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", target_dir)
-    )
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        store_new_rows(spark, batch, target_dir, batch_id, UNIT_VERSION)
+
+    writer = arrivals.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir)
     return _start(writer, available_now, processing_time).start()
 
 
+def ingested_units(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The table written by :func:`ingest_units`: every distinct row once."""
+    return read_batches(spark, target_dir, UNITS)
+
+
 def merge_batch_into_current(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int) -> None:
     """Add one batch of units rows to the current-state table.
 

@@ -1,11 +1,10 @@
 """Keep the published corrected report current as extracts of all tables arrive.
 
 Each of units, primary_person, charges and damages is read as its own
-file stream.  Every micro-batch is appended to that table's bronze copy
-(an append-only log with periodic compaction, see
-:mod:`crashlens.streaming.versioned`) and the ten outputs of the corrected
-report are then republished from the bronze tables.  Outputs are written to staging folders and moved into
-place, so readers never see a half-written output; republishing is
+file stream.  Every micro-batch is added to that table's bronze copy as
+a plain folder (see :mod:`crashlens.streaming.versioned`), and the ten outputs
+of the corrected report are then republished from the bronze tables.
+Outputs are written to staging folders and moved into place, so readers never see a half-written output; republishing is
 serialised, so concurrent streams never interleave their writes; a batch
 that a republish started after its append already covers does not
 trigger another one, and only outputs whose analysis reads a table that
@@ -30,7 +29,7 @@ from crashlens.plans.report import CORRECTED, build_results
 from crashlens.schemas import TABLES
 from crashlens.sinks import publish, validate_targets
 from crashlens.streaming.ingest import _start, read_arrivals
-from crashlens.streaming.versioned import append_to_log, read_log
+from crashlens.streaming.versioned import read_batches, write_version
 
 REFRESH_TABLES = ("units", "primary_person", "charges", "damages")
 
@@ -38,7 +37,7 @@ REFRESH_TABLES = ("units", "primary_person", "charges", "damages")
 def bronze_tables(spark: SparkSession, bronze_dir: str) -> dict[str, DataFrame]:
     """Everything received so far, per table (empty tables before any arrival)."""
     return {
-        name: read_log(spark, f"{bronze_dir.rstrip('/')}/{name}", TABLES[name])
+        name: read_batches(spark, f"{bronze_dir.rstrip('/')}/{name}", TABLES[name])
         for name in REFRESH_TABLES
     }
 
@@ -96,7 +95,7 @@ def refresh_report(
         table_bronze = f"{bronze_dir.rstrip('/')}/{name}"
 
         def on_batch(batch: DataFrame, batch_id: int, name: str = name, table_bronze: str = table_bronze) -> None:
-            append_to_log(spark, batch, table_bronze, batch_id)
+            write_version(batch, table_bronze, batch_id)
             with counter:
                 progress["appended"] += 1
                 changed.add(name)

@@ -1,43 +1,40 @@
-"""Tables whose every state is a complete, immutable version folder.
-
-A streaming job that replaces a table after each micro-batch writes the
-new state to ``<table>/v=<batch id>``; an append-only table keeps each
-micro-batch as an increment and folds increments into a base now and then.  Spark marks a completed write with
-a ``_SUCCESS`` file, and readers take the highest completed version, so a
-reader never sees a half-written table, and a batch replayed after a
-failure simply writes its version again.  Earlier versions are kept for
-readers still using them; pruning them is a retention decision left to
-the table's owner.
+"""Tables kept as one plain Parquet folder for each micro-batch.
+
+Micro-batch 12 writes ``<table>/v=000000000012``.  Spark marks a completed
+write with a ``_SUCCESS`` file and readers take completed folders only, so
+they never see half a batch.  A batch that runs again after a failure writes
+its folder again.  Nothing is rewritten or removed later on.
+
+A table either holds its whole state in every folder (:func:`read_current`)
+or only what each batch added (:func:`read_batches`).
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v=(\d+)$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+_DAY = "EXTRACT_DAY"
 
 
 def completed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers below ``table_dir`` whose write completed, ascending."""
-    fs, root = _fs(spark, table_dir)
+    """Batch ids below ``table_dir`` whose write completed, ascending."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(table_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         m = _VERSION.match(status.getPath().getName())
-        if status.isDirectory() and m:
-            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                found.append(int(m.group(1)))
+        if m and fs.exists(path(status.getPath(), "_SUCCESS")):
+            found.append(int(m.group(1)))
     return sorted(found)
 
 
@@ -52,48 +49,17 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     return path
 
 
-def _log_parts(spark: SparkSession, log_dir: str, upto: int | None = None) -> tuple[int, list[int]]:
-    bases = [v for v in completed_versions(spark, f"{log_dir}/base") if upto is None or v < upto]
-    base = bases[-1] if bases else -1
-    increments = [
-        v
-        for v in completed_versions(spark, f"{log_dir}/increment")
-        if v > base and (upto is None or v <= upto)
-    ]
-    return base, increments
-
-
-def _log_paths(log_dir: str, base: int, increments: list[int]) -> list[str]:
-    paths = [version_path(f"{log_dir}/base", base)] if base >= 0 else []
-    return paths + [version_path(f"{log_dir}/increment", v) for v in increments]
-
+def _read(spark: SparkSession, table_dir: str, schema: T.StructType, versions: Sequence[int]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).option("basePath", table_dir)
+    return reader.parquet(*(version_path(table_dir, v) for v in versions)).select(schema.fieldNames())
 
-def append_to_log(
-    spark: SparkSession, rows: DataFrame, log_dir: str, batch_id: int, compact_every: int = 16
-) -> None:
-    """Append one micro-batch to an append-only table, compacting now and then.
 
-    The batch is written as increment ``batch_id``.  Once ``compact_every``
-    increments follow the newest base, all of them are rewritten with that
-    base into base ``batch_id``, so readers open one base and a bounded
-    number of small increments.  Every folder is named by batch id and
-    replaced whole, so a replayed batch writes the same folders again.
-    """
-    schema = rows.schema
-    write_version(rows, f"{log_dir}/increment", batch_id)
-    base, increments = _log_parts(spark, log_dir, upto=batch_id)
-    if len(increments) >= compact_every:
-        merged = spark.read.schema(schema).parquet(*_log_paths(log_dir, base, increments))
-        write_version(merged, f"{log_dir}/base", batch_id)
-
-
-def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
-    """Every row appended to a table written by :func:`append_to_log`."""
-    base, increments = _log_parts(spark, log_dir)
-    paths = _log_paths(log_dir, base, increments)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of all completed batches (below ``before`` if given)."""
+    versions = [v for v in completed_versions(spark, table_dir) if before is None or v < before]
+    return _read(spark, table_dir, schema, versions)
 
 
 def read_current(
@@ -101,6 +67,26 @@ def read_current(
 ) -> DataFrame:
     """The highest completed version (below ``before`` if given); empty if none."""
     versions = [v for v in completed_versions(spark, table_dir) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table_dir, versions[-1]))
+    return _read(spark, table_dir, schema, versions[-1:])
+
+
+def store_new_rows(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int, key: Sequence[str]) -> DataFrame:
+    """Add the rows of a batch whose ``key`` no earlier batch brought, and return them.
+
+    NULL equals NULL in the key, which includes ``EXTRACT_TS``.  Stored rows
+    are kept apart by the UTC day of their extract, and a batch is compared
+    with those of its own days only.  So the work follows the batch and not
+    the history, however late an extract arrives, and no stream state is
+    needed.
+    """
+    schema = T.StructType([*batch.schema.fields, T.StructField(_DAY, T.StringType())])
+    # Days since 1970, so that neither the session's time zone nor calendar matters.
+    day = F.floor(F.unix_micros("EXTRACT_TS") / F.lit(86_400_000_000)).cast("string")
+    rows = batch.dropDuplicates(list(key)).withColumn(_DAY, F.coalesce(day, F.lit("none")))
+    days = [r[0] for r in rows.select(_DAY).distinct().collect()]  # at most the days of the calendar
+    stored = read_batches(spark, table_dir, schema, before=batch_id).where(F.col(_DAY).isin(days))
+    stored = stored.select(*(F.col(c).alias(f"stored_{c}") for c in key))
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in key))
+    path = version_path(table_dir, batch_id)
+    rows.join(stored, same, "left_anti").write.partitionBy(_DAY).mode("overwrite").parquet(path)
+    return _read(spark, table_dir, batch.schema, [batch_id])

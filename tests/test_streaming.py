@@ -10,6 +10,7 @@ from crashlens.operators import latest_versions
 from crashlens.schemas import CHARGES, UNIT_KEY, UNITS
 from crashlens.streaming import aggregates as G
 from crashlens.streaming import ingest as I
+from crashlens.streaming.versioned import read_batches, store_new_rows, write_version
 
 from .helpers import assert_same_rows
 
@@ -68,7 +69,7 @@ def test_ingest_drops_redelivered_rows_across_restarts(spark, scratch, all_units
     _land(spark, NIGHTS[2:], landing, UNITS)
     _run(I.ingest_units(spark, landing, target, cp, max_files_per_trigger=1))
     _run(I.ingest_units(spark, landing, target, cp, max_files_per_trigger=1))
-    assert_same_rows(spark.read.parquet(target).collect(), all_units.distinct().collect())
+    assert_same_rows(I.ingested_units(spark, target).collect(), all_units.distinct().collect())
 
 
 def test_merge_keeps_latest_version_across_restarts(spark, scratch, all_units):
@@ -166,26 +167,36 @@ def test_latest_versions_matches_brute_force(spark, all_units):
     assert_same_rows(got, expected)
 
 
-@pytest.mark.parametrize("compact_every", [1, 3, 100])
-def test_append_log_keeps_every_row_across_compactions_and_replays(spark, scratch, all_units, compact_every):
-    from crashlens.streaming.versioned import append_to_log, read_log
+def test_replayed_batches_store_every_new_row_once(spark, scratch, all_units):
+    for batch_id, night in enumerate([*NIGHTS, NIGHTS[0]]):
+        for _ in range(2):
+            fresh = store_new_rows(spark, spark.createDataFrame(night, UNITS), scratch, batch_id, I.UNIT_VERSION)
+    assert fresh.count() == 0
+    assert_same_rows(read_batches(spark, scratch, UNITS).collect(), all_units.distinct().collect())
 
-    log = f"{scratch}/log"
-    for batch_id, night in enumerate(NIGHTS):
-        batch = spark.createDataFrame(night, UNITS)
-        append_to_log(spark, batch, log, batch_id, compact_every)
-        append_to_log(spark, batch, log, batch_id, compact_every)
-    assert_same_rows(read_log(spark, log, UNITS).collect(), all_units.collect())
+
+def test_rows_without_extract_time_are_stored_once(spark, scratch):
+    row = _unit(None, 1, "KIA", None, 1, 0, None, None)
+    for batch_id in range(2):
+        store_new_rows(spark, spark.createDataFrame([row, row], UNITS), scratch, batch_id, I.UNIT_VERSION)
+    assert_same_rows(read_batches(spark, scratch, UNITS).collect(), [row])
+
+
+def test_streams_keep_no_state(spark, scratch):
+    _land(spark, NIGHTS, f"{scratch}/in", UNITS)
+    for name, job in (("ingest", I.ingest_units), ("daily", G.daily_casualties_by_state)):
+        query = job(spark, f"{scratch}/in", f"{scratch}/{name}", f"{scratch}/{name}_cp")
+        _run(query)
+        assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
 
 
 def test_republish_rewrites_only_outputs_that_read_changed_tables(spark, scratch, data_root):
     from crashlens.sources import read_crash_tables
     from crashlens.streaming.refresh import REFRESH_TABLES, republish
-    from crashlens.streaming.versioned import append_to_log
 
     tables = read_crash_tables(spark, f"{data_root}/sf0.001", REFRESH_TABLES)
     for name, df in tables.items():
-        append_to_log(spark, df, f"{scratch}/bronze/{name}", 0)
+        write_version(df, f"{scratch}/bronze/{name}", 0)
     targets = {"output_dir": f"{scratch}/out"}
     for n in range(1, 11):
         targets[f"output_{n}"] = {"format": "csv", "file_name": f"output_{n}"}
@@ -208,5 +219,5 @@ def test_a_much_delayed_extract_is_kept(spark, scratch):
         _land(spark, [[row]], landing, UNITS)
         _run(I.ingest_units(spark, landing, f"{scratch}/out", f"{scratch}/cp1"))
         _run(G.daily_casualties_by_state(spark, landing, f"{scratch}/daily", f"{scratch}/cp2"))
-    assert spark.read.parquet(f"{scratch}/out").count() == 3
+    assert I.ingested_units(spark, f"{scratch}/out").count() == 3
     assert [r.UNIT_ROWS for r in G.current_result(spark, f"{scratch}/daily", G.DAILY_CASUALTIES).collect()] == [3]
