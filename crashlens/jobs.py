@@ -10,24 +10,32 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
+from crashlens.plans import archive as V
 from crashlens.plans import conformed as C
+from crashlens.plans import editions as E
+from crashlens.plans import odds
 from crashlens.plans import outcomes as O
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import records as H
+from crashlens.plans import release as L
 from crashlens.plans import report as R
 from crashlens.plans import steps as S
-from crashlens.schemas import UNIT_KEY, UNITS
+from crashlens.schemas import TABLES, UNIT_KEY, UNITS
 from crashlens.session import work_path
 from crashlens.sinks import read_written, write_table
 from crashlens.sources import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
@@ -493,3 +501,46 @@ def unit_case_files(spark: SparkSession, folder: str) -> DataFrame:
     files, path = H.unit_case_files(*tables), work_path(spark, "case_files")
     write_table(files, path, "json")
     return read_written(spark, path, "json", files.schema)
+
+
+# -- looking back and passing on --------------------------------------------
+
+def casualty_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return E.casualty_revisions(_units(spark, folder))
+
+
+def report_changes(spark: SparkSession, folder: str, former: date = date(2024, 1, 1), new: date = date(2025, 1, 1)) -> DataFrame:
+    """Write the list of answers that appeared or vanished between two editions of the report."""
+    tables = {name: _t(spark, folder, name) for name in ("units", "primary_person", "charges", "damages")}
+    editions = [E.report_edition(tables, day, work_path(spark, f"edition-{day}")) for day in (former, new)]
+    changes, path = E.result_changes(*editions), work_path(spark, "report_changes")
+    write_table(changes, path, "parquet")
+    return read_written(spark, path, "parquet", changes.schema)
+
+
+def column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.column_drift({name: _t(spark, folder, name) for name in TABLES})
+
+
+def crash_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all six tables by month of the crash and list what each month holds."""
+    return V.archive_tables(spark, {name: _t(spark, folder, name) for name in TABLES}, work_path(spark, "archive"))
+
+
+def public_person_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the person records fit for release and log how many rows were withheld."""
+    released, withheld = L.public_persons(_persons(spark, folder))
+    path = work_path(spark, "public_persons")
+    log.warning("%d person rows released, %d withheld", write_table(released, path, "parquet"), withheld.count())
+    return read_written(spark, path, "parquet", released.schema)
+
+
+def charge_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one charge sheet per charged person as CSV."""
+    sheets, path = L.charge_sheets(_charges(spark, folder)), work_path(spark, "charge_sheets")
+    write_table(sheets, path, "csv")
+    return read_written(spark, path, "csv", sheets.schema)
+
+
+def death_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    return odds.death_odds_ratios(_persons(spark, folder))

@@ -1,14 +1,17 @@
-"""Data-quality checks: orphaned detail rows and repeated unit keys."""
+"""Data-quality checks: orphaned detail rows, repeated unit keys and columns that drift."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from crashlens.functions.time import utc_day
 from crashlens.operators import salted_key_join
-from crashlens.schemas import UNIT_KEY
+from crashlens.schemas import TABLES, UNIT_KEY
 
 
 # Detail tables that point at a unit, in the order they are reported.
@@ -112,3 +115,48 @@ SELECT CRASH_ID, UNIT_NBR, CAST(sum(n) AS BIGINT) AS ROW_COUNT, CAST(count(*) AS
 FROM (SELECT *, count(*) AS n FROM units GROUP BY ALL)
 GROUP BY CRASH_ID, UNIT_NBR HAVING sum(n) > 1
 """
+
+
+def _comparable(field: T.StructField) -> Column:
+    """A column as text that is equal for equal values: times by instant, zero without a sign."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, T.TimestampType):
+        value = F.unix_micros(value)
+    elif isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        value = F.when(value == 0, F.lit(0.0)).otherwise(value)
+    return value.cast("string")
+
+
+def column_drift(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs, distinct values and new values of every column in every extract month.
+
+    A value is new in the first month that has it.  Tables without an
+    extract time have one entry per column, without a month.  Values are
+    counted in every task before the shuffle, so frequent ones cost little.
+    """
+    drift = []
+    for name, table in tables.items():
+        month = F.trunc(utc_day("EXTRACT_TS"), "month") if "EXTRACT_TS" in table.columns else F.lit(None).cast("date")
+        cells = F.explode(F.array(*(F.struct(F.lit(f.name).alias("COLUMN_NAME"), _comparable(f).alias("value")) for f in table.schema.fields)))
+        held = table.select(month.alias("EXTRACT_MONTH"), cells.alias("x")).groupBy("x.COLUMN_NAME", "x.value", "EXTRACT_MONTH").agg(F.count("*").alias("rows"))
+        first = F.min("EXTRACT_MONTH").over(Window.partitionBy("COLUMN_NAME", "value"))
+        is_new = F.col("value").isNotNull() & F.col("EXTRACT_MONTH").eqNullSafe(F.col("first"))
+        drift.append(held.withColumn("first", first).groupBy(F.lit(name).alias("TABLE_NAME"), "COLUMN_NAME", "EXTRACT_MONTH").agg(
+            F.sum("rows").alias("ROW_COUNT"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("NULL_COUNT"),
+            F.count("value").alias("DISTINCT_VALUES"), F.count_if(is_new).alias("NEW_VALUES"),
+        ))
+    return reduce(DataFrame.unionByName, drift)
+
+
+def _column_sql(table: str, column: str, dated: bool) -> str:
+    month = "CAST(date_trunc('month', timezone('UTC', EXTRACT_TS)) AS DATE)" if dated else "CAST(NULL AS DATE)"
+    return f"""SELECT '{table}' AS TABLE_NAME, '{column}' AS COLUMN_NAME, EXTRACT_MONTH, count(*) AS ROW_COUNT,
+  count(*) - count(value) AS NULL_COUNT, count(DISTINCT value) AS DISTINCT_VALUES,
+  count(DISTINCT value) FILTER (EXTRACT_MONTH IS NOT DISTINCT FROM first) AS NEW_VALUES
+FROM (SELECT *, min(EXTRACT_MONTH) OVER (PARTITION BY value) AS first FROM (SELECT {column} AS value, {month} AS EXTRACT_MONTH FROM {table}))
+GROUP BY EXTRACT_MONTH"""
+
+
+COLUMN_DRIFT_SQL = "\nUNION ALL\n".join(
+    _column_sql(table, column, "EXTRACT_TS" in schema.fieldNames()) for table, schema in TABLES.items() for column in schema.fieldNames()
+)

@@ -10,11 +10,14 @@ import pytest
 
 from crashlens import jobs
 from crashlens.plans import analyses as A
+from crashlens.plans import archive as V
 from crashlens.plans import conformed as C
+from crashlens.plans import editions as E
 from crashlens.plans import outcomes as O
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import records as H
+from crashlens.plans import release as R
 from crashlens.plans import steps as S
 
 from .helpers import assert_same_rows, duck
@@ -77,6 +80,11 @@ CASES = {
     "unit_history": (jobs.unit_history, H.UNIT_HISTORY_SQL),
     "standardised_tables": (jobs.standardised_tables, H.STANDARDISED_TABLES_SQL),
     "unit_case_files": (jobs.unit_case_files, H.UNIT_CASE_FILES_SQL),
+    "casualty_revisions": (jobs.casualty_revisions, E.CASUALTY_REVISIONS_SQL),
+    "column_drift": (jobs.column_drift, Q.COLUMN_DRIFT_SQL),
+    "crash_archive": (jobs.crash_archive, V.CRASH_ARCHIVE_SQL),
+    "public_person_release": (jobs.public_person_release, R.PUBLIC_PERSONS_SQL),
+    "charge_sheets": (jobs.charge_sheets, R.CHARGE_SHEETS_SQL),
     "crash_report": (jobs.crash_report, jobs.CRASH_REPORT_SQL),
     "crash_report_corrected": (jobs.crash_report_corrected, jobs.CRASH_REPORT_CORRECTED_SQL),
     "crash_report_on_latest": (jobs.crash_report_on_latest, jobs.CRASH_REPORT_ON_LATEST_SQL),
