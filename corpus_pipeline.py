@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, folder), where ``docs`` is what the stage
 before has kept and ``folder`` holds the tables ``labels`` and ``benchmark``.
-All stages but the last return the columns of ``docs``.
+All stages but the last return the columns of ``docs``.  Null and empty texts
+are neither toxic nor contaminated and have no passages to lose; as near
+duplicates they count as one text, so one of them stays.  So does one of any
+repeated rows.  An empty table stays empty.
 """
 
 from __future__ import annotations

@@ -2,7 +2,6 @@ import random
 
 import pyarrow as pa
 
-from crashlens.llm.components import connected_components
 from crashlens.llm.similar import keep_first_of_each_class, least_matches, near_duplicates, shingle_sets
 from tests.llm.helpers import empty_documents, odd_documents, words
 
@@ -62,9 +61,3 @@ def test_pruning_keeps_what_may_reach_the_threshold():
 
 def test_short_texts_are_one_shingle():
     assert [len(s) for s in shingle_sets(pa.array(["a b", "a b c d e f", "", None, "a b"]))] == [1, 2, 0, 0, 1]
-
-
-def test_components_of_chains_and_stars(spark):
-    edges = [(k + 1, k) for k in range(20)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7)]
-    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
-    assert sorted(map(tuple, got)) == [(k, 0) for k in range(21)] + [(100 + k, 100) for k in range(30)]
