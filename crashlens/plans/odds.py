@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,26 @@ FACTORS = ["PRSN_AIRBAG_ID", "PRSN_HELMET_ID", "PRSN_TYPE_ID", "PRSN_GNDR_ID", "
 _RESULT = "FACTOR string, LABEL string, CASES bigint, KILLED bigint, ODDS_RATIO double"
 
 
+def _refine(scored: DataFrame, names: list[str], coefficients: np.ndarray) -> np.ndarray:
+    """One step of Newton's method, which makes nearly fitted coefficients exact.
+
+    The constant comes first and is not penalised.  Sums are kept for each
+    pair of labels that occurs; labels are categories, so there are few.
+    """
+    chance = vector_to_array("probability")[1]
+    every = F.concat(F.array(F.lit("")), F.col("labels")).alias("every")
+    rows = scored.select(every, (F.col("cases") * (F.col("killed") - chance)).alias("slope"), (F.col("cases") * chance * (1 - chance)).alias("bend"))
+    rows = rows.select(F.explode("every").alias("a"), "every", "slope", "bend").select("a", F.explode("every").alias("b"), "slope", "bend")
+    at = {name: k for k, name in enumerate(["", *names])}
+    penalty = np.array([0.0] + [1.0] * len(names))
+    slopes, bends = -penalty * coefficients, np.diag(penalty)
+    for a, b, slope, bend in rows.groupBy("a", "b").agg(F.sum("slope"), F.sum("bend")).collect():
+        bends[at[a], at[b]] += bend
+        if b == "":
+            slopes[at[a]] += slope
+    return coefficients + np.linalg.solve(bends, slopes)
+
+
 def death_odds_ratios(persons: DataFrame) -> DataFrame:
     """The odds ratio of being killed for every label of every factor, the other factors held equal.
 
@@ -39,8 +61,10 @@ def death_odds_ratios(persons: DataFrame) -> DataFrame:
     vectors = CountVectorizer(inputCol="labels", outputCol="features", vocabSize=2**31 - 1).fit(cases)
     # Spark divides the likelihood by the number of cases, so the penalty is divided as well.
     fit = LogisticRegression(labelCol="killed", weightCol="cases", regParam=1 / sum(outcomes.values()), standardization=False, tol=1e-13, maxIter=1000)
-    model = fit.fit(vectors.transform(cases))
-    ratios = spark.createDataFrame(list(zip(vectors.vocabulary, map(float, model.coefficients.toArray()))), "label string, coefficient double")
+    features = vectors.transform(cases)
+    model = fit.fit(features)
+    coefficients = _refine(model.transform(features), vectors.vocabulary, np.array([model.intercept, *model.coefficients.toArray()]))
+    ratios = spark.createDataFrame(list(zip(vectors.vocabulary, coefficients[1:].tolist())), "label string, coefficient double")
     counts = cases.select(F.explode("labels").alias("label"), "cases", "killed").groupBy("label").agg(F.sum("cases").alias("n"), F.sum(F.col("cases") * F.col("killed")).alias("killed"))
     name = F.substring_index("label", "=", 1)
     return counts.join(ratios, "label").select(
