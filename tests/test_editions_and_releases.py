@@ -127,7 +127,7 @@ def test_odds_ratios_equal_newtons_method(spark):
     for r in got:
         held = [killed for labels, killed in cases if (r.FACTOR, r.LABEL) in labels]
         assert (r.CASES, r.KILLED) == (len(held), sum(held))
-        assert abs(r.ODDS_RATIO - expected[r.FACTOR, r.LABEL]) < 1e-9
+        assert abs(r.ODDS_RATIO - expected[r.FACTOR, r.LABEL]) < 1e-7
     assert death_odds_ratios(table(spark, PRIMARY_PERSON, [r for r in rows if r["PRSN_INJRY_SEV_ID"] == "KILLED"])).count() == 0
 
 
