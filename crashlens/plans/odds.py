@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -62,7 +62,9 @@ def death_odds_ratios(persons: DataFrame) -> DataFrame:
     # Spark divides the likelihood by the number of cases, so the penalty is divided as well.
     fit = LogisticRegression(labelCol="killed", weightCol="cases", regParam=1 / sum(outcomes.values()), standardization=False, tol=1e-13, maxIter=1000)
     features = vectors.transform(cases)
-    model = fit.fit(features)
+    # A fitted model holds its session, which cannot be sent to tasks once it has observed a query; a loaded one does not.
+    fit.fit(features).save(path := work_path(spark, "odds_model"))
+    model = LogisticRegressionModel.load(path)
     coefficients = _refine(model.transform(features), vectors.vocabulary, np.array([model.intercept, *model.coefficients.toArray()]))
     ratios = spark.createDataFrame(list(zip(vectors.vocabulary, coefficients[1:].tolist())), "label string, coefficient double")
     counts = cases.select(F.explode("labels").alias("label"), "cases", "killed").groupBy("label").agg(F.sum("cases").alias("n"), F.sum(F.col("cases") * F.col("killed")).alias("killed"))

@@ -3,6 +3,8 @@
 import datetime
 
 import numpy as np
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from crashlens import jobs
 from crashlens.plans import archive as V
@@ -131,6 +133,15 @@ def test_odds_ratios_equal_newtons_method(spark):
     assert death_odds_ratios(table(spark, PRIMARY_PERSON, [r for r in rows if r["PRSN_INJRY_SEV_ID"] == "KILLED"])).count() == 0
 
 
+def test_odds_ratios_in_a_session_that_observed_a_query(spark):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count(F.lit(1)).alias("n")).collect()
+    assert observed.get == {"n": 3}
+    rows = [dict(CRASH_ID=k, PRSN_GNDR_ID="MALE", PRSN_INJRY_SEV_ID=severity) for k, severity in enumerate(["KILLED", "NOT INJURED"])]
+    got = death_odds_ratios(table(spark, PRIMARY_PERSON, rows)).collect()
+    assert {(r.CASES, r.KILLED, round(r.ODDS_RATIO, 7)) for r in got} == {(2, 1, 1.0)} and len(got) == len(FACTORS)
+
+
 def test_reports_of_one_event_are_gathered(spark):
     vin = "1FTFW1ET0EFA00000"
     rows = [
