@@ -8,7 +8,7 @@ harmless.
 
 Re-delivered rows are exact copies, ``EXTRACT_TS`` included.  An extract may
 arrive at any time after newer ones, so nothing is dropped for being late.
-Repeats are found in the stored rows of the same extract days; the streams
+Repeats are found in the stored rows of the same 30 days of extracts; the streams
 themselves keep no state.
 """
 
@@ -26,12 +26,23 @@ UNIT_VERSION = [*UNIT_KEY, "EXTRACT_TS"]
 
 
 def read_arrivals(
-    spark: SparkSession, source_dir: str, schema=UNITS, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    schema=UNITS,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files arriving in ``source_dir``."""
+    """A stream of the Parquet files arriving in ``source_dir``.
+
+    A micro-batch takes up to so many files or bytes (set one of the two), or
+    else all that has arrived.  Each has a fixed cost, so where extracts come
+    in many small files, a limit in bytes keeps the number of batches low.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(source_dir)
 
 
@@ -51,6 +62,7 @@ def ingest_units(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append arriving units rows to a table, dropping rows already ingested.
 
@@ -61,7 +73,7 @@ def ingest_units(
     :func:`ingested_units`.  With ``available_now`` the query processes what
     has arrived and stops; otherwise it keeps running on ``processing_time``.
     """
-    arrivals = read_arrivals(spark, source_dir, UNITS, max_files_per_trigger)
+    arrivals = read_arrivals(spark, source_dir, UNITS, max_files_per_trigger, max_bytes_per_trigger)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         store_new_rows(spark, batch, target_dir, batch_id, UNIT_VERSION)
@@ -94,13 +106,14 @@ def merge_units(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep a current-state units table, one row per unit key, as extracts arrive.
 
     Each micro-batch is merged by :func:`merge_batch_into_current`; read the
     table with :func:`current_units`.
     """
-    arrivals = read_arrivals(spark, source_dir, UNITS, max_files_per_trigger)
+    arrivals = read_arrivals(spark, source_dir, UNITS, max_files_per_trigger, max_bytes_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch_into_current(spark, batch, table_dir, batch_id)

@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v=(\d+)$")
-_DAY = "EXTRACT_DAY"
+_PERIOD = "EXTRACT_PERIOD"
+_STORED, _PIECE = "IS_STORED", "PIECE_OF_PERIOD"
+_ROWS_A_TASK = 250_000
 
 
 def completed_versions(spark: SparkSession, table_dir: str) -> list[int]:
@@ -70,23 +71,40 @@ def read_current(
     return _read(spark, table_dir, schema, versions[-1:])
 
 
+def _read_periods(spark: SparkSession, table_dir: str, schema: T.StructType, before: int, periods: Sequence[str]) -> DataFrame:
+    """The rows that batches below ``before`` stored for ``periods``; folders of others are not even listed."""
+    versions = {f"v={v:012d}" for v in completed_versions(spark, table_dir) if v < before}
+    paths = []
+    if versions and periods:
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/v=*/{_PERIOD}={{{','.join(periods)}}}")
+        found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(root)
+        paths = [f.getPath().toString() for f in found or [] if f.getPath().getParent().getName() in versions]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def store_new_rows(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int, key: Sequence[str]) -> DataFrame:
     """Add the rows of a batch whose ``key`` no earlier batch brought, and return them.
 
     NULL equals NULL in the key, which includes ``EXTRACT_TS``.  Stored rows
-    are kept apart by the UTC day of their extract, and a batch is compared
-    with those of its own days only.  So the work follows the batch and not
+    are kept apart by the 30 days of their extract, and a batch is compared
+    with those of its own periods only.  So the work follows the batch and not
     the history, however late an extract arrives, and no stream state is
-    needed.
+    needed.  One shuffle by period finds the repeats and leaves about one
+    file for each, however many tasks it takes; periods with very many rows
+    are dealt over several tasks.
     """
-    schema = T.StructType([*batch.schema.fields, T.StructField(_DAY, T.StringType())])
-    # Days since 1970, so that neither the session's time zone nor calendar matters.
-    day = F.floor(F.unix_micros("EXTRACT_TS") / F.lit(86_400_000_000)).cast("string")
-    rows = batch.dropDuplicates(list(key)).withColumn(_DAY, F.coalesce(day, F.lit("none")))
-    days = [r[0] for r in rows.select(_DAY).distinct().collect()]  # at most the days of the calendar
-    stored = read_batches(spark, table_dir, schema, before=batch_id).where(F.col(_DAY).isin(days))
-    stored = stored.select(*(F.col(c).alias(f"stored_{c}") for c in key))
-    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in key))
+    # Counted from 1970, so that neither the session's time zone nor calendar matters.
+    period = F.coalesce(F.floor(F.unix_micros("EXTRACT_TS") / F.lit(30 * 86_400_000_000)).cast("string"), F.lit("none"))
+    sizes = dict(batch.groupBy(period).count().collect())  # about twelve a year
+    pieces = F.lit(1)
+    for name, n in sizes.items():
+        if n > _ROWS_A_TASK:
+            pieces = F.when(period == name, n // _ROWS_A_TASK + 1).otherwise(pieces)
+    stored = _read_periods(spark, table_dir, batch.schema, batch_id, list(sizes)).select(*key, F.lit(True).alias(_STORED))
+    rows = batch.withColumn(_STORED, F.lit(False)).unionByName(stored, allowMissingColumns=True)
+    rows = rows.withColumns({_PERIOD: period, _PIECE: F.pmod(F.hash(*key), pieces)}).repartition(_PERIOD, _PIECE)
+    firsts = [F.first(c).alias(c) for c in batch.columns if c not in key]
+    fresh = rows.groupBy(_PERIOD, _PIECE, *key).agg(F.max(_STORED).alias(_STORED), *firsts).where(~F.col(_STORED))
     path = version_path(table_dir, batch_id)
-    rows.join(stored, same, "left_anti").write.partitionBy(_DAY).mode("overwrite").parquet(path)
+    fresh.select(*batch.columns, _PERIOD).write.partitionBy(_PERIOD).mode("overwrite").parquet(path)
     return _read(spark, table_dir, batch.schema, [batch_id])

@@ -221,3 +221,30 @@ def test_a_much_delayed_extract_is_kept(spark, scratch):
         _run(G.daily_casualties_by_state(spark, landing, f"{scratch}/daily", f"{scratch}/cp2"))
     assert I.ingested_units(spark, f"{scratch}/out").count() == 3
     assert [r.UNIT_ROWS for r in G.current_result(spark, f"{scratch}/daily", G.DAILY_CASUALTIES).collect()] == [3]
+
+
+def test_a_batch_has_few_files_however_many_days_and_tasks(spark, scratch):
+    rows = [_unit(k, 1, "FORD", "TX", 1, 0, d(1), d(2 + k % 25)) for k in range(200)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        fresh = store_new_rows(spark, spark.createDataFrame(rows, UNITS), scratch, 0, I.UNIT_VERSION)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert fresh.count() == 200
+    assert len(list(Path(scratch).rglob("*.parquet"))) <= 2
+
+
+def test_periods_with_very_many_rows_are_dealt_over_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("crashlens.streaming.versioned._ROWS_A_TASK", 20)
+    rows = [_unit(None if k % 7 == 0 else k, k, "FORD", "TX", 1, 0, d(1), d(2 + k // 150)) for k in range(160)]
+    for batch_id, some in enumerate((rows[:100] * 2, rows[50:] * 2, rows)):
+        store_new_rows(spark, spark.createDataFrame(some, UNITS), scratch, batch_id, I.UNIT_VERSION)
+    assert_same_rows(read_batches(spark, scratch, UNITS).collect(), spark.createDataFrame(rows, UNITS).collect())
+
+
+def test_micro_batches_can_be_limited_in_bytes(spark, scratch):
+    _land(spark, NIGHTS * 2, f"{scratch}/in", UNITS)
+    for name, most, batches in (("few", 2**30, 1), ("many", 1, 8)):
+        _run(I.ingest_units(spark, f"{scratch}/in", f"{scratch}/{name}", f"{scratch}/cp_{name}", max_bytes_per_trigger=most))
+        assert len(list(Path(f"{scratch}/{name}").glob("v=*"))) == batches
+        assert I.ingested_units(spark, f"{scratch}/{name}").count() == 6
