@@ -93,6 +93,7 @@ def speeding_charges_by_make(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running count of speeding charges per make of the charged unit.
 
@@ -102,7 +103,7 @@ def speeding_charges_by_make(
     charge counts once however often an equal row arrives; NULL keys never
     match a unit.
     """
-    arrivals = read_arrivals(spark, charges_dir, CHARGES, max_files_per_trigger)
+    arrivals = read_arrivals(spark, charges_dir, CHARGES, max_files_per_trigger, max_bytes_per_trigger)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         fresh = store_new_rows(spark, batch.where(mentions_speed()), f"{table_dir}/rows", batch_id, CHARGES.fieldNames())
