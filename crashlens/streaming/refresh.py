@@ -5,7 +5,9 @@ file stream.  Every micro-batch is added to that table's bronze copy as
 a plain folder (see :mod:`crashlens.streaming.versioned`), and the ten outputs
 of the corrected report are then republished from the bronze tables.
 Outputs are written to staging folders and moved into place, so readers never see a half-written output; republishing is
-serialised, so concurrent streams never interleave their writes; a batch
+serialised, so concurrent streams never interleave their writes; it waits
+for batches of other tables that are being added at that moment, so that
+extracts of all tables arriving together cost one report; a batch
 that a republish started after its append already covers does not
 trigger another one, and only outputs whose analysis reads a table that
 changed are published again (all of them on a run's first publish).  Each
@@ -85,25 +87,37 @@ def refresh_report(
     owned: set[str] = set()
     # Batches appended to bronze so far, and how many of them the last
     # published report covers.  A batch whose rows a later-started publish
-    # already read need not publish again.
-    progress = {"appended": 0, "published": 0, "first": True}
+    # already read need not publish again.  Batches being appended are
+    # waited for: each stream has one at most, and then waits itself.
+    progress = {"appending": 0, "appended": 0, "published": 0, "first": True}
     # Tables appended to since the last publish began reading bronze.
     changed: set[str] = set()
-    counter = threading.Lock()
+    counter = threading.Condition()
     queries = []
     for name in REFRESH_TABLES:
         table_bronze = f"{bronze_dir.rstrip('/')}/{name}"
 
         def on_batch(batch: DataFrame, batch_id: int, name: str = name, table_bronze: str = table_bronze) -> None:
-            write_version(batch, table_bronze, batch_id)
             with counter:
+                progress["appending"] += 1
+            try:
+                write_version(batch, table_bronze, batch_id)
+            except BaseException:
+                with counter:
+                    progress["appending"] -= 1
+                    counter.notify_all()
+                raise
+            with counter:
+                progress["appending"] -= 1
                 progress["appended"] += 1
                 changed.add(name)
                 mine = progress["appended"]
+                counter.notify_all()
             with lock:
                 if progress["published"] >= mine:
                     return
                 with counter:
+                    counter.wait_for(lambda: not progress["appending"])
                     covered = progress["appended"]
                     tables = None if progress["first"] else set(changed)
                     changed.clear()

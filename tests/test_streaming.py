@@ -1,9 +1,12 @@
 """Streaming jobs: stop and restart give the batch answer, nothing twice."""
 
 import datetime
+import threading
+import time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from crashlens.functions.time import utc_day
 from crashlens.operators import latest_versions
@@ -248,3 +251,59 @@ def test_micro_batches_can_be_limited_in_bytes(spark, scratch):
         _run(I.ingest_units(spark, f"{scratch}/in", f"{scratch}/{name}", f"{scratch}/cp_{name}", max_bytes_per_trigger=most))
         assert len(list(Path(f"{scratch}/{name}").glob("v=*"))) == batches
         assert I.ingested_units(spark, f"{scratch}/{name}").count() == 6
+
+
+def test_extracts_of_all_tables_that_arrive_together_share_one_report(spark, scratch, monkeypatch):
+    from crashlens.schemas import TABLES
+    from crashlens.streaming import refresh as R
+
+    together = threading.Barrier(len(R.REFRESH_TABLES), timeout=120)
+    held = []
+
+    def write_slowly(batch, table_dir, batch_id):
+        together.wait()
+        if table_dir.endswith("/units"):
+            time.sleep(3)  # the other tables are stored long before
+        return write_version(batch, table_dir, batch_id)
+
+    def republish(spark, bronze_dir, *args):
+        held.append({name: df.count() for name, df in R.bronze_tables(spark, bronze_dir).items()})
+
+    monkeypatch.setattr(R, "write_version", write_slowly)
+    monkeypatch.setattr(R, "republish", republish)
+    folders = {name: f"{scratch}/in/{name}" for name in R.REFRESH_TABLES}
+    targets = {"output_dir": f"{scratch}/out", "output_6": {"file_name": "makes"}}
+    for arrivals in (1, 2):
+        for name, folder in folders.items():
+            _land(spark, [[(None,) * len(TABLES[name])]], folder, TABLES[name])
+        for query in R.refresh_report(spark, folders, targets, f"{scratch}/bronze", f"{scratch}/cp"):
+            _run(query)
+        assert held == [dict.fromkeys(folders, n) for n in range(1, arrivals + 1)]
+
+
+def test_a_batch_that_fails_to_be_stored_does_not_hold_up_the_report(spark, scratch, monkeypatch):
+    from crashlens.schemas import TABLES
+    from crashlens.streaming import refresh as R
+
+    together = threading.Barrier(len(R.REFRESH_TABLES), timeout=120)
+    published = []
+
+    def write_or_fail(batch, table_dir, batch_id):
+        together.wait()
+        if table_dir.endswith("/units"):
+            time.sleep(1)
+            raise OSError("made-up failure of the test")
+        return write_version(batch, table_dir, batch_id)
+
+    monkeypatch.setattr(R, "write_version", write_or_fail)
+    monkeypatch.setattr(R, "republish", lambda *args: published.append(args))
+    folders = {name: f"{scratch}/in/{name}" for name in R.REFRESH_TABLES}
+    for name, folder in folders.items():
+        _land(spark, [[(None,) * len(TABLES[name])]], folder, TABLES[name])
+    targets = {"output_dir": f"{scratch}/out", "output_6": {"file_name": "makes"}}
+    units, *others = R.refresh_report(spark, folders, targets, f"{scratch}/bronze", f"{scratch}/cp")
+    for query in others:
+        _run(query)
+    with pytest.raises(StreamingQueryException):
+        units.awaitTermination()
+    assert len(published) == 1
