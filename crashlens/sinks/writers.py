@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.sources.csv import CSV_DIALECT, LONE_NULL, escape_lone_column, read_csv_typed
+from crashlens.sources.csv import CSV_DIALECT, LONE_NULL, count_csv_rows, escape_lone_column, read_csv_typed
 
 FORMATS = ("csv", "parquet", "orc", "json")
 
@@ -213,15 +213,13 @@ def published_counts(spark: SparkSession, targets: Mapping[str, object], results
     ``row_count``, counted by reading the folders (all counts in one job).
     ``results`` is used as in :func:`validate_targets`.
     """
-    from crashlens.sources.csv import read_csv_untyped
-
     result = None
     for target in validate_targets(targets, results):
         if target.format == "csv":
-            df = read_csv_untyped(spark, target.path, header=True, multi_line=True)
+            count = count_csv_rows(spark, target.path)
         else:
-            df = spark.read.format(target.format).load(target.path)
-        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            count = spark.read.format(target.format).load(target.path).agg(F.count(F.lit(1)).alias("row_count"))
+        one = count.select(
             F.lit(target.output_name).alias("output_name"),
             F.lit(target.format).alias("format"),
             "row_count",

@@ -11,7 +11,7 @@ with nothing on it, which readers skip, so there it is written as ``\\N``.
 
 A value may hold line breaks.  Reading it back needs ``multi_line``, which
 reads every file whole in one task; files written by many tasks are still
-read in parallel.
+read in parallel.  :func:`count_csv_rows` counts them without that.
 
 No reader infers types unless asked to: inference is a full extra pass
 over the input and loses leading zeros of digit strings.  Columns are bound by the header's
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,6 +155,32 @@ def read_csv_untyped(
     return _restore_texts(raw)
 
 
+def count_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The number of rows in headed CSV written in this package's dialect, as ``row_count``.
+
+    Values may hold line breaks, and yet many tasks share a large file: a
+    row ends with the line up to which the file holds an even number of
+    quotes.  Quotes are summed within each block of a file first, then over
+    its blocks.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.regexp_count("value", F.lit('"')).alias("quotes"),
+    )
+    so_far = F.sum("quotes").over(Window.partitionBy("file", "block").orderBy("line"))
+    blocks = lines.select("file", "block", so_far.alias("quotes")).groupBy("file", "block").agg(
+        F.count_if(F.col("quotes") % 2 == 0).alias("even"),
+        F.count_if(F.col("quotes") % 2 == 1).alias("odd"),
+        F.max("quotes").alias("quotes"),
+    )
+    before = F.sum("quotes").over(Window.partitionBy("file").orderBy("block")) - F.col("quotes")
+    ends = blocks.select("file", F.when(before % 2 == 0, F.col("even")).otherwise(F.col("odd")).alias("rows"))
+    files = ends.groupBy("file").agg((F.sum("rows") - 1).alias("rows"))  # without the header
+    return files.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"))
+
+
 @dataclass
 class QuarantinedRead:
     """Result of a read that set malformed lines apart."""

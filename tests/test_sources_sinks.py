@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.schemas import UNITS
-from crashlens.sinks import publish, read_written, validate_targets, write_table
+from crashlens.sinks import publish, published_counts, read_written, validate_targets, write_table
 from crashlens.sources import (
     CSV_DIALECT,
     ingest_manifest,
@@ -246,3 +246,22 @@ def test_csv_keeps_line_breaks_quotes_and_texts_that_look_like_null(spark, tmp_p
         publish(spark, {"output_1": df}, targets)
         loaded = load_source(spark, "notes", {"path": f"{folder}/published", "format": "csv"})
         assert sorted(map(str, loaded.select(*(F.col(c).cast(t) for c, t in df.dtypes)).collect())) == expected
+
+
+def test_published_csv_rows_are_counted_by_many_tasks(spark, tmp_path):
+    texts = ["a\nb", "a\r\nb", "\r", "say \"no\"\n", "\"", "\n\n\"\n", "5\" pipe", "\\\"", "\\N", "", None, ",", "x" * 90]
+    lone = spark.createDataFrame([(x,) for x in texts * 40], "CHARGE string")
+    context, whole = spark.sparkContext, spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for name, df in (("lone", lone), ("two", lone.withColumn("CRASH_ID", F.lit(1)))):
+        targets = {"output_dir": str(tmp_path), "output_1": {"format": "csv", "file_name": name}}
+        publish(spark, {"output_1": df}, targets)
+        try:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "501")
+            context.setJobGroup(f"count {name}", "count")
+            assert [r.row_count for r in published_counts(spark, targets).collect()] == [len(texts) * 40]
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+            context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(f"count {name}") for s in tracker.getJobInfo(job).stageIds]
+        assert max(s.numTasks for s in stages if s) > 8
