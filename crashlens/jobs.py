@@ -512,8 +512,9 @@ def casualty_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def report_changes(spark: SparkSession, folder: str, former: date = date(2024, 1, 1), new: date = date(2025, 1, 1)) -> DataFrame:
     """Write the list of answers that appeared or vanished between two editions of the report."""
     tables = {name: _t(spark, folder, name) for name in ("units", "primary_person", "charges", "damages")}
-    editions = [E.report_edition(tables, day, work_path(spark, f"edition-{day}")) for day in (former, new)]
-    changes, path = E.result_changes(*editions), work_path(spark, "report_changes")
+    days = sorted({former, new})
+    staged = E.stage_editions(tables, days, work_path(spark, "editions"))
+    changes, path = E.result_changes(*(E.report_edition(staged, days.index(day)) for day in (former, new))), work_path(spark, "report_changes")
     write_table(changes, path, "parquet")
     return read_written(spark, path, "parquet", changes.schema)
 

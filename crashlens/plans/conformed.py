@@ -23,9 +23,12 @@ from crashlens.operators import latest_versions, with_match_flag
 from crashlens.schemas import UNIT_KEY
 
 
-def units_latest_version(units: DataFrame) -> DataFrame:
-    """One row per unit key: its units row with the greatest ``EXTRACT_TS``."""
-    return latest_versions(units, UNIT_KEY, "EXTRACT_TS")
+def units_latest_version(units: DataFrame, editions: int | None = None) -> DataFrame:
+    """One row per unit key: its units row with the greatest ``EXTRACT_TS``.
+
+    ``editions`` is used as in :func:`~crashlens.operators.latest_versions`.
+    """
+    return latest_versions(units, UNIT_KEY, "EXTRACT_TS", editions)
 
 
 UNITS_LATEST_VERSION_SQL = """

@@ -7,13 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.time import utc_day, utc_micros
+from crashlens.operators.versions import FIRST_EDITION, LAST_EDITION
 from crashlens.plans.records import unit_history
 from crashlens.plans.report import CORRECTED, build_results, deduplicate_inputs
-from crashlens.schemas import UNIT_KEY
+from crashlens.schemas import REQUIRED_COLUMNS, UNIT_KEY
 from crashlens.sinks import write_table
 
 
@@ -62,22 +63,37 @@ GROUP BY crash_month, months
 """
 
 
-def report_edition(tables: Mapping[str, DataFrame], day: date, staging_dir: str) -> dict[str, DataFrame]:
-    """The ten results of the report as it stood at the start (UTC) of ``day``.
+def stage_editions(tables: Mapping[str, DataFrame], days: Sequence[date], staging_dir: str) -> dict[str, DataFrame]:
+    """The de-duplicated tables of the report as they stood at the start (UTC) of each of ``days``, in ascending order.
 
-    Tables without an extract time are taken whole.  The de-duplicated
-    tables are written below ``staging_dir``, where the analyses read them.
+    All editions share one pass over each table.  A row is written once below
+    ``staging_dir``, in the folder of the editions that hold it, with the
+    columns that the analyses read.  Tables without an extract time are in
+    every edition whole.
     """
-    before = lambda t: t.where(F.unix_micros("EXTRACT_TS") < utc_micros(F.lit(day))) if "EXTRACT_TS" in t.columns else t
+    def numbered(table: DataFrame) -> DataFrame:
+        if "EXTRACT_TS" not in table.columns:
+            return table.withColumn(FIRST_EDITION, F.lit(0))
+        passed = [(F.unix_micros("EXTRACT_TS") >= utc_micros(F.lit(day))).cast("int") for day in days]
+        return table.withColumn(FIRST_EDITION, reduce(Column.__add__, passed)).where(F.col(FIRST_EDITION) < len(days))
 
     def stage(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
-        path = f"{staging_dir.rstrip('/')}/{item[0]}"
-        write_table(item[1], path, "parquet")
-        return item[0], item[1].sparkSession.read.parquet(path)
+        name, rows = item
+        path, held = f"{staging_dir.rstrip('/')}/{name}", [FIRST_EDITION, LAST_EDITION]
+        if LAST_EDITION not in rows.columns:
+            rows = rows.withColumn(LAST_EDITION, F.lit(len(days) - 1))
+        rows = rows.select(*(c for c in rows.columns if c in REQUIRED_COLUMNS[name]), *held)
+        write_table(rows, path, "parquet", partition_by=held)
+        return name, rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        staged = dict(pool.map(stage, deduplicate_inputs({name: before(t) for name, t in tables.items()}).items()))
-    return build_results(staged, CORRECTED, list(CORRECTED))
+        return dict(pool.map(stage, deduplicate_inputs({name: numbered(t) for name, t in tables.items()}, len(days)).items()))
+
+
+def report_edition(staged: Mapping[str, DataFrame], edition: int) -> dict[str, DataFrame]:
+    """The ten results of one edition, by its number, over tables from :func:`stage_editions`."""
+    held = (F.col(FIRST_EDITION) <= edition) & (F.col(LAST_EDITION) >= edition)
+    return build_results({name: t.where(held).drop(FIRST_EDITION, LAST_EDITION) for name, t in staged.items()}, CORRECTED, list(CORRECTED))
 
 
 def result_changes(former: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,12 +101,10 @@ def result_changes(former: Mapping[str, DataFrame], new: Mapping[str, DataFrame]
 
     A changed count is one row removed and one added.  NULL equals NULL.
     """
-    changes = []
-    for name in sorted(former.keys() | new.keys()):
-        rows = [
-            df.select(F.array(*(F.col(c).cast("string") for c in df.columns)).alias("RESULT_ROW"), F.lit(change).alias("CHANGE"))
-            for df, change in ((former.get(name), "REMOVED"), (new.get(name), "ADDED")) if df is not None
-        ]
-        held = reduce(DataFrame.unionByName, rows).groupBy("RESULT_ROW").agg(F.min("CHANGE").alias("CHANGE"), F.max("CHANGE").alias("other"))
-        changes.append(held.where("CHANGE = other").select(F.lit(name).alias("OUTPUT_NAME"), "CHANGE", "RESULT_ROW"))
-    return reduce(DataFrame.unionByName, changes)
+    rows = [
+        df.select(F.lit(name).alias("OUTPUT_NAME"), F.array(*(F.col(c).cast("string") for c in df.columns)).alias("RESULT_ROW"), F.lit(is_new).alias("is_new"))
+        for is_new, edition in ((False, former), (True, new)) for name, df in sorted(edition.items())
+    ]
+    held = reduce(DataFrame.unionByName, rows).groupBy("OUTPUT_NAME", "RESULT_ROW").agg(F.bool_or("is_new").alias("in_new"), F.bool_and("is_new").alias("only_new"))
+    change = F.when(F.col("in_new"), "ADDED").otherwise("REMOVED")
+    return held.where("in_new = only_new").select("OUTPUT_NAME", change.alias("CHANGE"), "RESULT_ROW")

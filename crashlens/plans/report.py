@@ -140,10 +140,13 @@ def crash_report(spark: SparkSession, config: Mapping[str, object], corrected: b
             table.unpersist()
 
 
-def deduplicate_inputs(tables: Tables) -> dict[str, DataFrame]:
-    """Latest unit versions and distinct rows of persons, charges and damages."""
+def deduplicate_inputs(tables: Tables, editions: int | None = None) -> dict[str, DataFrame]:
+    """Latest unit versions and distinct rows of persons, charges and damages.
+
+    ``editions`` is used as in :func:`~crashlens.operators.latest_versions`.
+    """
     return {
-        _U: units_latest_version(tables[_U]),
+        _U: units_latest_version(tables[_U], editions),
         _P: tables[_P].distinct(),
         _C: tables[_C].distinct(),
         _D: tables[_D].distinct(),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -37,7 +37,7 @@ def _writer(df: DataFrame, fmt: str):
     return w
 
 
-def write_table(df: DataFrame, path: str, fmt: str, single_file: bool = False) -> int:
+def write_table(df: DataFrame, path: str, fmt: str, single_file: bool = False, partition_by: Sequence[str] = ()) -> int:
     """Write ``df`` to the folder ``path`` in ``fmt``, replacing its contents.
 
     Returns the number of rows written, counted while writing (an
@@ -47,7 +47,8 @@ def write_table(df: DataFrame, path: str, fmt: str, single_file: bool = False) -
     and recomputed stages after a lost executor cannot inflate the count.
     ``single_file`` shuffles the rows into one partition first so the
     folder holds one part file; that suits small results, while large
-    tables keep their parallelism.
+    tables keep their parallelism.  Rows are kept in a folder for each value
+    of the columns in ``partition_by``.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
@@ -56,7 +57,7 @@ def write_table(df: DataFrame, path: str, fmt: str, single_file: bool = False) -
     if fmt == "csv":
         df = escape_lone_column(df)
     obs = Observation()
-    _writer(df.observe(obs, F.count(F.lit(1)).alias("rows")), fmt).save(path)
+    _writer(df.observe(obs, F.count(F.lit(1)).alias("rows")), fmt).save(path, partitionBy=list(partition_by) or None)
     return int(obs.get["rows"])
 
 

@@ -61,6 +61,30 @@ def test_changes_of_the_report_equal_those_of_two_cut_reports(spark, data_root):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_editions_staged_in_one_pass_equal_tables_cut_one_by_one(spark, scratch):
+    days = [datetime.date(2024, month, 1) for month in (2, 3, 5)]
+    units = [
+        unit(1, 1, at(1, 5), None, 1), unit(1, 1, at(2, 5), None, 2), unit(1, 1, at(4, 5), None, 3),  # another row in every edition
+        unit(2, 1, at(1, 5), None, 1), unit(2, 1, at(3), None, 2), unit(2, 1, at(5), None, 3),  # on the day itself is too late
+        unit(3, None, at(2, 5), None, 4), unit(None, None, at(1, 5), None, 5), unit(4, 1, None, None, 6), unit(5, 1, at(6), None, 7),
+    ]
+    charges = [dict(CRASH_ID=k, UNIT_NBR=1, CHARGE=text, EXTRACT_TS=ts) for k, text, ts in ((1, "A", at(1, 5)), (1, "A", at(2, 5)), (None, None, at(4)), (2, "B", None))]
+    persons = [dict(CRASH_ID=1, PRSN_NBR=n, EXTRACT_TS=at(n)) for n in range(1, 7)]
+    tables = {"units": table(spark, UNITS, units * 2), "primary_person": table(spark, PRIMARY_PERSON, persons * 2), "charges": table(spark, CHARGES, charges * 2), "damages": table(spark, TABLES["damages"], [{"CRASH_ID": 1}, {}] * 2)}
+    staged = E.stage_editions(tables, days, scratch)
+    for edition, day in enumerate(days):
+        cut = {name: t.where(f"EXTRACT_TS < timestamp'{day} 00:00:00Z'") if name != "damages" else t for name, t in tables.items()}
+        for name, expected in E.deduplicate_inputs(cut).items():
+            got = staged[name].where(f"FIRST_EDITION <= {edition} AND LAST_EDITION >= {edition}").drop("FIRST_EDITION", "LAST_EDITION")
+            assert sorted(map(str, got.collect())) == sorted(map(str, expected.select(got.columns).collect())), (name, day)
+
+
+def test_changes_are_found_in_one_shuffle(spark):
+    edition = {f"output_{n}": spark.range(3).selectExpr(f"id + {n} AS n") for n in range(4)}
+    plan = E.result_changes(edition, edition)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_archive_keeps_every_row_and_reads_single_months(spark, scratch):
     units = [unit(1, 1, at(5), at(2, 1)), unit(1, 2, at(5), at(1, 31, 23)), unit(V.UNLINKED_CRASH, 1, at(5), at(3)), unit(None, 1, at(5), at(3)), unit(2, 1, at(5), None)]
     tables = {"units": table(spark, UNITS, units + units[:1]), "charges": table(spark, CHARGES, [{"CRASH_ID": k} for k in (1, 1, 9, None, V.UNLINKED_CRASH)])}
