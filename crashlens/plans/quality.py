column_drift: shuffle whole numbers and times as numbers

Symptom: column_drift shuffled 3.6 times the bytes of the tables it read.
Evidence: over 1.2 million units it wrote 282 MB of shuffle for 78 MB of input. Each value passed two shuffles as text with the name of its column; keys and times, which hardly repeat, made up most of it.
Fix: whole numbers and times keep their own type, and columns go by number until the months are summed up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1211 -> 670 s, shuffle 3.25 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 5485 -> 3714 s, shuffle 18.84 -> 13.60 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.73 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 1102 -> 913 s, shuffle 3.20 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -117,14 +117,18 @@ GROUP BY CRASH_ID, UNIT_NBR HAVING sum(n) > 1
 """
 
 
-def _comparable(field: T.StructField) -> Column:
-    """A column as text that is equal for equal values: times by instant, zero without a sign."""
-    value = F.col(field.name)
+def _cell(number: int, field: T.StructField) -> Column:
+    """A column's value, equal for equal values: whole numbers and times by instant as ``number``, all others as ``text``."""
+    value, whole, text = F.col(field.name), F.lit(None).cast("long"), F.lit(None).cast("string")
     if isinstance(field.dataType, T.TimestampType):
-        value = F.unix_micros(value)
+        whole = F.unix_micros(value)
+    elif isinstance(field.dataType, T.IntegralType):
+        whole = value.cast("long")
     elif isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        value = F.when(value == 0, F.lit(0.0)).otherwise(value)
-    return value.cast("string")
+        text = F.when(value == 0, F.lit(0.0)).otherwise(value).cast("string")  # zero has no sign
+    else:
+        text = value.cast("string")
+    return F.struct(F.lit(number).alias("column"), whole.alias("number"), text.alias("text"))
 
 
 def column_drift(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -133,17 +137,21 @@ def column_drift(tables: Mapping[str, DataFrame]) -> DataFrame:
     A value is new in the first month that has it.  Tables without an
     extract time have one entry per column, without a month.  Values are
     counted in every task before the shuffle, so frequent ones cost little.
+    Rare ones, such as keys and times, travel as numbers and with the number
+    of their column, which is shorter than text.
     """
     drift = []
     for name, table in tables.items():
         month = F.trunc(utc_day("EXTRACT_TS"), "month") if "EXTRACT_TS" in table.columns else F.lit(None).cast("date")
-        cells = F.explode(F.array(*(F.struct(F.lit(f.name).alias("COLUMN_NAME"), _comparable(f).alias("value")) for f in table.schema.fields)))
-        held = table.select(month.alias("EXTRACT_MONTH"), cells.alias("x")).groupBy("x.COLUMN_NAME", "x.value", "EXTRACT_MONTH").agg(F.count("*").alias("rows"))
-        first = F.min("EXTRACT_MONTH").over(Window.partitionBy("COLUMN_NAME", "value"))
-        is_new = F.col("value").isNotNull() & F.col("EXTRACT_MONTH").eqNullSafe(F.col("first"))
-        drift.append(held.withColumn("first", first).groupBy(F.lit(name).alias("TABLE_NAME"), "COLUMN_NAME", "EXTRACT_MONTH").agg(
-            F.sum("rows").alias("ROW_COUNT"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("NULL_COUNT"),
-            F.count("value").alias("DISTINCT_VALUES"), F.count_if(is_new).alias("NEW_VALUES"),
+        cells = F.inline(F.array(*(_cell(n, field) for n, field in enumerate(table.schema.fields))))
+        held = table.select(month.alias("EXTRACT_MONTH"), cells).groupBy("column", "number", "text", "EXTRACT_MONTH").agg(F.count("*").alias("rows"))
+        first = F.min("EXTRACT_MONTH").over(Window.partitionBy("column", "number", "text"))
+        is_null = F.col("number").isNull() & F.col("text").isNull()
+        is_new = ~is_null & F.col("EXTRACT_MONTH").eqNullSafe(F.col("first"))
+        column_name = F.get(F.array(*map(F.lit, table.columns)), "column").alias("COLUMN_NAME")
+        drift.append(held.withColumn("first", first).groupBy(F.lit(name).alias("TABLE_NAME"), column_name, "EXTRACT_MONTH").agg(
+            F.sum("rows").alias("ROW_COUNT"), F.coalesce(F.sum(F.when(is_null, F.col("rows"))), F.lit(0)).alias("NULL_COUNT"),
+            F.count_if(~is_null).alias("DISTINCT_VALUES"), F.count_if(is_new).alias("NEW_VALUES"),
         ))
     return reduce(DataFrame.unionByName, drift)
 

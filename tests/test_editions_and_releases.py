@@ -1,6 +1,7 @@
 """Editions, archives, releases and odds on small made-up rows."""
 
 import datetime
+import re
 
 import numpy as np
 from pyspark.sql import Observation
@@ -12,6 +13,7 @@ from crashlens.plans import editions as E
 from crashlens.plans import release as R
 from crashlens.plans.events import repeated_reports
 from crashlens.plans.odds import FACTORS, death_odds_ratios
+from crashlens.plans.quality import column_drift
 from crashlens.schemas import CHARGES, PRIMARY_PERSON, TABLES, UNITS
 from crashlens.sinks import read_written, write_table
 
@@ -85,6 +87,22 @@ def test_changes_are_found_in_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_drift_compares_keys_and_times_as_numbers(spark):
+    bac = (0.0, -0.0, float("nan"), float("nan"), None, 1.5)
+    rows = [dict(CRASH_ID=k % 2, PRSN_BAC_TEST_RSLT=b, DRVR_ZIP=zip_code, EXTRACT_TS=ts) for k, (b, zip_code, ts) in enumerate(zip(bac, ("1", " 1", "", None, "NA", "1"), (at(1), at(1), at(2), at(1), None, at(2))))]
+    drift = column_drift({"primary_person": table(spark, PRIMARY_PERSON, rows)})
+    january, february = datetime.date(2024, 1, 1), datetime.date(2024, 2, 1)
+    got = {tuple(r)[1:3]: tuple(r)[3:] for r in drift.collect()}
+    expected = {
+        "CRASH_ID": ((3, 0, 2, 2), (2, 0, 2, 0), (1, 0, 1, 0)), "PRSN_BAC_TEST_RSLT": ((3, 0, 2, 2), (2, 0, 2, 1), (1, 1, 0, 0)),
+        "DRVR_ZIP": ((3, 1, 2, 2), (2, 0, 2, 1), (1, 0, 1, 1)), "EXTRACT_TS": ((3, 0, 1, 1), (2, 0, 1, 1), (1, 1, 0, 0)), "PRSN_AGE": ((3, 3, 0, 0), (2, 2, 0, 0), (1, 1, 0, 0)),
+    }
+    for column, counts in expected.items():
+        assert tuple(got[column, month] for month in (january, february, None)) == counts, column
+    plan = drift._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"cast\((?:unix_micros\()?(?:CRASH_ID|PRSN_AGE|EXTRACT_TS)#\S+ as string\)", plan) == []
+
+
 def test_archive_keeps_every_row_and_reads_single_months(spark, scratch):
     units = [unit(1, 1, at(5), at(2, 1)), unit(1, 2, at(5), at(1, 31, 23)), unit(V.UNLINKED_CRASH, 1, at(5), at(3)), unit(None, 1, at(5), at(3)), unit(2, 1, at(5), None)]
     tables = {"units": table(spark, UNITS, units + units[:1]), "charges": table(spark, CHARGES, [{"CRASH_ID": k} for k in (1, 1, 9, None, V.UNLINKED_CRASH)])}
